@@ -53,15 +53,19 @@ def _quoted_key(name: str) -> str:
     return '"' + name + r'"\s*:\s*'
 
 
-def parse_trade(json_text: Column) -> Column:
-    """Parse JSON text into the five-field trade struct (null for null text).
+def trade_fields(parsed: Column, json_text: Column) -> list[Column]:
+    """The five trade fields, cleaned, from a parsed struct and the text it came from.
+
+    ``parsed`` is ``from_json(json_text, TRADE_SCHEMA)``; pass both as
+    columns computed once in an earlier projection (see
+    :func:`tickflow.operators.decode.with_trade`), so the JSON is parsed once
+    per row however many fields are read.
 
     Spark's reader accepts two shapes the decoding rules reject: a price or
     volume written as the string ``"NaN"`` or ``"Infinity"``, and an object or
     array given as the symbol (read back as its JSON text).  Both are rare,
     so the fix-up only inspects the text when the parsed value looks like one.
     """
-    parsed = F.from_json(json_text, TRADE_SCHEMA)
 
     def number(name: str) -> Column:
         val = parsed[name]
@@ -73,23 +77,18 @@ def parse_trade(json_text: Column) -> Column:
     nested = sym.startswith("{") | sym.startswith("[")
     nested_raw = json_text.rlike(_quoted_key("s") + r"[\[{]")
     symbol = F.when(nested & nested_raw, F.lit(None).cast("string")).otherwise(sym)
-
-    return F.when(
-        parsed.isNotNull(),
-        F.struct(
-            parsed["c"].alias("c"),
-            number("p").alias("p"),
-            symbol.alias("s"),
-            parsed["t"].alias("t"),
-            number("v").alias("v"),
-        ),
-    )
+    return [
+        parsed["c"].alias("c"),
+        number("p").alias("p"),
+        symbol.alias("s"),
+        parsed["t"].alias("t"),
+        number("v").alias("v"),
+    ]
 
 
-def decode_value(value: Column, max_chars: int | None = MAX_PAYLOAD_CHARS) -> Column:
-    """Record bytes to a trade struct that is never null (its fields may be)."""
-    parsed = parse_trade(json_slice(payload_text(value), max_chars))
-    return F.struct(*[parsed[f].alias(f) for f in TRADE_FIELDS])
+def parse_json_trade(json_text: Column) -> Column:
+    """``from_json`` with the fixed five-field trade schema."""
+    return F.from_json(json_text, TRADE_SCHEMA)
 
 
 def all_null(trade: Column) -> Column:
@@ -126,29 +125,40 @@ def _is_integer_type(type_name: Column) -> Column:
     return type_name.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | type_name.rlike(r"^DECIMAL\(\d+,0\)$")
 
 
-def strict_type_violation(json_text: Column) -> Column:
+def parse_json_variants(json_text: Column) -> Column:
+    """The five trade keys, each read as an untyped variant (its JSON type kept)."""
+    return F.from_json(json_text, TRADE_VARIANT_SCHEMA)
+
+
+def variant_kind(value: Column) -> Column:
+    """JSON type name of a variant: ``STRING``, ``BIGINT``, ``ARRAY<...>``, ``VOID`` for null."""
+    return F.schema_of_variant(value)
+
+
+def array_elements_ok(value: Column) -> Column:
+    """True when every element of a variant array is a string, a number or null."""
+    return F.forall(
+        F.try_variant_get(value, "$", "array<variant>"),
+        lambda e: e.isNull() | variant_kind(e).isin("VOID", "STRING") | _is_number_type(variant_kind(e)),
+    )
+
+
+def strict_type_violation(kinds: dict[str, Column], c_elements_ok: Column) -> Column:
     """True when one of the five keys holds a JSON value of the wrong type.
 
-    Wrong types: ``c`` not an array (or its elements not strings, numbers or
-    null); ``p`` or ``v`` not a number; ``t`` not an integer; ``s`` an array
-    or object.  JSON null is never wrong.  The keys are read as variants so
-    the test sees the JSON type itself, not Spark's conversion of it.
+    ``kinds`` maps each key to its :func:`variant_kind` (null when absent);
+    ``c_elements_ok`` is :func:`array_elements_ok` of ``c``.  Wrong types:
+    ``c`` not an array (or its elements not strings, numbers or null); ``p``
+    or ``v`` not a number; ``t`` not an integer; ``s`` an array or object.
+    JSON null is never wrong.
     """
-    raw = F.from_json(json_text, TRADE_VARIANT_SCHEMA)
-
-    def kind(name: str) -> Column:
-        return F.schema_of_variant(raw[name])
 
     def present(name: str) -> Column:
-        return raw[name].isNotNull() & (kind(name) != "VOID")
+        return kinds[name].isNotNull() & (kinds[name] != "VOID")
 
-    c_elems_ok = F.forall(
-        F.try_variant_get(raw["c"], "$", "array<variant>"),
-        lambda e: e.isNull() | F.schema_of_variant(e).isin("VOID", "STRING") | _is_number_type(F.schema_of_variant(e)),
-    )
-    bad_c = present("c") & (~kind("c").startswith("ARRAY") | ~F.coalesce(c_elems_ok, F.lit(True)))
-    bad_p = present("p") & ~_is_number_type(kind("p"))
-    bad_v = present("v") & ~_is_number_type(kind("v"))
-    bad_t = present("t") & ~_is_integer_type(kind("t"))
-    bad_s = present("s") & (kind("s").startswith("ARRAY") | kind("s").startswith("OBJECT"))
+    bad_c = present("c") & (~kinds["c"].startswith("ARRAY") | ~F.coalesce(c_elements_ok, F.lit(True)))
+    bad_p = present("p") & ~_is_number_type(kinds["p"])
+    bad_v = present("v") & ~_is_number_type(kinds["v"])
+    bad_t = present("t") & ~_is_integer_type(kinds["t"])
+    bad_s = present("s") & (kinds["s"].startswith("ARRAY") | kinds["s"].startswith("OBJECT"))
     return F.coalesce(bad_c | bad_p | bad_v | bad_t | bad_s, F.lit(False))

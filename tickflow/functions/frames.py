@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickflow.functions.decode import parse_trade
 
 HEARTBEAT = "heartbeat"
 MALFORMED = "malformed"
@@ -87,6 +86,6 @@ def route(frame: Column, parsed: Column, msg_type: Column, by_type: bool = False
     )
 
 
-def trade_from_variant(element: Column) -> Column:
-    """Read one trade object with the topic decoder's types and rules (no length cap)."""
-    return parse_trade(F.to_json(element))
+def trade_json(element: Column) -> Column:
+    """A trade element as JSON text, to be read with the topic decoder's types and rules."""
+    return F.to_json(element)

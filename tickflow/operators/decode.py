@@ -6,27 +6,41 @@ own, so they run inside the scan's stage and work unchanged on streams.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions import decode as D
 from tickflow.schemas import TRADE_FIELDS, WIRE_ID
 
 
+def with_trade(df: DataFrame, json_text: Column, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, then ``c, p, s, t, v`` parsed from ``json_text``.
+
+    The text and the parsed struct are each computed in their own
+    projection.  Spark keeps a projection whose costly result is used more
+    than once, so the JSON is parsed once per row, not once per field.
+    """
+    keep = list(keep)
+    staged = df.select(*keep, json_text.alias("_json_text"))
+    parsed = staged.select(*keep, "_json_text", D.parse_json_trade(F.col("_json_text")).alias("_parsed"))
+    return parsed.select(*keep, *D.trade_fields(F.col("_parsed"), F.col("_json_text")))
+
+
 def decode_trades(
     wire: DataFrame,
-    keep: list[str] | tuple[str, ...] = tuple(WIRE_ID),
+    keep: Sequence[str] = tuple(WIRE_ID),
     max_chars: int | None = D.MAX_PAYLOAD_CHARS,
 ) -> DataFrame:
     """One row per record: the ``keep`` columns, then ``c, p, s, t, v``.
 
     No record is dropped; records that fail to decode give all-null fields.
     """
-    trade = D.decode_value(F.col("value"), max_chars)
-    return wire.select(*keep, trade.alias("_trade")).select(*keep, *[F.col("_trade")[f].alias(f) for f in TRADE_FIELDS])
+    return with_trade(wire, D.json_slice(D.payload_text(F.col("value")), max_chars), keep)
 
 
-def decoded_rows(wire: DataFrame, keep: list[str] | tuple[str, ...] = tuple(WIRE_ID)) -> DataFrame:
+def decoded_rows(wire: DataFrame, keep: Sequence[str] = tuple(WIRE_ID)) -> DataFrame:
     """Decoded trades without the all-null rows of records that failed to parse."""
     trades = decode_trades(wire, keep)
     return trades.filter(~D.all_null(F.struct(*TRADE_FIELDS)))
@@ -34,37 +48,41 @@ def decoded_rows(wire: DataFrame, keep: list[str] | tuple[str, ...] = tuple(WIRE
 
 def parse_audit(wire: DataFrame) -> DataFrame:
     """Each record's whole text beside its parsed trade, to inspect decoding."""
-    text = D.payload_text(F.col("value"))
-    return wire.select(
-        *WIRE_ID,
-        text.alias("raw"),
-        D.decode_value(F.col("value")).alias("parsed"),
-    )
+    texts = wire.select(*WIRE_ID, D.payload_text(F.col("value")).alias("raw"))
+    trades = with_trade(texts, D.json_slice(F.col("raw")), [*WIRE_ID, "raw"])
+    return trades.select(*WIRE_ID, "raw", F.struct(*TRADE_FIELDS).alias("parsed"))
 
 
 def undecodable_records(wire: DataFrame) -> DataFrame:
     """Records that decode to an all-null trade, with the first reason that holds."""
-    text = D.payload_text(F.col("value"))
-    trade = D.decode_value(F.col("value"))
-    return (
-        wire.select(*WIRE_ID, "timestamp", "value", text.alias("raw"), trade.alias("_trade"))
-        .filter(D.all_null(F.col("_trade")))
-        .select(
-            *WIRE_ID,
-            "timestamp",
-            "raw",
-            D.undecodable_reason(F.col("value"), F.col("raw")).alias("reason"),
-        )
+    texts = wire.select(*WIRE_ID, "timestamp", "value", D.payload_text(F.col("value")).alias("raw"))
+    trades = with_trade(texts, D.json_slice(F.col("raw")), [*WIRE_ID, "timestamp", "value", "raw"])
+    return trades.filter(D.all_null(F.struct(*TRADE_FIELDS))).select(
+        *WIRE_ID,
+        "timestamp",
+        "raw",
+        D.undecodable_reason(F.col("value"), F.col("raw")).alias("reason"),
     )
 
 
 def strict_decode(wire: DataFrame, max_chars: int | None = D.MAX_PAYLOAD_CHARS) -> DataFrame:
-    """Decode records, voiding the whole trade when any field has the wrong type."""
-    cut = D.json_slice(D.payload_text(F.col("value")), max_chars)
-    staged = wire.select(*WIRE_ID, cut.alias("_cut"))
-    trade = D.parse_trade(F.col("_cut"))
-    bad = D.strict_type_violation(F.col("_cut"))
-    return staged.select(
+    """Decode records, voiding the whole trade when any field has the wrong type.
+
+    The keys are also read as variants, so the check sees each value's JSON
+    type rather than Spark's conversion of it.  Each parse runs once per row.
+    """
+    cut = wire.select(*WIRE_ID, D.json_slice(D.payload_text(F.col("value")), max_chars).alias("_cut"))
+    variants = cut.select(*WIRE_ID, "_cut", D.parse_json_variants(F.col("_cut")).alias("_vars"))
+    kinds = variants.select(
+        *WIRE_ID,
+        "_cut",
+        *[D.variant_kind(F.col("_vars")[f]).alias(f"_kind_{f}") for f in TRADE_FIELDS],
+        D.array_elements_ok(F.col("_vars")["c"]).alias("_c_ok"),
+    )
+    checked = kinds.select(
         *WIRE_ID,
-        *[F.when(~bad, trade[f]).alias(f) for f in TRADE_FIELDS],
+        "_cut",
+        D.strict_type_violation({f: F.col(f"_kind_{f}") for f in TRADE_FIELDS}, F.col("_c_ok")).alias("_bad"),
     )
+    trades = with_trade(checked, F.col("_cut"), [*WIRE_ID, "_bad"])
+    return trades.select(*WIRE_ID, *[F.when(~F.col("_bad"), F.col(f)).alias(f) for f in TRADE_FIELDS])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import frames as FR
 from tickflow.functions.timeutil import utc_hour
+from tickflow.operators.decode import with_trade
 
 
 def routed(frames: DataFrame, by_type: bool = False) -> DataFrame:
@@ -71,10 +72,9 @@ def frame_trades_all(frames: DataFrame) -> DataFrame:
         "frame_id",
         F.posexplode(F.try_variant_get(F.col("_json"), "$.data", "array<variant>")).alias("pos", "_elem"),
     )
-    trades = elements.filter(FR.is_object_variant(F.col("_elem"))).select(
-        "frame_id", "pos", FR.trade_from_variant(F.col("_elem")).alias("_t")
-    )
-    return trades.select("frame_id", "pos", "_t.c", "_t.p", "_t.s", "_t.t", "_t.v").dropDuplicates(["frame_id", "pos"])
+    objects = elements.filter(FR.is_object_variant(F.col("_elem")))
+    trades = with_trade(objects, FR.trade_json(F.col("_elem")), ["frame_id", "pos"])
+    return trades.dropDuplicates(["frame_id", "pos"])
 
 
 def _present_or(element, key: str, value, default):
@@ -94,13 +94,13 @@ def trade_log_lines(frames: DataFrame) -> DataFrame:
     JSON null, or a value of the wrong type, gives null.
     """
     first = trade_frames(frames).select("frame_id", FR.first_trade(F.col("_json")).alias("_e"))
-    typed = first.select("frame_id", "_e", FR.trade_from_variant(F.col("_e")).alias("_t"))
+    typed = with_trade(first, FR.trade_json(F.col("_e")), ["frame_id", "_e"])
     view = typed.select(
         "frame_id",
-        _present_or(F.col("_e"), "s", F.col("_t.s"), F.lit("N/A")).alias("symbol"),
-        _present_or(F.col("_e"), "p", F.col("_t.p"), F.lit(0.0)).alias("price"),
-        _present_or(F.col("_e"), "v", F.col("_t.v"), F.lit(0.0)).alias("volume"),
-        _present_or(F.col("_e"), "t", F.col("_t.t"), F.lit(0).cast("long")).alias("timestamp"),
+        _present_or(F.col("_e"), "s", F.col("s"), F.lit("N/A")).alias("symbol"),
+        _present_or(F.col("_e"), "p", F.col("p"), F.lit(0.0)).alias("price"),
+        _present_or(F.col("_e"), "v", F.col("v"), F.lit(0.0)).alias("volume"),
+        _present_or(F.col("_e"), "t", F.col("t"), F.lit(0).cast("long")).alias("timestamp"),
     )
     line = F.format_string(
         "Received trade data for %s: Price=%s, Volume=%s, Timestamp=%s",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import decode as D
 from tickflow.functions.timeutil import timestamp_ms, utc_date_of_timestamp, utc_hour
+from tickflow.operators.decode import decode_trades
 from tickflow.operators.reference import listed_symbols
 from tickflow.schemas import TRADE_FIELDS
 
@@ -40,9 +41,7 @@ def first_copies(wire: DataFrame) -> DataFrame:
 
 def trade_dedup(wire: DataFrame) -> DataFrame:
     """The first copy of each distinct value, decoded; redelivered copies are dropped."""
-    kept = first_copies(wire)
-    trade = D.decode_value(F.col("value"))
-    return kept.select("topic", "partition", "offset", *[trade[f].alias(f) for f in TRADE_FIELDS])
+    return decode_trades(first_copies(wire))
 
 
 def warehouse_duplicate_rows(history: DataFrame) -> DataFrame:
@@ -133,8 +132,8 @@ def trade_quality_report(wire: DataFrame, listings: DataFrame) -> DataFrame:
     zero_volume, null_time.  repeated_value: see
     :func:`repeated_values_by_day`.  A record may count under several rules.
     """
-    trade = D.decode_value(F.col("value"))
-    rows = wire.select(utc_date_of_timestamp(F.col("timestamp")).alias("day"), trade.alias("_t"))
+    decoded = decode_trades(wire.withColumn("day", utc_date_of_timestamp(F.col("timestamp"))), keep=["day"])
+    rows = decoded.select("day", F.struct(*TRADE_FIELDS).alias("_t"))
     ok = ~D.all_null(F.col("_t"))
     p, v = F.col("_t.p"), F.col("_t.v")
 
