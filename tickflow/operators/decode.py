@@ -18,14 +18,22 @@ from tickflow.schemas import TRADE_FIELDS, WIRE_ID
 def with_trade(df: DataFrame, json_text: Column, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, then ``c, p, s, t, v`` parsed from ``json_text``.
 
-    The text and the parsed struct are each computed in their own
-    projection.  Spark keeps a projection whose costly result is used more
-    than once, so the JSON is parsed once per row, not once per field.
+    The JSON is parsed once per row:
+
+    * the text and the parsed struct are each computed in their own
+      projection; Spark keeps a projection whose costly result is used more
+      than once, instead of repeating the parse for every field;
+    * the fields come out of a one-row ``inline`` generator.  Spark pushes a
+      filter below projections by substituting their expressions, so a later
+      ``s IS NOT NULL`` would otherwise be evaluated below the parse with a
+      parse of its own.  Filters on generated columns stay above the
+      generator, after the single parse.
     """
     keep = list(keep)
     staged = df.select(*keep, json_text.alias("_json_text"))
     parsed = staged.select(*keep, "_json_text", D.parse_json_trade(F.col("_json_text")).alias("_parsed"))
-    return parsed.select(*keep, *D.trade_fields(F.col("_parsed"), F.col("_json_text")))
+    fields = F.struct(*D.trade_fields(F.col("_parsed"), F.col("_json_text")))
+    return parsed.select(*keep, F.inline(F.array(fields)))
 
 
 def decode_trades(

@@ -56,12 +56,17 @@ def running_max(
     ``value`` are skipped, as in ``max``.
     """
     keys = list(keys)
-    staged = df.withColumn(_BUCKET, bucket).withColumn("_val", value)
+    not_null = F.col(_BUCKET).isNotNull()
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    staged = df.withColumn(_BUCKET, bucket).withColumn("_val", value).filter(not_null)
     frame_end = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     with_inner = staged.withColumn("_inner", F.max("_val").over(within))
 
-    per_bucket = staged.groupBy(*keys, _BUCKET).agg(F.max("_val").alias("_bmax"))
+    # The per-bucket maxima come from the window's output, which is already
+    # partitioned by (keys, bucket): the input is read and shuffled once.
+    per_bucket = with_inner.groupBy(*keys, _BUCKET).agg(F.max("_val").alias("_bmax"))
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*keys, _BUCKET, F.max("_bmax").over(before).alias("_carry"))
 
