@@ -93,14 +93,29 @@ def summary_restart_check(spark: SparkSession, data_dir: str) -> DataFrame:
     run()
     final = read_final_summary(spark, f"{work}/summary_topic")
     expected = symbol_summary(decode_trades(wire)).select(
-        F.col("s").alias("_s"), F.struct(*[c for c in SUMMARY_SCHEMA.fieldNames() if c != "s"]).alias("_expected")
+        F.col("s").alias("_s"),
+        *[F.col(c).alias(f"_{c}") for c in ("avg_price", "total_volume", "latest_timestamp", "clients")],
     )
     joined = final.join(expected, final["s"].eqNullSafe(expected["_s"]), "full")
-    got = F.struct(*[final[c] for c in SUMMARY_SCHEMA.fieldNames() if c != "s"])
+
+    def close(a: str) -> F.Column:
+        # Sums differ in the last bits when added in another order.
+        x, y = F.col(a), F.col(f"_{a}")
+        both_nan = F.isnan(x) & F.isnan(y)
+        near = F.abs(x - y) <= F.lit(1e-9) * F.greatest(F.abs(x), F.abs(y), F.lit(1.0))
+        return (x.isNull() & y.isNull()) | F.coalesce(both_nan | near, F.lit(False))
+
+    matches = (
+        close("avg_price")
+        & close("total_volume")
+        & F.col("latest_timestamp").eqNullSafe(F.col("_latest_timestamp"))
+        & F.col("clients").eqNullSafe(F.col("_clients"))
+        & final["s"].eqNullSafe(F.col("_s"))
+    )
     return joined.select(
         F.coalesce(final["s"], F.col("_s")).alias("s"),
         *[final[c] for c in SUMMARY_SCHEMA.fieldNames() if c != "s"],
-        got.eqNullSafe(F.col("_expected")).alias("matches_batch"),
+        F.coalesce(matches, F.lit(False)).alias("matches_batch"),
     )
 
 

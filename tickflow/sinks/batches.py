@@ -20,7 +20,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger("tickflow.sinks")
@@ -104,21 +105,24 @@ class BatchWriter:
         write_batch_partition(entry, self.batch_log_path, batch_id)
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        if df.isEmpty():
-            log.info("%s: batch %d is empty, no write", self.name, batch_id)
-            self._record(df, batch_id, 0, "empty")
-            return
-        seen = Observation(f"{self.name}_{batch_id}")
-        counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        # The batch is cached so the count and the write read the source once.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.write(counted, batch_id)
-        except Exception:
-            if self.on_error == "fail":
-                log.error("%s: batch %d failed; stopping so it is replayed", self.name, batch_id)
-                raise
-            log.exception("%s: batch %d failed and is skipped", self.name, batch_id)
-            self._record(df, batch_id, -1, "failed")
-            return
-        rows = seen.get.get("rows", 0)
-        log.info("%s: wrote batch %d with %d records", self.name, batch_id, rows)
-        self._record(df, batch_id, rows, "written")
+            rows = df.count()
+            if rows == 0:
+                log.info("%s: batch %d is empty, no write", self.name, batch_id)
+                self._record(df, batch_id, 0, "empty")
+                return
+            log.info("%s: writing batch %d with %d records", self.name, batch_id, rows)
+            try:
+                self.write(df, batch_id)
+            except Exception:
+                if self.on_error == "fail":
+                    log.error("%s: batch %d failed; stopping so it is replayed", self.name, batch_id)
+                    raise
+                log.exception("%s: batch %d failed and is skipped", self.name, batch_id)
+                self._record(df, batch_id, rows, "failed")
+                return
+            self._record(df, batch_id, rows, "written")
+        finally:
+            df.unpersist()
