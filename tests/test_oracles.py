@@ -3,10 +3,10 @@
 import pytest
 
 from tests.oracle_compare import compare, duckdb_rows
-from tickflow.plans import analytics, decoding, feed, maintenance, quality, watchlists
+from tickflow.plans import analytics, decoding, feed, maintenance, operators, quality, watchlists
 from tickflow.plans.oracles import oracle_queries
 
-MODULES = (analytics, decoding, feed, maintenance, quality, watchlists)
+MODULES = (analytics, decoding, feed, maintenance, operators, quality, watchlists)
 ORACLES = oracle_queries()
 
 
