@@ -1,10 +1,12 @@
 """Transforms over landed socket frames.
 
 Frames can land more than once after a reconnect, always with identical
-values, so each transform keeps one row per ``frame_id``.  The de-duplication
-runs after routing and projection, so the shuffle carries only small columns
-(ids, routes, single trades), never whole frame texts, except for the
-malformed frames that are quarantined with their text.
+values, so each transform keeps one row per ``frame_id``.  Because copies are
+identical, every derived row is too, and a plain ``distinct`` removes them:
+a hash aggregation on the output columns, with no per-column buffers.  The
+de-duplication runs after routing and projection, so the shuffle carries
+only small columns (ids, routes, single trades), never whole frame texts,
+except for the malformed frames that are quarantined with their text.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ def routed(frames: DataFrame, by_type: bool = False) -> DataFrame:
 
 def frame_routing(frames: DataFrame, by_type: bool = False) -> DataFrame:
     """One row per distinct frame_id: its route and message type."""
-    return routed(frames, by_type).select("frame_id", "route", "msg_type").dropDuplicates(["frame_id"])
+    return routed(frames, by_type).select("frame_id", "route", "msg_type").distinct()
 
 
 def malformed_frames(frames: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def malformed_frames(frames: DataFrame) -> DataFrame:
         routed(frames)
         .filter(F.col("route") == FR.MALFORMED)
         .select("frame_id", "received_at", "frame")
-        .dropDuplicates(["frame_id"])
+        .distinct()
     )
 
 
@@ -62,7 +64,7 @@ def first_trades(frames: DataFrame) -> DataFrame:
     return (
         trade_frames(frames)
         .select("frame_id", F.to_json(FR.first_trade(F.col("_json"))).alias("value"))
-        .dropDuplicates(["frame_id"])
+        .distinct()
     )
 
 
@@ -74,7 +76,7 @@ def frame_trades_all(frames: DataFrame) -> DataFrame:
     )
     objects = elements.filter(FR.is_object_variant(F.col("_elem")))
     trades = with_trade(objects, FR.trade_json(F.col("_elem")), ["frame_id", "pos"])
-    return trades.dropDuplicates(["frame_id", "pos"])
+    return trades.distinct()
 
 
 def _present_or(element, key: str, value, default):
@@ -109,7 +111,7 @@ def trade_log_lines(frames: DataFrame) -> DataFrame:
         _text(F.col("volume")),
         _text(F.col("timestamp")),
     )
-    return view.withColumn("line", line).dropDuplicates(["frame_id"])
+    return view.withColumn("line", line).distinct()
 
 
 def frame_type_hourly(frames: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def frame_type_hourly(frames: DataFrame) -> DataFrame:
         .cast("long")
         .alias("n_trades"),
     )
-    distinct = per_frame.dropDuplicates(["frame_id"])
+    distinct = per_frame.distinct()
     return distinct.groupBy("hour", "route").agg(
         F.count(F.lit(1)).alias("frames"),
         F.sum("n_trades").alias("trades"),

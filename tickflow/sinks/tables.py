@@ -98,7 +98,9 @@ def upsert_summary(spark: SparkSession, path: str, records: DataFrame) -> int:
         marks = state.filter(F.col(_STATE_KIND) == "offset").select(
             "topic", "partition", F.col("offset").alias("_applied")
         )
-        fresh = records.join(marks, ["topic", "partition"], "left").filter(
+        # One row per topic partition: a bounded table, broadcast so records
+        # of a busy partition are never gathered by a join key.
+        fresh = records.join(F.broadcast(marks), ["topic", "partition"], "left").filter(
             F.col("_applied").isNull() | (F.col("offset") > F.col("_applied"))
         )
         partials = state.filter(F.col(_STATE_KIND) == "summary").select(
