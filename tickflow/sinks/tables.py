@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickflow.operators import history
 from tickflow.operators import summary as summ
 from tickflow.schemas import TRADE_FIELDS
+from tickflow.session import checkpoint_root
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -59,6 +60,7 @@ def merge_into_warehouse(spark: SparkSession, path: str, decoded: DataFrame) ->
         current = spark.createDataFrame([], decoded.select(*TRADE_FIELDS).schema)
     added = history.new_trades(current.select(*TRADE_FIELDS), decoded)
     # Materialize the rows to add before touching the table they were compared with.
+    checkpoint_root(spark)
     added = added.checkpoint()
     n = added.count()
     if n:
@@ -106,6 +108,7 @@ def upsert_summary(spark: SparkSession, path: str, records: DataFrame) -> int:
         partials = state.filter(F.col(_STATE_KIND) == "summary").select(
             "s", "client", "_psum", "_pn", "_vsum", "_tmax", "_n"
         )
+    checkpoint_root(spark)
     fresh = fresh.checkpoint()
     if fresh.isEmpty():
         return version

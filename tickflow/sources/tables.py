@@ -24,14 +24,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan yields fewer tasks than that.
+
+    Raw topic records and frames are parsed row by row, which is CPU work.
+    A small landed table can be a single Parquet row group, one task; a
+    round-robin repartition then lets every core parse.  A large table
+    already yields at least one task per core and is returned unchanged, so
+    no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def trade_wire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade-topic records: key, value, topic, partition, offset, timestamp, timestampType."""
-    return read_table(spark, data_dir, "trade_wire")
+    return spread(read_table(spark, data_dir, "trade_wire"))
 
 
 def feed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw socket messages: frame_id, received_at, frame."""
-    return read_table(spark, data_dir, "feed_frames")
+    return spread(read_table(spark, data_dir, "feed_frames"))
 
 
 def trade_history(spark: SparkSession, data_dir: str) -> DataFrame:
