@@ -44,9 +44,10 @@ def running_max(
     keys: Sequence[str],
     order: Sequence[str],
     value: Column,
-    bucket: Column,
+    bucket: Column | None,
     out: str,
     inclusive: bool = False,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over the earlier rows of the same keys.
 
@@ -54,12 +55,18 @@ def running_max(
     the row itself.  ``bucket`` must never decrease along that order (for
     example ``t`` divided by a width).  Keys must not be null.  Nulls in
     ``value`` are skipped, as in ``max``.
+
+    ``keep_bucket=True`` leaves the bucket column (``_bucket``) in the
+    output, and ``bucket=None`` reuses such a column: a second pass over the
+    same keys and buckets then finds its rows already partitioned and sorts
+    without another shuffle.
     """
     keys = list(keys)
     not_null = F.col(_BUCKET).isNotNull()
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    staged = df.withColumn(_BUCKET, bucket).withColumn("_val", value).filter(not_null)
+    staged = df if bucket is None else df.withColumn(_BUCKET, bucket)
+    staged = staged.withColumn("_val", value).filter(not_null)
     frame_end = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     with_inner = staged.withColumn("_inner", F.max("_val").over(within))
@@ -71,9 +78,8 @@ def running_max(
     carry = per_bucket.select(*keys, _BUCKET, F.max("_bmax").over(before).alias("_carry"))
 
     joined = with_inner.join(carry, [*keys, _BUCKET], "left")
-    return joined.withColumn(out, F.greatest(F.col("_inner"), F.col("_carry"))).drop(
-        "_inner", "_carry", "_val", _BUCKET
-    )
+    result = joined.withColumn(out, F.greatest(F.col("_inner"), F.col("_carry"))).drop("_inner", "_carry", "_val")
+    return result if keep_bucket else result.drop(_BUCKET)
 
 
 def time_bucket(t: Column, width_ms: int = TIME_BUCKET_MS) -> Column:
@@ -128,9 +134,9 @@ def trade_bursts(history: DataFrame, silence_ms: int = 60_000, bucket_ms: int =
     """
     rows = usable_trades(history).select("s", "t", "v")
     bucket = time_bucket(F.col("t"), bucket_ms)
-    with_prev = running_max(rows, ["s"], ["t"], F.col("t"), bucket, "_prev_t")
+    with_prev = running_max(rows, ["s"], ["t"], F.col("t"), bucket, "_prev_t", keep_bucket=True)
     starts = F.when(F.col("_prev_t").isNull() | (F.col("t") - F.col("_prev_t") > silence_ms), F.col("t"))
-    with_start = running_max(with_prev, ["s"], ["t"], starts, bucket, "_burst", inclusive=True)
+    with_start = running_max(with_prev, ["s"], ["t"], starts, None, "_burst", inclusive=True)
     bursts = with_start.groupBy("s", "_burst").agg(
         F.max("t").alias("_last"),
         F.count(F.lit(1)).alias("trades"),
