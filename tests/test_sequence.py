@@ -63,3 +63,16 @@ def test_late_trades_match_rule(spark, odd):
             expected[(topic, part, off)] = (max(prior), max(prior) - t)
     got = seq.late_trades(decode_trades(spark.read.parquet(f"{odd}/trade_wire.parquet")), bucket_size=50).collect()
     assert {(r.topic, r.partition, r.offset): (r.prior_max_t, r.late_ms) for r in got} == expected
+
+
+def test_density_buckets_fallback_gives_same_result(spark, odd):
+    rows = seq.usable_trades(spark.read.parquet(f"{odd}/trade_history.parquet")).select("s", "t", "p")
+
+    def prev_of(bucketed):
+        out = seq.running_max(bucketed, ["s"], ["t", "p"], F.struct("t", "p"), None, "_prev")
+        return sorted(repr((r.s, r.t, r.p, r._prev)) for r in out.collect())
+
+    fitted = seq.with_density_buckets(rows, ["s"], "t", target_rows=3)
+    fallback = seq.with_density_buckets(rows, ["s"], "t", max_keys=0, fallback_width=1000)
+    assert fitted.select("s", "_bucket").distinct().count() > fitted.select("s").distinct().count()
+    assert prev_of(fitted) == prev_of(fallback)
