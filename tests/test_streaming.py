@@ -10,7 +10,6 @@ from tickflow.operators.summary import symbol_summary
 from tickflow.plans import streams as plans
 from tickflow.schemas import TRADE_FIELDS
 from tickflow.sinks import batches
-from tickflow.sinks.topics import folder_topic_publisher
 from tickflow.sources import streams
 from tickflow.streaming import jobs
 

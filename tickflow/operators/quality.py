@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions import decode as D
-from tickflow.functions.timeutil import timestamp_ms, utc_date_of_timestamp, utc_hour
+from tickflow.functions.timeutil import utc_date_of_timestamp, utc_hour
 from tickflow.operators.decode import decode_trades
 from tickflow.operators.reference import listed_symbols
 from tickflow.schemas import TRADE_FIELDS
