@@ -80,7 +80,7 @@ def frame_trades_all(frames: DataFrame) -> DataFrame:
 
 
 def _present_or(element, key: str, value, default):
-    """The feed client's ``dict.get(key, default)``: default only when the key is absent."""
+    """A lookup with a default: the default applies only when the key is absent."""
     present = F.try_variant_get(element, f"$.{key}", "variant").isNotNull()
     return F.when(present, value).otherwise(default)
 

@@ -8,7 +8,7 @@ A stream's micro-batch is handed to a Python callback with its batch id.
   recorded in an optional batch log table;
 * a failed write stops the query by default (``on_error="fail"``), so the
   batch is replayed from the checkpoint on restart; ``on_error="skip"``
-  logs the error and moves on, losing the batch, as the original job did.
+  logs the error and moves on; the batch is then lost.
 
 Writes are idempotent per batch id: a replayed batch overwrites the folder
 of its own id instead of appending a second copy (dynamic partition
