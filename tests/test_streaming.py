@@ -159,3 +159,20 @@ def test_sink_error_policy_log(spark, sf0001):
     assert ("skip", "failed") in statuses
     assert ("fail", "written") in statuses or ("fail", "failed") not in statuses
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_bounded_state_summary_equals_batch(spark, sf0001, scratch):
+    wire = spark.read.parquet(f"{sf0001}/trade_wire.parquet")
+    source = streams.land_in_arrival_order(wire, f"{scratch}/topic", 4)
+    trades = jobs.trades_from_topic(streams.wire_stream(spark, source, 1))
+    topic = f"{scratch}/summary_topic"
+
+    def publish(df, batch_id):
+        batches.write_batch_partition(df, topic, batch_id)
+
+    query = jobs.summary_state_query(trades, f"{scratch}/state", publish, f"{scratch}/ck", ONCE)
+    jobs.await_all([query])
+    assert spark.read.parquet(topic).select("batch_id").distinct().count() > 1
+    final = plans.read_final_summary(spark, topic)
+    batch = symbol_summary(decode_trades(wire))
+    assert not compare(summary_rows(final), summary_rows(batch))

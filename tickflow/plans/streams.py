@@ -55,6 +55,22 @@ def summary_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_final_summary(spark, f"{work}/summary_topic")
 
 
+def summary_to_topic_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running summary kept as (symbol, tag) partials in a state table; the final state.
+
+    Same published rows as :func:`summary_to_topic`, over a multi-batch
+    replay, with state bounded by the distinct (symbol, tag) pairs.
+    """
+    work = new_work_dir(spark, "summary-bounded")
+    topic = _landed_replay(spark, data_dir, work)
+    trades = jobs.trades_from_topic(streams.wire_stream(spark, topic, FILES_PER_BATCH))
+    query = jobs.summary_state_query(
+        trades, f"{work}/state", folder_topic_publisher(f"{work}/summary_topic"), f"{work}/checkpoint", ONCE
+    )
+    jobs.await_all([query])
+    return read_final_summary(spark, f"{work}/summary_topic")
+
+
 def summary_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each micro-batch's changed summary rows with their batch id, over a multi-batch replay."""
     work = new_work_dir(spark, "summary-changelog")

@@ -309,3 +309,58 @@ def await_all(queries: list[StreamingQuery]) -> None:
         if q.exception() is not None:
             raise q.exception()
 
+
+
+# ---------------------------------------------------------------- bounded summary
+
+
+def summary_state_query(
+    trades: DataFrame,
+    state_path: str,
+    publish: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """The running summary with state bounded by distinct (symbol, tag) pairs.
+
+    The streaming aggregation of :func:`running_summary` keeps every tag of
+    a symbol in its state.  Here each micro-batch is reduced to mergeable
+    (symbol, tag) partials, merged into a state table written as version
+    ``batch_id``, and the full summary rows of the symbols the batch touched
+    are published.  A replayed batch finds its version already written and
+    publishes the same rows again, so the state never counts a batch twice.
+    Published rows equal those of :func:`summary_topic_query`.
+    """
+    from tickflow.operators import summary as summ
+    from tickflow.sinks.tables import read_if_present
+
+    def version(spark, v: int) -> DataFrame | None:
+        return read_if_present(spark, f"{state_path}/version={v}")
+
+    def previous(spark, batch_id: int) -> DataFrame | None:
+        # Batches are applied in order, so the last state is usually the
+        # previous batch's; only after empty batches is the history listed.
+        last = version(spark, batch_id - 1)
+        if last is not None or batch_id == 0:
+            return last
+        table = read_if_present(spark, state_path)
+        if table is None:
+            return None
+        v = table.filter(F.col("version") < batch_id).agg(F.max("version")).collect()[0][0]
+        return None if v is None else version(spark, v)
+
+    def apply(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        if version(spark, batch_id) is None:
+            batch_state = summ.summary_state(df)
+            prior = previous(spark, batch_id)
+            merged = batch_state if prior is None else summ.merge_states(prior, batch_state)
+            merged.withColumn("version", F.lit(batch_id)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("version").parquet(state_path)
+        current = version(spark, batch_id)
+        touched = df.select("s").distinct()
+        changed = current.join(touched, current["s"].eqNullSafe(touched["s"]), "left_semi")
+        publish(as_json_records(summ.finish_summary(changed)), batch_id)
+
+    return _start(trades.writeStream.outputMode("append").foreachBatch(apply), checkpoint, trigger, "summary_state")
