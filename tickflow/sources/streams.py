@@ -64,14 +64,16 @@ def frame_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return parquet_stream(spark, path, FRAME_SCHEMA, max_files_per_trigger)
 
 
-def land_in_arrival_order(df: DataFrame, path: str, slices: int, order_by: str = "timestamp") -> str:
+def land_in_arrival_order(
+    df: DataFrame, path: str, slices: int, order_by: str = "timestamp", files_per_slice: int = 1
+) -> str:
     """Write records to ``path`` as ``slices`` consecutive ranges of ``order_by``.
 
     The ranges are cut at approximate quantiles and written one after the
-    other, so the file source (which takes the oldest files first) replays
-    them in arrival order, a few files per micro-batch.  Each slice is
-    written by a distributed job; only the ``slices - 1`` cut points reach
-    the driver.  Returns ``path``.
+    other, ``files_per_slice`` files each, so the file source (which takes
+    the oldest files first) replays them in arrival order, a known number
+    of files per micro-batch.  Each slice is written by a distributed job;
+    only the ``slices - 1`` cut points reach the driver.  Returns ``path``.
     """
     key = F.col(order_by).cast("double") if dict(df.dtypes)[order_by] != "timestamp" else F.unix_micros(F.col(order_by))
     keyed = df.withColumn("_order_key", key.cast("double"))
@@ -84,5 +86,5 @@ def land_in_arrival_order(df: DataFrame, path: str, slices: int, order_by: str =
             cond = cond & (F.col("_order_key") > F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("_order_key") <= F.lit(hi))
-        keyed.filter(cond).drop("_order_key").write.mode("append").parquet(path)
+        keyed.filter(cond).drop("_order_key").repartition(files_per_slice).write.mode("append").parquet(path)
     return path
