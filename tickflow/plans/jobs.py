@@ -31,8 +31,12 @@ def quarantine_malformed_frames(spark: SparkSession, data_dir: str, path: str) -
 
 
 def write_quality_report(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write the daily trade-quality report table."""
-    sink.overwrite(quality.trade_quality_report(spark, data_dir), path)
+    """Write the daily trade-quality report table, one folder per arrival day.
+
+    Days present in the new report replace their earlier folders; other
+    days are left as they are.
+    """
+    sink.write_date_partitions(quality.trade_quality_report(spark, data_dir), path, "day")
 
 
 def rewrite_history_by_date(spark: SparkSession, data_dir: str, path: str) -> None:

@@ -29,11 +29,6 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def overwrite(df: DataFrame, path: str) -> None:
-    """Replace a folder table's contents (daily reports)."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def write_date_partitions(df: DataFrame, path: str, date_column: str = "trade_date") -> None:
     """Write one folder per date, replacing only the dates present in ``df``.
 
