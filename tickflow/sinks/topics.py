@@ -32,6 +32,25 @@ def kafka_writer(records: DataFrame, bootstrap_servers: str, topic: str) -> Data
     )
 
 
+def kafka_batch_publisher(bootstrap_servers: str, topic: str):
+    """``foreachBatch`` function writing each batch's ``value`` records to a Kafka topic.
+
+    Records carry no key, as the feed publishes them; needs Spark's Kafka
+    connector on the classpath.
+    """
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        (
+            df.select(F.col("value").cast("string").alias("value"))
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", topic)
+            .save()
+        )
+
+    return publish
+
+
 def folder_topic_publisher(path: str):
     """``foreachBatch`` function landing each batch's ``value`` records in a folder table."""
 
