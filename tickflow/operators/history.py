@@ -17,16 +17,30 @@ from tickflow.operators import summary as summ
 from tickflow.schemas import TRADE_FIELDS
 
 
-def new_trades(history: DataFrame, decoded: DataFrame) -> DataFrame:
+# Most distinct (symbol, time) keys of new trades that are broadcast to
+# narrow the warehouse scan before the comparison.
+CANDIDATE_KEY_LIMIT = 5_000_000
+
+
+def new_trades(history: DataFrame, decoded: DataFrame, key_limit: int = CANDIDATE_KEY_LIMIT) -> DataFrame:
     """Decoded trades the table does not hold yet, each distinct row once.
 
     Rows are equal when c (as an ordered list), p, s, t and v are equal,
     nulls equal to nulls and NaN to NaN; all-null rows are never added.
-    ``subtract`` is a null-safe anti join on all five fields after a
-    distinct, planned by Spark as hash-partitioned joins.
+
+    Only warehouse rows sharing (s, t) with a new trade can be equal to one,
+    so when the new trades have at most ``key_limit`` distinct (s, t) keys
+    the keys are broadcast and the warehouse is filtered in its scan tasks;
+    only those candidates take part in ``subtract`` (a null-safe anti join
+    after a distinct).  Above the limit the whole table is compared.
     """
     fresh = decoded.select(*TRADE_FIELDS).filter(~all_null(F.struct(*TRADE_FIELDS)))
-    return fresh.subtract(history.select(*TRADE_FIELDS))
+    stored = history.select(*TRADE_FIELDS)
+    keys = fresh.select(F.col("s").alias("_s"), F.col("t").alias("_t")).distinct()
+    if keys.count() <= key_limit:
+        near = F.broadcast(keys)
+        stored = stored.join(near, stored["s"].eqNullSafe(near["_s"]) & stored["t"].eqNullSafe(near["_t"]), "left_semi")
+    return fresh.subtract(stored)
 
 
 def merged_history(history: DataFrame, decoded: DataFrame) -> DataFrame:
