@@ -160,3 +160,27 @@ def test_sketch_error_bounds(spark, sf001):
     heavy = {r.s: r.est_records for r in sketches.heavy_hitter_symbols(trades).collect()}
     assert {s for s, c in counts.items() if c > 0.011 * n} <= set(heavy)
     assert all(counts[s] >= 0.009 * n and abs(e - counts[s]) <= 0.001 * n for s, e in heavy.items())
+
+
+def test_price_quantiles_and_active_symbols_bounds(spark, odd):
+    rows = bf.read_rows(odd, "trade_history")
+    groups = defaultdict(list)
+    for r in rows:
+        p, s, t = r["p"], r["s"], r["t"]
+        if s is not None and p is not None and t is not None and p == p:
+            groups[(s, dt.date(1970, 1, 1) + dt.timedelta(days=t // DAY_MS))].append(p)
+    got = sketches.price_quantiles_daily(spark.read.parquet(f"{odd}/trade_history.parquet")).collect()
+    assert {(r.s, r.day) for r in got} == set(groups)
+    for r in got:
+        vals = groups[(r.s, r.day)]
+        assert r.trades == len(vals)
+        assert _ranks_ok(vals, r.p50, 0.5) and _ranks_ok(vals, r.p95, 0.95)
+
+    hours = defaultdict(set)
+    for r in wire_rows(odd):
+        if r["trade"][2] is not None:
+            hours[utc_ms(r["timestamp"]) // 3_600_000].add(r["trade"][2])
+    trades = decode_trades(spark.read.parquet(f"{odd}/trade_wire.parquet"), keep=["timestamp"])
+    est = {utc_ms(r.hour) // 3_600_000: r.symbols for r in sketches.active_symbols_hourly(trades).collect()}
+    assert set(est) == set(hours)
+    assert all(abs(est[h] - len(v)) <= 0.05 * len(v) for h, v in hours.items())
