@@ -176,3 +176,21 @@ def test_bounded_state_summary_equals_batch(spark, sf0001, scratch):
     final = plans.read_final_summary(spark, topic)
     batch = symbol_summary(decode_trades(wire))
     assert not compare(summary_rows(final), summary_rows(batch))
+
+
+def test_stream_job_with_bounded_summary(spark, sf0001, scratch):
+    wire = streams.wire_stream(spark, f"{sf0001}/trade_wire.parquet")
+    topic = f"{scratch}/summary_topic"
+    queries = jobs.stream_job(
+        wire,
+        batches.append_to_path(f"{scratch}/warehouse"),
+        lambda df, i: batches.write_batch_partition(df, topic, i),
+        f"{scratch}/ck",
+        console=False,
+        trigger=ONCE,
+        summary_state_path=f"{scratch}/state",
+    )
+    jobs.await_all(queries)
+    final = plans.read_final_summary(spark, topic)
+    batch = symbol_summary(decode_trades(spark.read.parquet(f"{sf0001}/trade_wire.parquet")))
+    assert not compare(summary_rows(final), summary_rows(batch))

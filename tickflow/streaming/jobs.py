@@ -274,18 +274,27 @@ def stream_job(
     on_error: str = "fail",
     console: bool = True,
     trigger: dict | None = None,
+    summary_state_path: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the console, warehouse and summary queries on one trade-topic source.
 
     The queries are independent (each reads the source itself and keeps
     its own checkpoint under ``checkpoint_root``); see :func:`await_any`.
+    With ``summary_state_path`` the summary keeps its state as (symbol,
+    tag) partials in a table there (:func:`summary_state_query`) instead of
+    Spark's update-mode aggregation; the published rows are the same.
     """
     trades = trades_from_topic(wire)
     queries = []
     if console:
         queries.append(console_query(trades, trigger=trigger))
     queries.append(warehouse_query(trades, warehouse_write, f"{checkpoint_root}/warehouse", on_error, trigger=trigger))
-    queries.append(summary_topic_query(trades, summary_publish, f"{checkpoint_root}/summary", trigger))
+    if summary_state_path is None:
+        queries.append(summary_topic_query(trades, summary_publish, f"{checkpoint_root}/summary", trigger))
+    else:
+        queries.append(
+            summary_state_query(trades, summary_state_path, summary_publish, f"{checkpoint_root}/summary", trigger)
+        )
     return queries
 
 
