@@ -184,3 +184,14 @@ def test_price_quantiles_and_active_symbols_bounds(spark, odd):
     est = {utc_ms(r.hour) // 3_600_000: r.symbols for r in sketches.active_symbols_hourly(trades).collect()}
     assert set(est) == set(hours)
     assert all(abs(est[h] - len(v)) <= 0.05 * len(v) for h, v in hours.items())
+
+
+def test_dimension_fallback_joins_the_same(spark, odd):
+    trades = decode_trades(spark.read.parquet(f"{odd}/trade_wire.parquet"))
+    listings = spark.read.parquet(f"{odd}/listings.parquet").select("symbol", "venue")
+
+    def joined(ref):
+        out = trades.join(ref, trades["s"] == ref["symbol"], "left").select("offset", "partition", "venue")
+        return sorted(repr(tuple(r)) for r in out.collect())
+
+    assert joined(reference.dimension(listings)) == joined(reference.dimension(listings, row_limit=0))
