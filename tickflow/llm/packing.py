@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tickflow.llm.tokens import ChunkTokenizer
+from tickflow.llm.tokens import shared_tokenizer
 
 ID_BYTES = 4
 SEQUENCES_PER_PARTITION = 1 << 40
@@ -108,7 +108,7 @@ def pack_sequences(
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkTokenizer(tokenizer_path)
+        tokenizer = shared_tokenizer(tokenizer_path)
         bins = HarmonicBins(capacity, waste, TaskContext.get().partitionId() * SEQUENCES_PER_PARTITION)
         kind = pa.int64()
 
