@@ -8,6 +8,8 @@ Jaccard similarity of their term weights.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -15,31 +17,41 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 TERM_BITS = 16
 SAMPLES = 128
-DIGITS = 4
-TERMS_AT_ONCE = 1 << 13
-PAIR = np.uint64(0x9E3779B97F4A7C15)
+CODE_BITS = 16
+DIGITS = CODE_BITS // 4
+TERMS_AT_ONCE = 1 << 12
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def with_codes(values: np.ndarray, terms: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
+    """Puts a hash of term and level into the last 16 bits of each value, so that the smallest value names both.
+
+    That changes a value by less than one part in 10^10.
+    """
+    codes = (terms[:, None].astype(np.uint64) + (np.asarray(levels).astype(np.uint64) << np.uint64(TERM_BITS)) + np.uint64(1)) * MIX
+    mask = np.uint64((1 << CODE_BITS) - 1)
+    return ((values.astype(np.float64).view(np.uint64) & ~mask) | (codes >> np.uint64(64 - CODE_BITS))).view(np.float64)
 
 
 @cache
 def term_variates(seed: int) -> tuple[np.ndarray, ...]:
-    """For each hashed term and sample: r, beta, log c, and the sample's value at weight one."""
+    """For each hashed term and sample: r, beta, log c, and the sample's coded value at weight one."""
     random = np.random.Generator(np.random.PCG64(seed))
     shape = (1 << TERM_BITS, SAMPLES)
     r = random.standard_gamma(2.0, shape, np.float32)
     beta = random.random(shape, np.float32)
     log_c = np.log(random.standard_gamma(2.0, shape, np.float32))
-    return r, beta, log_c, log_c + r * beta - r
+    return r, beta, log_c, with_codes(log_c + r * beta - r, np.arange(len(r)), 0)
 
 
 def weighted_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words and pairs of neighbouring words, and how often each occurs."""
     words = np.array([xxhash.xxh64_intdigest(word) for word in (text or "").lower().split()], np.uint64)
-    pairs = (words[:-1] * PAIR) ^ words[1:]
-    terms = np.concatenate([words, pairs]) * PAIR >> np.uint64(64 - TERM_BITS)
+    pairs = (words[:-1] * MIX) ^ words[1:]
+    terms = np.concatenate([words, pairs]) * MIX >> np.uint64(64 - TERM_BITS)
     return np.unique(terms.astype(np.int64), return_counts=True)
 
 
@@ -50,28 +62,16 @@ def text_signature(text: str | None, seed: int) -> str:
         return ""
     r, beta, log_c, single = term_variates(seed)
     once, several = terms[counts == 1], terms[counts > 1]
-    least = np.full(SAMPLES, np.inf, np.float32)
-    chosen = np.zeros(SAMPLES, np.int64)
-    columns = np.arange(SAMPLES)
-
-    def offer(values: np.ndarray, codes: np.ndarray) -> None:
-        best = values.argmin(axis=0)
-        value = values[best, columns]
-        better = value < least
-        least[better] = value[better]
-        chosen[better] = (codes[best] if codes.ndim == 1 else codes[best, columns])[better]
-
+    least = np.full(SAMPLES, np.inf)
     for at in range(0, len(once), TERMS_AT_ONCE):
-        part = once[at : at + TERMS_AT_ONCE]
-        offer(single[part], part)
+        least = np.minimum(least, single[once[at : at + TERMS_AT_ONCE]].min(axis=0))
     weights = np.log(counts[counts > 1]).astype(np.float32)
     for at in range(0, len(several), TERMS_AT_ONCE):
         part = several[at : at + TERMS_AT_ONCE]
         rate, shift = r[part], beta[part]
         level = np.floor(weights[at : at + TERMS_AT_ONCE, None] / rate + shift)
-        offer(log_c[part] - rate * (level - shift) - rate, part[:, None] + (level.astype(np.int64) << TERM_BITS))
-    mixed = (chosen.astype(np.uint64) + np.uint64(1)) * PAIR >> np.uint64(64 - 4 * DIGITS)
-    return mixed.astype(">u2").tobytes().hex()
+        least = np.minimum(least, with_codes(log_c[part] - rate * (level - shift) - rate, part, level).min(axis=0))
+    return least.view(np.uint64).astype(">u2").tobytes().hex()
 
 
 def weighted_fingerprint(text_col: str = "text", seed: int = 7) -> Column:
@@ -86,22 +86,15 @@ def weighted_fingerprint(text_col: str = "text", seed: int = 7) -> Column:
     return fingerprint(F.col(text_col))
 
 
-def likeness(left: str, right: str) -> Column:
-    """The share of samples in which two fingerprint columns agree, from 0 to 1.
+def likeness(left: str, right: str) -> float:
+    """The share of samples in which two fingerprints agree, from 0 to 1.
 
     Two empty fingerprints are alike; an empty one is unlike any other.
     """
-    @F.arrow_udf("double")
-    def agreement(first: pa.Array, second: pa.Array) -> pa.Array:
-        def share(a: str, b: str) -> float:
-            if not a or not b:
-                return float(a == b)
-            same = np.frombuffer(a.encode(), f"S{DIGITS}") == np.frombuffer(b.encode(), f"S{DIGITS}")
-            return float(same.mean())
-
-        return pa.array([share(a.as_py() or "", b.as_py() or "") for a, b in zip(first, second)], pa.float64())
-
-    return agreement(F.col(left), F.col(right))
+    if not left or not right:
+        return float(left == right)
+    same = np.frombuffer(left.encode(), f"S{DIGITS}") == np.frombuffer(right.encode(), f"S{DIGITS}")
+    return float(same.mean())
 
 
 def dealt_in_stretches(rows: DataFrame, key: str, stretches: int) -> DataFrame:
@@ -155,25 +148,34 @@ def fingerprints_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: s
         F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("place"),
         F.coalesce(text_col, F.lit("")).alias("text"),
     )
-    by_place = Window.partitionBy("stretch").orderBy("guest", "place", "text")
-    by_turn = Window.partitionBy("stretch").orderBy("turn")
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    kept = F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half)
-    return (
-        dealt_in_stretches(rows, "place", stretches)
-        .withColumns({"next_text": F.lead("text").over(by_place), "turn": F.row_number().over(by_place)})
-        .withColumn("n_chars", F.char_length("text").cast("long"))
-        .withColumn("edited_text", F.concat(kept, F.substring("next_text", F.lit(1), half)))
-        .select(
-            "id", "stretch", "guest", "turn", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
-            weighted_fingerprint("text", seed).alias("fingerprint"),
-            weighted_fingerprint("edited_text", seed).alias("edited_fingerprint"),
-        )
-        .withColumn("next_fingerprint", F.lead("fingerprint").over(by_turn))
-        .where("guest = 0")
-        .select(
-            F.col("id").alias(id_col), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-            likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-            likeness("fingerprint", "next_fingerprint").alias("near_next"),
-        )
+    order = ["stretch", "guest", "place", "text"]
+    dealt = dealt_in_stretches(rows, "place", stretches).repartition("stretch").sortWithinPartitions(*order)
+    id_type = rows.schema["id"].dataType.simpleString()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in batches:
+            found = []
+            for number, guest, stretch, text in zip(*(batch[name].to_pylist() for name in ("id", "guest", "stretch", "text"))):
+                printed = text_signature(text, seed)
+                if before is not None and before[2] == stretch and not before[1]:
+                    found.append(with_next(before, text, printed))
+                before = (number, guest, stretch, text, printed)
+            if found:
+                columns = zip(*found)
+                kinds = [batch.schema.field("id").type, pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2]
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], names)
+
+    def with_next(row: tuple, next_text: str, next_print: str) -> tuple:
+        number, _, _, text, printed = row
+        half = len(text) // 2
+        edited = text[: len(text) - half] + next_text[:half]
+        edited_print = text_signature(edited, seed)
+        digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
+        return number, len(text), digest, printed, edited_print, likeness(printed, edited_print), likeness(printed, next_print)
+
+    names = [id_col, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    return dealt.select("id", "guest", "stretch", "text").mapInArrow(
+        compare,
+        f"`{id_col}` {id_type}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
     )
