@@ -34,6 +34,11 @@ CASES = [
     # an object given as the symbol is the wrong type
     (b'{"s":{"x":1},"p":2}', (None, 2.0, None, None, None)),
     (b'{"p":NaN,"s":"A"}', (None, float("nan"), "A", None, None)),
+    # only the top-level key decides the type
+    (b'{"p":NaN,"s":"A","x":{"p":"1"}}', (None, float("nan"), "A", None, None)),
+    (b'{"s":true,"t":4}', (None, None, None, 4, None)),
+    (b'{"s":"true","t":4}', (None, None, "true", 4, None)),
+    (b'{"s":"{x","t":1000}', (None, None, "{x", 1000, None)),
     (b'\x00\x00\x07{"s":"B","t":5}', (None, None, "B", 5, None)),
     (b'\xff\xfe{"s":"\xc3\xa9","t":5}', (None, None, "é", 5, None)),
     (b'{"s":"A","t":1.5}', (None, None, "A", None, None)),
@@ -119,6 +124,11 @@ STRICT_CASES = [
     (b'{"c":["1"],"p":10.5,"s":"A","t":1000,"v":2}', (["1"], 10.5, "A", 1000, 2.0)),
     (b'{"p":"oops","s":"A","t":3}', bf.NULL_TRADE),
     (b'{"p":NaN,"s":"A"}', (None, float("nan"), "A", None, None)),
+    # only the top-level key decides the type
+    (b'{"p":NaN,"s":"A","x":{"p":"1"}}', (None, float("nan"), "A", None, None)),
+    (b'{"s":true,"t":4}', (None, None, None, 4, None)),
+    (b'{"s":"true","t":4}', (None, None, "true", 4, None)),
+    (b'{"s":"{x","t":1000}', (None, None, "{x", 1000, None)),
     (b'{"c":"x","s":"A"}', bf.NULL_TRADE),
     (b'{"c":[1,"2",null],"s":"A"}', (["1", "2", None], None, "A", None, None)),
     (b'{"c":[{"a":1}],"s":"A"}', bf.NULL_TRADE),
@@ -145,3 +155,19 @@ def test_decode_keeps_row_count(spark, sf0001):
     wire = spark.read.parquet(f"{sf0001}/trade_wire.parquet")
     assert dec.decode_trades(wire).count() == wire.count()
     assert not math.isnan(0.0)
+
+
+def test_strict_decode_voids_a_fractional_time(spark):
+    values = [b'{"s":"A","t":1000.0}', b'{"s":"A","t":1000}', b'{"s":"A","t":null}', b'{"s":"A"}', b'{"s":"A","t":"5"}']
+    got = [r.s for r in dec.strict_decode(wire_df(spark, values)).orderBy("offset").collect()]
+    assert got == [None, "A", "A", "A", None]
+
+
+def test_extreme_times_do_not_abort(spark):
+    from tickflow.operators import bars, summary
+
+    values = [b'{"c":["x"],"p":1,"v":1,"s":"A","t":%d}' % t for t in (-(2**63), 2**63 - 1, 0)]
+    trades = dec.decode_trades(wire_df(spark, values))
+    assert summary.daily_symbol_summary(trades).count() >= 2
+    for query in (bars.ohlcv_bars_1m, bars.ohlcv_bars_daily, bars.vwap_daily, bars.rolling_volume):
+        assert query(trades).count() > 0

@@ -28,6 +28,10 @@ ROUTE_CASES = [
     ('﻿{"type":"trade","data":[{}]}', "malformed", None),
     ('  {"type":"Trade","data":[{}]} ', "other", "Trade"),
     ('{"type":5,"data":[{}]}', "other", None),
+    ('{"type":"trade","data":[{}]} junk', "malformed", None),
+    ('{"type":"trade","data":[{}]}{}', "malformed", None),
+    ('{"type":"trade","data":[{}]},{}', "malformed", None),
+    ('{"type":"trade","data":[{}]}]', "malformed", None),
 ]
 
 
@@ -127,3 +131,15 @@ def test_dropped_trades(spark, odd):
         e[0] += 1
         e[1] += pos == 0
     assert got == {s: (a, b, a - b) for s, (a, b) in expected.items()}
+
+
+def test_fields_read_the_same_from_frames_and_topic(spark):
+    from tickflow.operators.decode import decode_trades
+
+    trades = ['{"t":1000.0,"c":[1.0,"1.0",2],"s":true,"p":NaN}', '{"t":1000,"c":[1.50],"s":7.10,"p":1}', '{"s":{"a":1},"v":"NaN","p":"Infinity"}']
+    texts = ['{"type":"trade","data":[5, %s, "{}"]}' % t.replace("NaN}", "2}") for t in trades]
+    frames = frames_df(spark, [t.replace("[5, ", "[{}, 5, ") for t in texts])
+    got = {r.frame_id: (r.c, r.p, r.s, r.t, r.v) for r in ops.frame_trades_all(frames).where("pos = 2").collect()}
+    want = spark.createDataFrame([(i, bytearray(t.replace("NaN}", "2}"), "utf-8")) for i, t in enumerate(trades)], "i int, value binary")
+    assert got == {r.i: (r.c, r.p, r.s, r.t, r.v) for r in decode_trades(want, ["i"]).collect()}
+    assert got[0] == (["1.0", "1.0", "2"], 2.0, None, None, None) and got[2] == (None,) * 5

@@ -6,6 +6,10 @@ import io
 from tickflow.plans import analytics, decoding, quality
 
 
+# The parse of every record; the parse into variants only runs for values that look mistyped.
+TYPED_PARSE = "from_json(StructField(c,ArrayType"
+
+
 def plan_text(df, mode: str = "simple") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -15,7 +19,7 @@ def plan_text(df, mode: str = "simple") -> str:
 
 def test_flagship_reads_only_value_and_parses_once(spark, sf0001):
     df = decoding.symbol_summary(spark, sf0001)
-    assert plan_text(df).count("from_json") == 1
+    assert plan_text(df).count(TYPED_PARSE) == 1
     assert "ReadSchema: struct<value:binary>" in plan_text(df, "formatted")
 
 
@@ -25,10 +29,10 @@ def test_filters_on_decoded_fields_do_not_parse_again(spark, sf0001):
         analytics.last_trade_per_symbol(spark, sf0001),
         quality.timestamp_unit_check(spark, sf0001),
     ):
-        assert plan_text(df).count("from_json") == 1
+        assert plan_text(df).count(TYPED_PARSE) == 1
 
 
-def test_listings_are_broadcast_after_the_check(spark, sf0001):
+def test_small_listings_are_broadcast(spark, sf0001):
     assert "BroadcastHashJoin" in plan_text(analytics.trades_enriched(spark, sf0001))
 
 

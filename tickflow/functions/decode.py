@@ -48,11 +48,6 @@ def json_slice(text: Column, max_chars: int | None = MAX_PAYLOAD_CHARS) -> Colum
     return text.substr(start, F.lit(max_chars))
 
 
-def _quoted_key(name: str) -> str:
-    # Regex for `"name":` followed by an opening quote, bracket or brace.
-    return '"' + name + r'"\s*:\s*'
-
-
 def trade_fields(parsed: Column, json_text: Column) -> list[Column]:
     """The five trade fields, cleaned, from a parsed struct and the text it came from.
 
@@ -61,22 +56,23 @@ def trade_fields(parsed: Column, json_text: Column) -> list[Column]:
     :func:`tickflow.operators.decode.with_trade`), so the JSON is parsed once
     per row however many fields are read.
 
-    Spark's reader accepts two shapes the decoding rules reject: a price or
-    volume written as the string ``"NaN"`` or ``"Infinity"``, and an object or
-    array given as the symbol (read back as its JSON text).  Both are rare,
-    so the fix-up only inspects the text when the parsed value looks like one.
+    Spark's reader accepts shapes that the decoding rules reject: a price or
+    volume written as the string ``"NaN"`` or ``"Infinity"``, and a boolean,
+    object or array given as the symbol (read back as its JSON text).  Only a
+    value that looks like one, which is rare, has its JSON type looked up.
     """
 
+    def kind(name: str) -> Column:
+        return variant_kind(parse_json_variants(json_text)[name])
+
     def number(name: str) -> Column:
         val = parsed[name]
         special = F.isnan(val) | (F.abs(val) == F.lit(float("inf")))
-        quoted = json_text.rlike(_quoted_key(name) + '"')
-        return F.when(special & quoted, F.lit(None).cast("double")).otherwise(val)
+        return F.when(special, F.when(kind(name) != "STRING", val)).otherwise(val)
 
     sym = parsed["s"]
-    nested = sym.startswith("{") | sym.startswith("[")
-    nested_raw = json_text.rlike(_quoted_key("s") + r"[\[{]")
-    symbol = F.when(nested & nested_raw, F.lit(None).cast("string")).otherwise(sym)
+    unlike_text = sym.startswith("{") | sym.startswith("[") | sym.isin("true", "false")
+    symbol = F.when(unlike_text, F.when(kind("s") == "STRING", sym)).otherwise(sym)
     return [
         parsed["c"].alias("c"),
         number("p").alias("p"),
@@ -121,10 +117,6 @@ def _is_number_type(type_name: Column) -> Column:
     return type_name.isin("DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT") | type_name.startswith("DECIMAL")
 
 
-def _is_integer_type(type_name: Column) -> Column:
-    return type_name.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | type_name.rlike(r"^DECIMAL\(\d+,0\)$")
-
-
 def parse_json_variants(json_text: Column) -> Column:
     """The five trade keys, each read as an untyped variant (its JSON type kept)."""
     return F.from_json(json_text, TRADE_VARIANT_SCHEMA)
@@ -143,14 +135,15 @@ def array_elements_ok(value: Column) -> Column:
     )
 
 
-def strict_type_violation(kinds: dict[str, Column], c_elements_ok: Column) -> Column:
+def strict_type_violation(kinds: dict[str, Column], c_elements_ok: Column, typed_t: Column) -> Column:
     """True when one of the five keys holds a JSON value of the wrong type.
 
     ``kinds`` maps each key to its :func:`variant_kind` (null when absent);
-    ``c_elements_ok`` is :func:`array_elements_ok` of ``c``.  Wrong types:
-    ``c`` not an array (or its elements not strings, numbers or null); ``p``
-    or ``v`` not a number; ``t`` not an integer; ``s`` an array or object.
-    JSON null is never wrong.
+    ``c_elements_ok`` is :func:`array_elements_ok` of ``c``; ``typed_t`` is
+    ``t`` as the typed parse reads it, null unless spelled as an integer.
+    Wrong types: ``c`` not an array (or its elements not strings, numbers or
+    null); ``p`` or ``v`` not a number; ``t`` not an integer; ``s`` an array
+    or object.  JSON null is never wrong.
     """
 
     def present(name: str) -> Column:
@@ -159,6 +152,6 @@ def strict_type_violation(kinds: dict[str, Column], c_elements_ok: Column) -> Co
     bad_c = present("c") & (~kinds["c"].startswith("ARRAY") | ~F.coalesce(c_elements_ok, F.lit(True)))
     bad_p = present("p") & ~_is_number_type(kinds["p"])
     bad_v = present("v") & ~_is_number_type(kinds["v"])
-    bad_t = present("t") & ~_is_integer_type(kinds["t"])
+    bad_t = present("t") & typed_t.isNull()
     bad_s = present("s") & (kinds["s"].startswith("ARRAY") | kinds["s"].startswith("OBJECT"))
     return F.coalesce(bad_c | bad_p | bad_v | bad_t | bad_s, F.lit(False))

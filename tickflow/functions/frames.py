@@ -15,6 +15,10 @@ each frame, in order:
 ``by_type=True`` replaces the first test with ``type == "ping"`` on the
 parsed object.  Frames are parsed with ``try_parse_json`` into a variant, so
 nothing raises on bad input and only the needed paths are extracted.
+
+The parser ignores whatever follows the first JSON value of a text.  A frame
+is therefore parsed as the first of two array elements, the second a marker:
+text after the object then breaks the array or moves the marker.
 """
 
 from __future__ import annotations
@@ -22,15 +26,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
 HEARTBEAT = "heartbeat"
 MALFORMED = "malformed"
 OTHER = "other"
 TRADE = "trade"
 ROUTES = (HEARTBEAT, MALFORMED, OTHER, TRADE)
 
-# JSON's insignificant white space.
-_JSON_SPACE = " \t\n\r"
+_END_MARK = "#end#"
 
 
 def contains_ping(frame: Column) -> Column:
@@ -39,14 +41,15 @@ def contains_ping(frame: Column) -> Column:
 
 
 def parse_frame(frame: Column) -> Column:
-    """The frame as a variant; null when it is not valid standard JSON."""
-    return F.try_parse_json(frame)
+    """The frame within a two-element array; null when it is not valid standard JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), frame, F.lit(f',"{_END_MARK}"]')))
 
 
-def is_json_object(frame: Column, parsed: Column) -> Column:
-    """True when the text is one JSON object (valid JSON starting with ``{``)."""
-    leading = F.ltrim(frame, F.lit(_JSON_SPACE))
-    return parsed.isNotNull() & leading.startswith("{")
+def whole_value(parsed: Column) -> Column:
+    """The one JSON value that makes up the frame, from :func:`parse_frame`; else null."""
+    marked = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+    alone = F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(marked & alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def message_type(parsed: Column) -> Column:
@@ -72,7 +75,7 @@ def is_object_variant(value: Column) -> Column:
 
 def route(frame: Column, parsed: Column, msg_type: Column, by_type: bool = False) -> Column:
     """The route of a frame: heartbeat, malformed, other or trade."""
-    is_object = is_json_object(frame, parsed)
+    is_object = is_object_variant(parsed)
     if by_type:
         first = F.when(is_object & F.coalesce(msg_type == "ping", F.lit(False)), F.lit(HEARTBEAT))
     else:
@@ -86,6 +89,11 @@ def route(frame: Column, parsed: Column, msg_type: Column, by_type: bool = False
     )
 
 
-def trade_json(element: Column) -> Column:
-    """A trade element as JSON text, to be read with the topic decoder's types and rules."""
-    return F.to_json(element)
+def trade_texts(frame: Column) -> Column:
+    """Each element of ``data`` as compact JSON text, its numbers spelled as they were sent."""
+    return F.from_json(frame, "data array<string>")["data"]
+
+
+def first_trade_text(frame: Column) -> Column:
+    """The first element of ``data`` as compact JSON text; null when there is none."""
+    return F.get(trade_texts(frame), F.lit(0))

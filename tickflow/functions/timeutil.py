@@ -16,14 +16,14 @@ MS_PER_DAY = 86_400_000
 
 
 def floor_ms(ms: Column, unit_ms: int) -> Column:
-    """Largest multiple of ``unit_ms`` at or below ``ms`` (exact for negatives too)."""
-    return ms - F.pmod(ms, F.lit(unit_ms).cast("long"))
+    """Largest multiple of ``unit_ms`` at or below ``ms`` (exact for negatives too); null when out of range."""
+    return F.try_subtract(ms, F.pmod(ms, F.lit(unit_ms).cast("long")))
 
 
 def ceil_ms(ms: Column, unit_ms: int) -> Column:
     """Smallest multiple of ``unit_ms`` at or above ``ms``."""
     down = floor_ms(ms, unit_ms)
-    return F.when(down == ms, down).otherwise(down + F.lit(unit_ms).cast("long"))
+    return F.when(down == ms, down).otherwise(F.try_add(down, F.lit(unit_ms).cast("long")))
 
 
 def ms_to_timestamp(ms: Column) -> Column:

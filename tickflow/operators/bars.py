@@ -63,12 +63,12 @@ def rolling_volume(history: DataFrame, window_minutes: int = 5) -> DataFrame:
     minutes = rows.groupBy("s", "_minute").agg(F.sum("v").alias("_v"), F.count(F.lit(1)).alias("_n"))
     fanned = minutes.select(
         "s", "_v", "_n", "_minute", F.explode(F.sequence(F.lit(0), F.lit(window_minutes - 1))).alias("_k")
-    ).withColumn("_start", F.col("_minute") - F.col("_k").cast("long") * MS_PER_MINUTE)
+    ).withColumn("_start", F.try_subtract(F.col("_minute"), F.col("_k").cast("long") * MS_PER_MINUTE))
     windows = fanned.groupBy("s", "_start").agg(F.sum("_v").alias("volume"), F.sum("_n").alias("trades"))
     return windows.select(
         "s",
         ms_to_timestamp(F.col("_start")).alias("window_start"),
-        ms_to_timestamp(F.col("_start") + window_minutes * MS_PER_MINUTE).alias("window_end"),
+        ms_to_timestamp(F.try_add(F.col("_start"), F.lit(window_minutes * MS_PER_MINUTE))).alias("window_end"),
         "volume",
         "trades",
     )

@@ -87,10 +87,7 @@ def strict_decode(wire: DataFrame, max_chars: int | None = D.MAX_PAYLOAD_CHARS)
         *[D.variant_kind(F.col("_vars")[f]).alias(f"_kind_{f}") for f in TRADE_FIELDS],
         D.array_elements_ok(F.col("_vars")["c"]).alias("_c_ok"),
     )
-    checked = kinds.select(
-        *WIRE_ID,
-        "_cut",
-        D.strict_type_violation({f: F.col(f"_kind_{f}") for f in TRADE_FIELDS}, F.col("_c_ok")).alias("_bad"),
-    )
-    trades = with_trade(checked, F.col("_cut"), [*WIRE_ID, "_bad"])
-    return trades.select(*WIRE_ID, *[F.when(~F.col("_bad"), F.col(f)).alias(f) for f in TRADE_FIELDS])
+    trades = with_trade(kinds, F.col("_cut"), [*WIRE_ID, *[f"_kind_{f}" for f in TRADE_FIELDS], "_c_ok"])
+    bad = D.strict_type_violation({f: F.col(f"_kind_{f}") for f in TRADE_FIELDS}, F.col("_c_ok"), F.col("t"))
+    checked = trades.withColumn("_bad", bad)
+    return checked.select(*WIRE_ID, *[F.when(~F.col("_bad"), F.col(f)).alias(f) for f in TRADE_FIELDS])

@@ -31,7 +31,8 @@ def routed(frames: DataFrame, by_type: bool = False) -> DataFrame:
         parsed = FR.parse_frame(frame)
     else:
         parsed = F.when(~FR.contains_ping(frame), FR.parse_frame(frame))
-    staged = frames.withColumn("_json", parsed).withColumn("msg_type", FR.message_type(F.col("_json")))
+    staged = frames.withColumn("_json", parsed).withColumn("_json", FR.whole_value(F.col("_json")))
+    staged = staged.withColumn("msg_type", FR.message_type(F.col("_json")))
     return staged.withColumn("route", FR.route(frame, F.col("_json"), F.col("msg_type"), by_type))
 
 
@@ -61,21 +62,15 @@ def first_trades(frames: DataFrame) -> DataFrame:
 
     The element is forwarded whole: unknown keys and explicit nulls are kept.
     """
-    return (
-        trade_frames(frames)
-        .select("frame_id", F.to_json(FR.first_trade(F.col("_json"))).alias("value"))
-        .distinct()
-    )
+    return trade_frames(frames).select("frame_id", FR.first_trade_text(F.col("frame")).alias("value")).distinct()
 
 
 def frame_trades_all(frames: DataFrame) -> DataFrame:
     """Every object element of every trade frame's ``data``, with its position."""
-    elements = trade_frames(frames).select(
-        "frame_id",
-        F.posexplode(F.try_variant_get(F.col("_json"), "$.data", "array<variant>")).alias("pos", "_elem"),
-    )
-    objects = elements.filter(FR.is_object_variant(F.col("_elem")))
-    trades = with_trade(objects, FR.trade_json(F.col("_elem")), ["frame_id", "pos"])
+    is_object = F.transform(F.try_variant_get(F.col("_json"), "$.data", "array<variant>"), FR.is_object_variant)
+    both = F.arrays_zip(FR.trade_texts(F.col("frame")).alias("text"), is_object.alias("is_object"))
+    elements = trade_frames(frames).select("frame_id", F.posexplode(both).alias("pos", "_elem"))
+    trades = with_trade(elements.filter("_elem.is_object"), F.col("_elem.text"), ["frame_id", "pos"])
     return trades.distinct()
 
 
@@ -95,8 +90,10 @@ def trade_log_lines(frames: DataFrame) -> DataFrame:
     Defaults ("N/A", 0.0, 0, 0) apply to absent keys only; a key holding
     JSON null, or a value of the wrong type, gives null.
     """
-    first = trade_frames(frames).select("frame_id", FR.first_trade(F.col("_json")).alias("_e"))
-    typed = with_trade(first, FR.trade_json(F.col("_e")), ["frame_id", "_e"])
+    first = trade_frames(frames).select(
+        "frame_id", FR.first_trade(F.col("_json")).alias("_e"), FR.first_trade_text(F.col("frame")).alias("_text")
+    )
+    typed = with_trade(first, F.col("_text"), ["frame_id", "_e"])
     view = typed.select(
         "frame_id",
         _present_or(F.col("_e"), "s", F.col("s"), F.lit("N/A")).alias("symbol"),

@@ -37,8 +37,9 @@ def heartbeat_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frame_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each frame parsed as standard JSON: ``valid`` and the parsed value re-serialized."""
-    parsed = tables.feed_frames(spark, data_dir).select("frame_id", FR.parse_frame(F.col("frame")).alias("_j"))
+    """Each frame parsed as one standard JSON value: ``valid`` and the parsed value re-serialized."""
+    arrays = tables.feed_frames(spark, data_dir).select("frame_id", FR.parse_frame(F.col("frame")).alias("_array"))
+    parsed = arrays.select("frame_id", FR.whole_value(F.col("_array")).alias("_j"))
     return parsed.select("frame_id", F.col("_j").isNotNull().alias("valid"), F.to_json("_j").alias("json"))
 
 
