@@ -65,14 +65,15 @@ def test_late_trades_match_rule(spark, odd):
     assert {(r.topic, r.partition, r.offset): (r.prior_max_t, r.late_ms) for r in got} == expected
 
 
-def test_density_buckets_fallback_gives_same_result(spark, odd):
-    rows = seq.usable_trades(spark.read.parquet(f"{odd}/trade_history.parquet")).select("s", "t", "p")
-
-    def prev_of(bucketed):
-        out = seq.running_max(bucketed, ["s"], ["t", "p"], F.struct("t", "p"), None, "_prev")
-        return sorted(repr((r.s, r.t, r.p, r._prev)) for r in out.collect())
-
-    fitted = seq.with_density_buckets(rows, ["s"], "t", target_rows=3)
-    fallback = seq.with_density_buckets(rows, ["s"], "t", max_keys=0, fallback_width=1000)
-    assert fitted.select("s", "_bucket").distinct().count() > fitted.select("s").distinct().count()
-    assert prev_of(fitted) == prev_of(fallback)
+def test_a_wrong_time_unit_changes_no_other_return(spark):
+    rows = [("A", float(n), n * 1000) for n in range(1, 200)]
+    wrong = [("A", 5.0, 1_772_000_000_000_000), ("A", 6.0, 2**63 - 1), ("A", 7.0, -(2**63))]
+    schema = "s string, p double, t long"
+
+    def returns(extra):
+        found = seq.trade_returns(spark.createDataFrame(rows + extra, schema)).where("t between 2000 and 200000")
+        return sorted(map(tuple, found.collect()))
+
+    assert returns([]) == returns(wrong)
+    for query in (seq.trade_bursts, seq.quiet_gaps):
+        assert query(spark.createDataFrame([(*row, 1.0) for row in rows + wrong], schema + ", v double")).count() > 0

@@ -1,10 +1,4 @@
-"""Maintaining the warehouse trade table and the summary table.
-
-The warehouse table is a folder of Parquet files.  Spark's file commit
-protocol moves a job's files into place only when the job commits, so an
-append job adds all of its rows or none.  The operations below are written
-so that running them twice with the same input changes nothing.
-"""
+"""Row comparisons that keep the warehouse trade table free of copies."""
 
 from __future__ import annotations
 
@@ -13,51 +7,38 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.decode import all_null
 from tickflow.functions.timeutil import utc_day
-from tickflow.operators import summary as summ
 from tickflow.schemas import TRADE_FIELDS
+from tickflow.session import checkpoint_root
 
 
-# Most distinct (symbol, time) keys of new trades that are broadcast to
-# narrow the warehouse scan before the comparison.
-CANDIDATE_KEY_LIMIT = 5_000_000
-
-
-def new_trades(history: DataFrame, decoded: DataFrame, key_limit: int = CANDIDATE_KEY_LIMIT) -> DataFrame:
+def new_trades(history: DataFrame, decoded: DataFrame) -> DataFrame:
     """Decoded trades the table does not hold yet, each distinct row once.
 
     Rows are equal when c (as an ordered list), p, s, t and v are equal,
     nulls equal to nulls and NaN to NaN; all-null rows are never added.
 
-    Only warehouse rows sharing (s, t) with a new trade can be equal to one,
-    so when the new trades have at most ``key_limit`` distinct (s, t) keys
-    the keys are broadcast and the warehouse is filtered in its scan tasks;
-    only those candidates take part in ``subtract`` (a null-safe anti join
-    after a distinct).  Above the limit the whole table is compared.
+    Only warehouse rows sharing (s, t) with a new trade can be equal to one.
+    A semi join picks those first; ``subtract`` (a null-safe anti join after
+    a distinct) then compares whole rows.  The decoded trades are written to
+    the checkpoint folder, since both steps read them.
     """
-    fresh = decoded.select(*TRADE_FIELDS).filter(~all_null(F.struct(*TRADE_FIELDS)))
+    checkpoint_root(decoded.sparkSession)
+    fresh = decoded.select(*TRADE_FIELDS).filter(~all_null(F.struct(*TRADE_FIELDS))).distinct().checkpoint()
     stored = history.select(*TRADE_FIELDS)
     keys = fresh.select(F.col("s").alias("_s"), F.col("t").alias("_t")).distinct()
-    if keys.count() <= key_limit:
-        near = F.broadcast(keys)
-        stored = stored.join(near, stored["s"].eqNullSafe(near["_s"]) & stored["t"].eqNullSafe(near["_t"]), "left_semi")
-    return fresh.subtract(stored)
+    near = stored.join(keys, stored["s"].eqNullSafe(keys["_s"]) & stored["t"].eqNullSafe(keys["_t"]), "left_semi")
+    return fresh.subtract(near)
 
 
-def merged_history(history: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Every row of the merged table: the existing rows unchanged plus the new ones."""
-    return history.select(*TRADE_FIELDS).unionByName(new_trades(history, decoded))
+def cleaned_history(history: DataFrame) -> DataFrame:
+    """The warehouse rows without all-null rows, equal rows kept once.
+
+    Equality is that of :func:`new_trades`; a null ``c`` differs from an empty one.
+    """
+    rows = history.select(*TRADE_FIELDS)
+    return rows.filter(~all_null(F.struct(*TRADE_FIELDS))).distinct()
 
 
 def with_trade_date(history: DataFrame) -> DataFrame:
     """Warehouse rows with ``trade_date``, the UTC date of t (null when t is null)."""
     return history.select(*TRADE_FIELDS, utc_day(F.col("t")).alias("trade_date"))
-
-
-def upserted_summary(history: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Per-symbol summary over the warehouse rows plus the decoded new records.
-
-    Equals merging the two inputs' summary states, which is how an
-    incremental upsert keeps the table current.
-    """
-    state = summ.merge_states(summ.summary_state(history), summ.summary_state(decoded.select(*TRADE_FIELDS)))
-    return summ.finish_summary(state)

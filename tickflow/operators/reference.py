@@ -1,10 +1,9 @@
 """Joins with the symbol listings.
 
 Listings are a reference table, far smaller than the trade tables, but they
-still grow with the number of listed symbols.  :func:`dimension` broadcasts
-them only after checking their row count against a limit; above it the join
-stays a shuffle join, where adaptive execution splits a busy symbol's
-partition (skew join) instead of handing it to one task.
+still grow with the number of listed symbols.  The joins are plain: Spark
+broadcasts the listings while their size in bytes allows it and otherwise
+shuffles, where adaptive execution splits a busy symbol's partition.
 
 Wherever the question allows, trades are aggregated per symbol before the
 join, so the join sees one row per symbol rather than one per trade.
@@ -20,20 +19,6 @@ from tickflow.functions.timeutil import MS_PER_HOUR, ceil_ms, ms_to_timestamp, u
 from tickflow.operators.sequence import usable_trades
 from tickflow.schemas import TRADE_FIELDS
 
-# Largest reference table, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def dimension(table: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``table`` marked for broadcast when its row count is within ``row_limit``.
-
-    The count of a Parquet table comes from file footers, so the check is
-    cheap; above the limit the table is returned unchanged.
-    """
-    if table.count() <= row_limit:
-        return F.broadcast(table)
-    return table
-
 
 def listed_symbols(listings: DataFrame) -> DataFrame:
     """Distinct listed symbols, one ``_listed`` column."""
@@ -42,14 +27,7 @@ def listed_symbols(listings: DataFrame) -> DataFrame:
 
 def trades_enriched(trades: DataFrame, listings: DataFrame) -> DataFrame:
     """Decoded trades (all-null rows left out) with type, currency and venue of their listing."""
-    ref = dimension(
-        listings.select(
-            F.col("symbol").alias("_symbol"),
-            "security_type",
-            "currency",
-            "venue",
-        )
-    )
+    ref = listings.select(F.col("symbol").alias("_symbol"), "security_type", "currency", "venue")
     rows = trades.filter(~all_null(F.struct(*TRADE_FIELDS)))
     joined = rows.join(ref, rows["s"] == ref["_symbol"], "left")
     return joined.select(

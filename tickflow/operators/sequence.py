@@ -6,8 +6,7 @@ current burst.  A plain window partitioned by symbol would send all trades of
 one symbol to one task, and a busy symbol can carry a third of the data.
 
 All of them are built on :func:`running_max`, which splits each group into
-ordered buckets (a stretch of trade time fitted to each symbol's density, or
-a block of topic offsets).  The window runs per (group, bucket), so no task holds more than
+ordered buckets (an hour of trade time, or a block of topic offsets).  The window runs per (group, bucket), so no task holds more than
 one bucket of one group; a per-bucket maximum, carried forward over the
 buckets of the group, supplies what the rows before the bucket contribute.
 The result is exact, and the only per-group window runs over bucket
@@ -25,10 +24,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.timeutil import MS_PER_MINUTE, ms_to_timestamp
+from tickflow.functions.timeutil import MS_PER_HOUR, ms_to_timestamp
 
 # Default bucket widths: trade time in ms, topic offsets in records.
-TIME_BUCKET_MS = MS_PER_MINUTE
+TIME_BUCKET_MS = MS_PER_HOUR
 OFFSET_BUCKET = 100_000
 
 _BUCKET = "_bucket"
@@ -83,72 +82,23 @@ def running_max(
 
 
 def time_bucket(t: Column, width_ms: int = TIME_BUCKET_MS) -> Column:
-    """Bucket number of an epoch-millisecond time."""
-    return F.floor(t / F.lit(width_ms)).cast("long")
-
-
-# Rows a bucket should hold when widths adapt to each key's density, and the
-# most keys whose widths are broadcast to the tasks.
-BUCKET_TARGET_ROWS = 200_000
-MAX_BUCKETED_KEYS = 5_000_000
-
-
-def with_density_buckets(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    target_rows: int = BUCKET_TARGET_ROWS,
-    fallback_width: int = TIME_BUCKET_MS,
-    max_keys: int = MAX_BUCKETED_KEYS,
-) -> DataFrame:
-    """Add ``_bucket`` with a width fitted to each key's rows and span.
+    """Bucket number of an epoch-millisecond time.
 
-    Each key's width is its span times ``target_rows`` over its row count, so
-    a busy symbol gets narrow buckets and a quiet one a single bucket; with
-    rows spread evenly in time a bucket holds about ``target_rows`` rows.
-    The per-key widths (one row per key) are broadcast when there are at
-    most ``max_keys`` keys; otherwise every key uses ``fallback_width``.
+    The width is the same for all symbols, so a trade whose time is in a
+    wrong unit only gets a bucket of its own.
     """
-    keys = list(keys)
-    order = F.col(order_col)
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(order_col).alias("_lo"),
-        F.max(order_col).alias("_hi"),
-    )
-    span = (F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1.0) * F.lit(float(target_rows))
-    width = F.greatest(F.lit(1.0), F.ceil(F.least(span / F.col("_n"), F.lit(float(2**62)))))
-    widths = stats.select(*keys, width.cast("long").alias("_width")).cache()
-    if widths.count() > max_keys:
-        widths.unpersist()
-        return df.withColumn(_BUCKET, time_bucket(order, fallback_width))
-    joined = df.join(F.broadcast(widths), keys, "inner")
-    return joined.withColumn(_BUCKET, F.floor(order / F.col("_width")).cast("long")).drop("_width")
-
-
-def _bucketed(rows: DataFrame, bucket_ms: int | None) -> DataFrame:
-    """Rows with ``_bucket`` over trade time: fixed ``bucket_ms`` wide, or fitted per symbol when None."""
-    if bucket_ms is None:
-        return with_density_buckets(rows, ["s"], "t")
-    return rows.withColumn(_BUCKET, time_bucket(F.col("t"), bucket_ms))
+    return F.floor(t / F.lit(width_ms)).cast("long")
 
 
-def trade_returns(history: DataFrame, bucket_ms: int | None = None) -> DataFrame:
+def trade_returns(history: DataFrame, bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
     """Every usable trade with the previous trade's price in its symbol and the return.
 
     Order within a symbol is (t, p); rows equal in both are interchangeable.
-    ``ret = p / prev_p - 1``, null when prev_p is null or 0.  ``bucket_ms``
-    fixes the bucket width; by default it is fitted to each symbol.
+    ``ret = p / prev_p - 1``, null when prev_p is null or 0.
     """
-    rows = _bucketed(usable_trades(history).select("s", "t", "p"), bucket_ms)
-    prev = running_max(
-        rows,
-        ["s"],
-        ["t", "p"],
-        F.struct(F.col("t"), F.col("p")),
-        None,
-        "_prev",
-    )
+    rows = usable_trades(history).select("s", "t", "p")
+    bucket = time_bucket(F.col("t"), bucket_ms)
+    prev = running_max(rows, ["s"], ["t", "p"], F.struct(F.col("t"), F.col("p")), bucket, "_prev")
     prev_p = F.col("_prev.p")
     ret = F.when(prev_p.isNotNull() & (prev_p != 0), F.col("p") / prev_p - 1)
     return prev.select("s", "t", "p", prev_p.alias("prev_p"), ret.alias("ret"))
@@ -159,29 +109,25 @@ def price_spikes(returns: DataFrame, threshold: float = 0.2) -> DataFrame:
     return returns.filter(F.col("ret").isNotNull() & (F.abs(F.col("ret")) > threshold))
 
 
-def quiet_gaps(history: DataFrame, min_gap_ms: int = 300_000, bucket_ms: int | None = None) -> DataFrame:
+def quiet_gaps(history: DataFrame, min_gap_ms: int = 300_000, bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
     """Stretches longer than ``min_gap_ms`` between consecutive distinct trade times."""
-    times = _bucketed(usable_trades(history).select("s", "t").distinct(), bucket_ms)
-    prev = running_max(times, ["s"], ["t"], F.col("t"), None, "gap_start")
-    gaps = prev.filter(F.col("gap_start").isNotNull() & (F.col("t") - F.col("gap_start") > min_gap_ms))
-    return gaps.select(
-        "s",
-        "gap_start",
-        F.col("t").alias("gap_end"),
-        (F.col("t") - F.col("gap_start")).alias("gap_ms"),
-    )
+    times = usable_trades(history).select("s", "t").distinct()
+    prev = running_max(times, ["s"], ["t"], F.col("t"), time_bucket(F.col("t"), bucket_ms), "gap_start")
+    gaps = prev.select("s", "gap_start", F.col("t").alias("gap_end"), F.try_subtract("t", "gap_start").alias("gap_ms"))
+    return gaps.filter(F.col("gap_ms") > min_gap_ms)
 
 
-def trade_bursts(history: DataFrame, silence_ms: int = 60_000, bucket_ms: int | None = None) -> DataFrame:
+def trade_bursts(history: DataFrame, silence_ms: int = 60_000, bucket_ms: int = TIME_BUCKET_MS) -> DataFrame:
     """Runs of a symbol's trades with no silence longer than ``silence_ms``.
 
     A row starts a burst when the previous trade is more than ``silence_ms``
     earlier (exactly ``silence_ms`` stays in the burst).  Each row's burst is
     the latest start at or before it, found with a second running maximum.
     """
-    rows = _bucketed(usable_trades(history).select("s", "t", "v"), bucket_ms)
-    with_prev = running_max(rows, ["s"], ["t"], F.col("t"), None, "_prev_t", keep_bucket=True)
-    starts = F.when(F.col("_prev_t").isNull() | (F.col("t") - F.col("_prev_t") > silence_ms), F.col("t"))
+    rows = usable_trades(history).select("s", "t", "v")
+    bucket = time_bucket(F.col("t"), bucket_ms)
+    with_prev = running_max(rows, ["s"], ["t"], F.col("t"), bucket, "_prev_t", keep_bucket=True)
+    starts = F.when(~F.coalesce(F.try_subtract("t", "_prev_t") <= silence_ms, F.lit(False)), F.col("t"))
     with_start = running_max(with_prev, ["s"], ["t"], starts, None, "_burst", inclusive=True)
     bursts = with_start.groupBy("s", "_burst").agg(
         F.max("t").alias("_last"),
@@ -191,7 +137,7 @@ def trade_bursts(history: DataFrame, silence_ms: int = 60_000, bucket_ms: int |
     return bursts.select(
         "s",
         ms_to_timestamp(F.col("_burst")).alias("burst_start"),
-        ms_to_timestamp(F.col("_last") + silence_ms).alias("burst_end"),
+        ms_to_timestamp(F.try_add(F.col("_last"), F.lit(silence_ms))).alias("burst_end"),
         "trades",
         "volume",
     )
@@ -212,7 +158,7 @@ def late_trades(trades: DataFrame, bucket_size: int = OFFSET_BUCKET) -> DataFram
     )
     late = prior.filter(F.col("prior_max_t") > F.col("t"))
     return late.select(
-        "topic", "partition", "offset", "s", "t", "prior_max_t", (F.col("prior_max_t") - F.col("t")).alias("late_ms")
+        "topic", "partition", "offset", "s", "t", "prior_max_t", F.try_subtract("prior_max_t", "t").alias("late_ms")
     )
 
 

@@ -70,21 +70,25 @@ def heavy_hitter_symbols(
     trades: DataFrame,
     share: float = 0.01,
     candidates: int = 1000,
-    tracked: int = 100_000,
+    tracked: int = 10_000,
+    groups: int = 64,
 ) -> DataFrame:
     """Symbols carrying more than ``share`` of all decoded trades, in one pass.
 
-    One frequent-items sketch (``tracked`` counters) is built per task and
-    merged; its estimates err by a small fraction of N (about 3.5 / tracked).
+    One frequent-items sketch (``tracked`` counters) is built per task; tasks
+    merge theirs in ``groups`` groups, whose sketches are then merged into
+    one.  The estimates err by a small fraction of N (about 3.5 / tracked).
     The sketch's ``candidates`` most frequent items are kept, which must be
     at least ``1 / share`` so that no symbol above the share is missed.
     """
     if candidates * share < 1:
         raise ValueError("candidates must be at least 1 / share")
     rows = trades.filter(~all_null(F.struct(*TRADE_FIELDS))).select("s")
-    sketch = rows.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.expr(f"approx_top_k(s, {int(candidates)}, {int(tracked)})").alias("_top"),
+    partial = rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(groups)).alias("_group")).agg(
+        F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k_accumulate(s, {int(tracked)})").alias("_sketch")
+    )
+    sketch = partial.agg(F.sum("_n").alias("_n"), F.expr("approx_top_k_combine(_sketch)").alias("_sketch")).select(
+        "_n", F.expr(f"approx_top_k_estimate(_sketch, {int(candidates)})").alias("_top")
     )
     items = sketch.select("_n", F.explode("_top").alias("_item"))
     est = items.select(

@@ -82,7 +82,8 @@ def finish_summary(state: DataFrame, by: Sequence[str] = ("s",), clients: str =
     """Summary rows from a state: avg_price, total_volume, latest_timestamp[, clients].
 
     ``clients``: ``"list"`` keeps every non-null tag with repeats, sorted;
-    ``"set"`` keeps distinct tags; ``"none"`` leaves the column out.
+    ``"set"`` keeps distinct tags; ``"counts"`` gives ``tag_counts``, each
+    distinct tag with its occurrences; ``"none"`` leaves the column out.
     """
     aggs = [
         F.try_divide(F.sum("_psum"), F.sum("_pn")).alias("avg_price"),
@@ -94,6 +95,9 @@ def finish_summary(state: DataFrame, by: Sequence[str] = ("s",), clients: str =
         aggs.append(_expand_counts(F.collect_list(pair)).alias("clients"))
     elif clients == "set":
         aggs.append(F.array_sort(F.collect_list(F.when(F.col("client").isNotNull(), F.col("client")))).alias("clients"))
+    elif clients == "counts":
+        counted = F.struct("client", F.col("_n").alias("occurrences"))
+        aggs.append(F.array_sort(F.collect_list(F.when(F.col("client").isNotNull(), counted))).alias("tag_counts"))
     elif clients != "none":
         raise ValueError(f"unknown clients mode {clients!r}")
     return state.groupBy(*by).agg(*aggs)

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.operators.reference import dimension
-
 
 def watchlist_entries(settings: DataFrame) -> DataFrame:
     """One row per setting and entry: setting_id, pos (0-based), symbol.
@@ -50,12 +48,10 @@ def current_watchlist(settings: DataFrame) -> DataFrame:
 def watchlist_filter(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Trades whose ``s`` equals a watchlist entry exactly; each trade at most once.
 
-    The watchlist is one setting's entries; after a row-count check it is
-    broadcast to a semi join, so the trades are never shuffled.  Null ``s``
-    never matches.
+    The watchlist is one setting's entries, which Spark broadcasts once it has
+    measured them.  Null ``s`` never matches.
     """
-    entries = dimension(watchlist)
-    return trades.join(entries, trades["s"] == entries["symbol"], "left_semi")
+    return trades.join(watchlist, trades["s"] == watchlist["symbol"], "left_semi")
 
 
 def watchlist_coverage(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -65,8 +61,7 @@ def watchlist_coverage(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
     symbol costs one row per task), then joined to the small entry list.
     """
     counts = trades.filter(F.col("s").isNotNull()).groupBy("s").agg(F.count(F.lit(1)).alias("records"))
-    entries = dimension(watchlist)
-    joined = entries.join(counts, entries["symbol"] == counts["s"], "left")
+    joined = watchlist.join(counts, watchlist["symbol"] == counts["s"], "left")
     return joined.select("symbol", F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"))
 
 
