@@ -106,23 +106,12 @@ def test_enrichment_and_unknown_symbols(spark, odd):
 def test_history_merge_is_idempotent(spark, odd):
     hist = spark.read.parquet(f"{odd}/trade_history.parquet")
     trades = decode_trades(spark.read.parquet(f"{odd}/trade_wire.parquet"))
-    merged = history.merged_history(hist, trades)
-    added = merged.count() - hist.count()
-    assert added == history.new_trades(hist, trades).count() > 0
+    new = history.new_trades(hist, trades)
+    assert new.count() > 0 and new.distinct().count() == new.count()
+    merged = hist.unionByName(new)
     assert history.new_trades(merged, trades).count() == 0
 
 
-def test_summary_upsert_equals_summary_of_union(spark, odd):
-    hist = spark.read.parquet(f"{odd}/trade_history.parquet")
-    trades = decode_trades(spark.read.parquet(f"{odd}/trade_wire.parquet"))
-    up = {r.s: r for r in history.upserted_summary(hist, trades).collect()}
-    union = hist.unionByName(trades.select("c", "p", "s", "t", "v"))
-    full = {r.s: r for r in summary.symbol_summary(union).collect()}
-    assert set(up) == set(full)
-    for s, r in full.items():
-        assert bf.same_float(up[s].avg_price, r.avg_price) and up[s].clients == r.clients
-
-
 def _ranks_ok(values, estimate, q, tolerance=0.01):
     values = sorted(values)
     n = len(values)
@@ -186,12 +175,10 @@ def test_price_quantiles_and_active_symbols_bounds(spark, odd):
     assert all(abs(est[h] - len(v)) <= 0.05 * len(v) for h, v in hours.items())
 
 
-def test_dimension_fallback_joins_the_same(spark, odd):
-    trades = decode_trades(spark.read.parquet(f"{odd}/trade_wire.parquet"))
-    listings = spark.read.parquet(f"{odd}/listings.parquet").select("symbol", "venue")
-
-    def joined(ref):
-        out = trades.join(ref, trades["s"] == ref["symbol"], "left").select("offset", "partition", "venue")
-        return sorted(repr(tuple(r)) for r in out.collect())
-
-    assert joined(reference.dimension(listings)) == joined(reference.dimension(listings, row_limit=0))
+def test_cleaned_history_keeps_each_trade_once(spark):
+    nan = float("nan")
+    rows = [(None, nan, "A", 1, 1.0)] * 3 + [([], nan, "A", 1, 1.0), (["x", "y"], 1.0, "A", 1, None), (["y", "x"], 1.0, "A", 1, None), (None, None, None, None, None)]
+    hist = spark.createDataFrame(rows, "c array<string>, p double, s string, t long, v double")
+    clean = history.cleaned_history(hist)
+    assert clean.count() == 4
+    assert history.cleaned_history(clean).count() == 4

@@ -4,7 +4,8 @@
 
 QUERY is any query function of :mod:`tickflow.plans` (for example
 ``symbol_summary`` or ``ohlcv_bars_1m``); DATA_DIR holds the landed tables.
-With ``--out`` the result is written as Parquet to a new folder.
+With ``--out`` the result is written as Parquet to a new folder. The master
+and all other settings come from ``spark-submit`` or Spark's own defaults.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import argparse
 import sys
 
 from tickflow.plans import analytics, decoding, feed, maintenance, operators, quality, streams, watchlists
-from tickflow.session import local_session
+from tickflow.session import job_session
 
 PLAN_MODULES = (decoding, feed, watchlists, analytics, quality, maintenance, streams, operators)
 
@@ -34,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     args = parser.parse_args(argv)
-    spark = local_session()
+    spark = job_session(f"tickflow {args.query}")
     result = find_query(args.query)(spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

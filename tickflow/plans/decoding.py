@@ -19,11 +19,6 @@ def parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return dec.parse_audit(tables.trade_wire(spark, data_dir))
 
 
-def undecodable_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that decode to an all-null trade, with the reason."""
-    return dec.undecodable_records(tables.trade_wire(spark, data_dir))
-
-
 def strict_trade_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records decoded so that any mistyped field voids the whole trade."""
     return dec.strict_decode(tables.trade_wire(spark, data_dir))
@@ -62,12 +57,3 @@ def daily_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and records per symbol and condition tag."""
     return summ.tag_counts(decoded_wire(spark, data_dir))
-
-
-def trade_topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trade-topic record decoded into the five trade fields, none dropped.
-
-    The streaming form, appending batch by batch to the warehouse table, is
-    :func:`tickflow.streaming.jobs.warehouse_query`; both use the same decoder.
-    """
-    return decoded_wire(spark, data_dir)

@@ -18,11 +18,6 @@ def frame_routing_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.frame_routing(tables.feed_frames(spark, data_dir), by_type=True)
 
 
-def malformed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frames that cannot be processed, quarantined with their text."""
-    return ops.malformed_frames(tables.feed_frames(spark, data_dir))
-
-
 def frame_trades_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade object of every trade frame, with its position in the frame."""
     return ops.frame_trades_all(tables.feed_frames(spark, data_dir))
@@ -41,8 +36,3 @@ def frame_type_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_trades_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, trades in frames versus those published as first trades."""
     return ops.dropped_trades_by_symbol(ops.frame_trades_all(tables.feed_frames(spark, data_dir)))
-
-
-def feed_to_trade_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trade-topic records the feed client publishes: each trade frame's first trade."""
-    return ops.first_trades(tables.feed_frames(spark, data_dir))

@@ -12,46 +12,62 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.functions.timeutil import utc_date_of_timestamp
 from tickflow.operators import history
 from tickflow.operators import watchlist as wl
-from tickflow.operators.decode import decode_trades
-from tickflow.plans import decoding, feed, quality
+from tickflow.operators.decode import decode_trades, undecodable_records
+from tickflow.operators.frames import malformed_frames
+from tickflow.operators.quality import trade_quality_report
 from tickflow.sinks import tables as sink
 from tickflow.sources import tables
 
 
-def quarantine_undecodable(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Append the records that decode to an all-null trade, with reasons, to a quarantine table."""
-    sink.append(decoding.undecodable_records(spark, data_dir), path)
+def quarantine_undecodable(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the records that decode to an all-null trade, with reasons, to a quarantine table.
+
+    One folder per UTC day of arrival; a second run replaces the days it covers.
+    """
+    bad = undecodable_records(tables.trade_wire(spark, data_dir))
+    return sink.write_date_partitions(bad.withColumn("day", utc_date_of_timestamp(F.col("timestamp"))), path, "day")
 
 
-def quarantine_malformed_frames(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Append the frames that cannot be processed to their own table."""
-    sink.append(feed.malformed_frames(spark, data_dir), path)
+def quarantine_malformed_frames(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the frames that cannot be processed to their own table, one folder per UTC day of arrival."""
+    bad = malformed_frames(tables.feed_frames(spark, data_dir))
+    return sink.write_date_partitions(bad.withColumn("day", utc_date_of_timestamp(F.col("received_at"))), path, "day")
 
 
-def write_quality_report(spark: SparkSession, data_dir: str, path: str) -> None:
+def write_quality_report(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Write the daily trade-quality report table, one folder per arrival day.
 
     Days present in the new report replace their earlier folders; other
     days are left as they are.
     """
-    sink.write_date_partitions(quality.trade_quality_report(spark, data_dir), path, "day")
+    report = trade_quality_report(tables.trade_wire(spark, data_dir), tables.listings(spark, data_dir))
+    return sink.write_date_partitions(report, path, "day")
 
 
-def rewrite_history_by_date(spark: SparkSession, data_dir: str, path: str) -> None:
+def rewrite_history_by_date(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Rewrite the warehouse table as one folder per UTC trade date, replacing only those dates."""
-    sink.write_date_partitions(history.with_trade_date(tables.trade_history(spark, data_dir)), path)
+    return sink.write_date_partitions(history.with_trade_date(tables.trade_history(spark, data_dir)), path)
+
+
+def open_warehouse(spark: SparkSession, data_dir: str, warehouse_path: str) -> None:
+    """Begin a versioned warehouse table with the landed warehouse rows, left where they lie."""
+    if sink.version_folders(spark, warehouse_path)[0] < 0:
+        sink.commit_folders(spark, warehouse_path, 0, [tables.table_path(data_dir, "trade_history")])
 
 
 def merge_topic_into_warehouse(spark: SparkSession, data_dir: str, warehouse_path: str) -> int:
-    """Merge the decoded topic into the warehouse table at ``warehouse_path``; returns rows added.
+    """Merge the decoded topic into the versioned warehouse table; returns rows added."""
+    open_warehouse(spark, data_dir, warehouse_path)
+    return sink.merge_into_warehouse(spark, warehouse_path, decode_trades(tables.trade_wire(spark, data_dir)))
 
-    A missing table is first created from the landed warehouse rows.
-    """
-    if sink.read_if_present(spark, warehouse_path) is None:
-        tables.trade_history(spark, data_dir).write.parquet(warehouse_path)
-    return sink.merge_into_warehouse(spark, warehouse_path, decoding.decoded_wire(spark, data_dir))
+
+def clean_warehouse(spark: SparkSession, data_dir: str, warehouse_path: str) -> int:
+    """Replace the versioned warehouse table by its cleaned rows in one commit; returns its version."""
+    open_warehouse(spark, data_dir, warehouse_path)
+    return sink.replace_table(history.cleaned_history(sink.read_table(spark, warehouse_path)), warehouse_path)
 
 
 def upsert_topic_summary(spark: SparkSession, data_dir: str, summary_path: str) -> DataFrame:

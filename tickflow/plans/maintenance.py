@@ -1,24 +1,48 @@
-"""Warehouse maintenance: merging new records, the summary table, date partitions."""
+"""Queries that keep tables: each runs its job into a fresh work folder and returns the table written."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import history
-from tickflow.plans.decoding import decoded_wire
-from tickflow.sources import tables
+from tickflow.plans import jobs
+from tickflow.session import new_work_dir
+from tickflow.sinks.tables import read_table
 
 
 def warehouse_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after merging in the decoded topic without duplicating trades."""
-    return history.merged_history(tables.trade_history(spark, data_dir), decoded_wire(spark, data_dir))
+    path = new_work_dir(spark, "merged-warehouse")
+    jobs.merge_topic_into_warehouse(spark, data_dir, path)
+    return read_table(spark, path)
+
+
+def warehouse_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse table without the all-null rows of failed parses and the copies of replayed writes."""
+    path = new_work_dir(spark, "clean-warehouse")
+    jobs.clean_warehouse(spark, data_dir, path)
+    return read_table(spark, path)
 
 
 def summary_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-symbol summary table after upserting the topic's records into the history's."""
-    return history.upserted_summary(tables.trade_history(spark, data_dir), decoded_wire(spark, data_dir))
+    return jobs.upsert_topic_summary(spark, data_dir, new_work_dir(spark, "summary-table"))
 
 
 def history_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warehouse rows with their UTC trade date, the layout of the date-partitioned table."""
-    return history.with_trade_date(tables.trade_history(spark, data_dir))
+    """The warehouse rows as a table with one folder per UTC trade date."""
+    return jobs.rewrite_history_by_date(spark, data_dir, new_work_dir(spark, "history-by-date"))
+
+
+def trade_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report table: per arrival day, records failing each validation rule."""
+    return jobs.write_quality_report(spark, data_dir, new_work_dir(spark, "quality-report"))
+
+
+def undecodable_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table of records that decode to an all-null trade, with the reason."""
+    return jobs.quarantine_undecodable(spark, data_dir, new_work_dir(spark, "undecodable")).drop("day")
+
+
+def malformed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table of frames that cannot be processed, with their text."""
+    return jobs.quarantine_malformed_frames(spark, data_dir, new_work_dir(spark, "malformed-frames")).drop("day")

@@ -59,11 +59,6 @@ def timestamp_unit_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.timestamp_unit_check(decoded_wire(spark, data_dir))
 
 
-def trade_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per arrival day, records failing each validation rule."""
-    return quality.trade_quality_report(tables.trade_wire(spark, data_dir), tables.listings(spark, data_dir))
-
-
 def active_symbols_hourly_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct trading symbols per arrival hour."""
     return sketches.active_symbols_hourly(_decoded_with_time(spark, data_dir))

@@ -1,6 +1,6 @@
 """Streaming queries, driven to completion and read back.
 
-Each query replays landed trade-topic records as a stream with an
+Each query streams the landed records from where they lie, with an
 ``availableNow`` trigger, into a fresh folder under the session's checkpoint
 folder, and returns what the stream wrote.  The same jobs run unchanged on a
 Kafka source with a continuous trigger.
@@ -9,14 +9,17 @@ Kafka source with a continuous trigger.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.schemas import SUMMARY_SCHEMA, TRADE_FIELDS
+from tickflow.operators.decode import decode_trades
+from tickflow.operators.summary import symbol_summary
+from tickflow.schemas import SUMMARY_SCHEMA, TRADE_FIELDS, WIRE_ID
 from tickflow.session import new_work_dir
 from tickflow.sinks import batches
+from tickflow.sinks.tables import read_if_present
 from tickflow.sinks.topics import folder_topic_publisher
 from tickflow.sources import streams, tables
 from tickflow.streaming import jobs
@@ -24,60 +27,84 @@ from tickflow.streaming import jobs
 log = logging.getLogger("tickflow.plans")
 
 ONCE = {"availableNow": True}
-# Files a replayed topic is landed in, and files per micro-batch, for the
-# multi-batch scenarios.
-REPLAY_FILES = 8
-FILES_PER_BATCH = 2
+# Files per micro-batch, for topics landed as many files.
+FILES_PER_BATCH = 1000
+TAG_COUNTS = "s string, avg_price double, total_volume double, latest_timestamp long, tag_counts array<struct<client:string,occurrences:long>>"
 
 
-def _wire_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    return streams.wire_stream(spark, tables.table_path(data_dir, "trade_wire"), files_per_batch)
+def _wire_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.wire_stream(spark, tables.table_path(data_dir, "trade_wire"), FILES_PER_BATCH)
 
 
-def _landed_replay(spark: SparkSession, data_dir: str, work: str) -> str:
-    """Land the topic records as arrival-ordered files for a multi-batch replay."""
-    return streams.land_in_arrival_order(tables.trade_wire(spark, data_dir), f"{work}/topic", REPLAY_FILES)
+def _frame_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.frame_stream(spark, tables.table_path(data_dir, "feed_frames"), FILES_PER_BATCH)
 
 
-def read_final_summary(spark: SparkSession, topic_path: str) -> DataFrame:
+def read_final_summary(spark: SparkSession, topic_path: str, schema=SUMMARY_SCHEMA) -> DataFrame:
     """The last published summary message per symbol, parsed back into summary rows."""
-    messages = spark.read.parquet(topic_path).select("batch_id", F.from_json("value", SUMMARY_SCHEMA).alias("m"))
-    last = messages.groupBy(F.col("m.s").alias("_s")).agg(F.max(F.struct("batch_id", "m")).alias("_last"))
-    return last.select("_last.m.*")
+    messages = spark.read.parquet(topic_path).select("batch_id", F.from_json("value", schema).alias("m"))
+    last = messages.groupBy(F.col("m.s").alias("_s")).agg(F.max_by("m", "batch_id").alias("_last"))
+    return last.select("_last.*")
 
 
-def summary_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the running summary over the topic, publish changes, return the final state."""
+def trade_topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into a warehouse table, one row per record, none dropped; the table's rows.
+
+    The rows keep their record's topic, partition and offset, so each can be
+    traced back.
+    """
+    work = new_work_dir(spark, "warehouse")
+    trades = jobs.trades_from_topic(_wire_stream(spark, data_dir), WIRE_ID)
+    write = batches.append_to_path(f"{work}/warehouse")
+    jobs.await_all([jobs.warehouse_query(trades, write, f"{work}/checkpoint", trigger=ONCE)])
+    return spark.read.parquet(f"{work}/warehouse").select(*WIRE_ID, *TRADE_FIELDS)
+
+
+def _published_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the feed client over the landed frames; the records it published, with their frame ids."""
+    work = new_work_dir(spark, "feed")
+    publish = batches.append_to_path(f"{work}/trade_topic")
+    jobs.await_all([jobs.feed_query(_frame_stream(spark, data_dir), publish, f"{work}/tables", f"{work}/checkpoint", ONCE)])
+    return spark.read.parquet(f"{work}/trade_topic").select("frame_id", "value")
+
+
+def feed_to_trade_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed frames to the trade topic: each trade frame's first trade as JSON."""
+    return _published_feed(spark, data_dir)
+
+
+def feed_trade_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed frames to the trade topic and decode the topic back, joined on the frame id."""
+    records = _published_feed(spark, data_dir).withColumn("_text", F.col("value"))
+    return decode_trades(records.withColumn("value", F.encode("value", "UTF-8")), ["frame_id", "_text"]).withColumnRenamed(
+        "_text", "value"
+    )
+
+
+def _summary_topic(spark: SparkSession, data_dir: str, clients: str) -> str:
+    """Run the running summary over the topic; the folder of its messages."""
     work = new_work_dir(spark, "summary-topic")
     trades = jobs.trades_from_topic(_wire_stream(spark, data_dir))
-    query = jobs.summary_topic_query(trades, folder_topic_publisher(f"{work}/summary_topic"), f"{work}/checkpoint", ONCE)
-    jobs.await_all([query])
-    return read_final_summary(spark, f"{work}/summary_topic")
+    publish = folder_topic_publisher(f"{work}/topic")
+    jobs.await_all([jobs.summary_topic_query(trades, publish, f"{work}/totals", f"{work}/checkpoint", ONCE, clients)])
+    return f"{work}/topic"
+
 
+def summary_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the running summary over the topic, publish changes, return the final state."""
+    return read_final_summary(spark, _summary_topic(spark, data_dir, "list"))
 
-def summary_to_topic_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running summary kept as (symbol, tag) partials in a state table; the final state.
 
-    Same published rows as :func:`summary_to_topic`, over a multi-batch
-    replay, with state bounded by the distinct (symbol, tag) pairs.
-    """
-    work = new_work_dir(spark, "summary-bounded")
-    topic = _landed_replay(spark, data_dir, work)
-    trades = jobs.trades_from_topic(streams.wire_stream(spark, topic, FILES_PER_BATCH))
-    query = jobs.summary_state_query(
-        trades, f"{work}/state", folder_topic_publisher(f"{work}/summary_topic"), f"{work}/checkpoint", ONCE
-    )
-    jobs.await_all([query])
-    return read_final_summary(spark, f"{work}/summary_topic")
+def symbol_summary_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running summary with each tag's count instead of the repeated tag list; the final state."""
+    return read_final_summary(spark, _summary_topic(spark, data_dir, "counts"), TAG_COUNTS)
 
 
 def summary_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each micro-batch's changed summary rows with their batch id, over a multi-batch replay."""
+    """Each micro-batch's changed summary rows with their batch id."""
     work = new_work_dir(spark, "summary-changelog")
-    topic = _landed_replay(spark, data_dir, work)
-    trades = jobs.trades_from_topic(streams.wire_stream(spark, topic, FILES_PER_BATCH))
-    query = jobs.summary_changelog_query(trades, f"{work}/changelog", f"{work}/checkpoint", ONCE)
-    jobs.await_all([query])
+    trades = jobs.trades_from_topic(_wire_stream(spark, data_dir))
+    jobs.await_all([jobs.summary_changelog_query(trades, f"{work}/changelog", f"{work}/totals", f"{work}/checkpoint", ONCE)])
     return spark.read.parquet(f"{work}/changelog")
 
 
@@ -89,9 +116,6 @@ def summary_restart_check(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint.  ``matches_batch`` compares each final row with the batch
     summary over all records.
     """
-    from tickflow.operators.decode import decode_trades
-    from tickflow.operators.summary import symbol_summary
-
     work = new_work_dir(spark, "summary-restart")
     wire = tables.trade_wire(spark, data_dir)
     span = wire.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).collect()[0]
@@ -102,7 +126,7 @@ def summary_restart_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run() -> None:
         trades = jobs.trades_from_topic(streams.wire_stream(spark, source, FILES_PER_BATCH))
-        jobs.await_all([jobs.summary_topic_query(trades, publish, f"{work}/checkpoint", ONCE)])
+        jobs.await_all([jobs.summary_topic_query(trades, publish, f"{work}/totals", f"{work}/checkpoint", ONCE)])
 
     run()
     wire.filter(F.col("timestamp") > F.lit(middle)).write.mode("append").parquet(source)
@@ -146,90 +170,89 @@ def stream_trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic dropping repeated contents seen within ten minutes of record time."""
+    """Stream the topic dropping contents repeated within ten minutes of their arrival."""
     work = new_work_dir(spark, "stream-dedup-watermark")
-    topic = _landed_replay(spark, data_dir, work)
-    query = jobs.watermark_dedup_query(
-        streams.wire_stream(spark, topic, FILES_PER_BATCH),
-        batches.append_to_path(f"{work}/warehouse"),
-        f"{work}/checkpoint",
-        "10 minutes",
-        ONCE,
+    write = batches.append_to_path(f"{work}/warehouse")
+    jobs.await_all(
+        [jobs.watermark_dedup_query(_wire_stream(spark, data_dir), write, f"{work}/checkpoint", "10 minutes", ONCE)]
     )
-    jobs.await_all([query])
     return spark.read.parquet(f"{work}/warehouse")
 
 
 def windowed_bars_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream one-minute bars per symbol, finalized once a ten-minute watermark passes."""
     work = new_work_dir(spark, "windowed-bars")
-    topic = _landed_replay(spark, data_dir, work)
-    trades = jobs.trades_from_topic(streams.wire_stream(spark, topic, FILES_PER_BATCH))
-    query = jobs.windowed_bars_query(trades, f"{work}/bars", f"{work}/checkpoint", "10 minutes", ONCE)
-    jobs.await_all([query])
+    trades = jobs.trades_from_topic(_wire_stream(spark, data_dir), ["timestamp"])
+    jobs.await_all([jobs.windowed_bars_query(trades, f"{work}/bars", f"{work}/checkpoint", "10 minutes", ONCE)])
     return spark.read.parquet(f"{work}/bars")
 
 
 def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each micro-batch of the warehouse stream, as logged by its writer."""
     work = new_work_dir(spark, "batch-counts")
-    topic = _landed_replay(spark, data_dir, work)
-    trades = jobs.trades_from_topic(streams.wire_stream(spark, topic, FILES_PER_BATCH))
-    query = jobs.warehouse_query(
-        trades,
-        batches.append_to_path(f"{work}/warehouse"),
-        f"{work}/checkpoint",
-        batch_log_path=f"{work}/batch_log",
-        trigger=ONCE,
-    )
-    jobs.await_all([query])
-    return spark.read.parquet(f"{work}/batch_log").select("batch_id", "sink", "rows", "status")
+    trades = jobs.trades_from_topic(_wire_stream(spark, data_dir))
+    write, batch_log = batches.append_to_path(f"{work}/warehouse"), f"{work}/batch_log"
+    jobs.await_all([jobs.warehouse_query(trades, write, f"{work}/checkpoint", batch_log_path=batch_log, trigger=ONCE)])
+    return spark.read.parquet(batch_log).select("batch_id", "sink", "rows", "status")
+
+
+def failing_once(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``write`` during an outage: its first call fails, later ones succeed."""
+    calls = []
+
+    def attempt(df: DataFrame, batch_id: int) -> None:
+        calls.append(batch_id)
+        if len(calls) == 1:
+            raise ConnectionError("the warehouse does not answer")
+        write(df, batch_id)
+
+    return attempt
 
 
 def sink_error_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse stream under both error policies, with a writer that rejects bad batches.
+    """The warehouse stream through an outage of one write, under both error policies.
 
-    The writer refuses any batch holding undecodable (all-null) trades.
-    With ``skip`` the rejected batches are logged and the stream goes on;
-    with ``fail`` the stream stops at the first rejection, and a restart
-    replays that same batch id.  Returns the batch log of both runs.
+    With ``skip`` the failed batch is logged and the stream goes on, without
+    its rows.  With ``fail`` the stream stops; after a restart the batch of
+    the same id is written.  One row per policy, attempt and batch logged by
+    the end of that attempt, with the warehouse rows there are then.
     """
     work = new_work_dir(spark, "sink-policy")
-    topic = _landed_replay(spark, data_dir, work)
     logs = []
-    for policy in ("skip", "fail"):
-        write = batches.reject_undecodable(batches.append_to_path(f"{work}/{policy}/warehouse"))
-        log_path = f"{work}/{policy}/batch_log"
-        for attempt in (1, 2) if policy == "fail" else (1,):
-            trades = jobs.trades_from_topic(streams.wire_stream(spark, topic, FILES_PER_BATCH))
-            query = jobs.warehouse_query(trades, write, f"{work}/{policy}/checkpoint", policy, log_path, ONCE)
+    for policy, attempts in (("skip", 1), ("fail", 2)):
+        folder = f"{work}/{policy}"
+        write = failing_once(batches.append_to_path(f"{folder}/warehouse"))
+        for attempt in range(1, attempts + 1):
+            trades = jobs.trades_from_topic(_wire_stream(spark, data_dir))
+            query = jobs.warehouse_query(trades, write, f"{folder}/checkpoint", policy, f"{folder}/batch_log", ONCE)
             try:
                 jobs.await_all([query])
             except Exception as err:
-                log.info("policy %s attempt %d stopped: %s", policy, attempt, type(err).__name__)
-            progress = _read_if_present(spark, log_path)
-            if progress is not None:
-                logs.append(progress.withColumn("policy", F.lit(policy)).withColumn("attempt", F.lit(attempt)))
-    if not logs:
-        return spark.createDataFrame([], "policy string, attempt int, batch_id long, rows long, status string")
-    out = logs[0]
-    for more in logs[1:]:
-        out = out.unionByName(more)
-    return out.select("policy", "attempt", "batch_id", "rows", "status").dropDuplicates()
+                log.info("policy %s, attempt %d stopped: %s", policy, attempt, type(err).__name__)
+            stored = read_if_present(spark, f"{folder}/warehouse")
+            rows = [row.asDict() for row in spark.read.parquet(f"{folder}/batch_log").collect()]
+            found = 0 if stored is None else stored.count()
+            logs += [(policy, attempt, row["batch_id"], row["rows"], row["status"], found) for row in rows]
+    return spark.createDataFrame(
+        logs, "policy string, attempt int, batch_id long, rows long, status string, warehouse_rows long"
+    )
 
 
 def stream_job_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start console, warehouse and summary queries on one source and report each one's work."""
+    """Start console, warehouse and summary queries on one source and report each one's work.
+
+    Runs until any of them ends; since the landed records do end, the others
+    are let finish theirs.
+    """
     work = new_work_dir(spark, "stream-job")
-    wire = _wire_stream(spark, data_dir)
     queries = jobs.stream_job(
-        wire,
+        _wire_stream(spark, data_dir),
         batches.append_to_path(f"{work}/warehouse"),
         folder_topic_publisher(f"{work}/summary_topic"),
-        f"{work}/checkpoints",
-        console=True,
+        f"{work}/job",
         trigger=ONCE,
     )
+    spark.streams.awaitAnyTermination()
     jobs.await_all(queries)
     rows = []
     for q in queries:
@@ -243,11 +266,3 @@ def stream_job_entry(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(written).cast("long").alias("warehouse_rows"),
         F.lit(published).cast("long").alias("summary_messages"),
     )
-
-
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The folder table at ``path``, or None when nothing was written there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None

@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for; a cluster's own values take precedence.
+# Settings of local sessions.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -26,6 +26,11 @@ DEFAULT_CONF = {
 }
 
 
+def job_session(app_name: str) -> SparkSession:
+    """The session of a submitted job: master, partitions and memory are the cluster's; times are UTC."""
+    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+
+
 def local_session(cores: int | str = "*", app_name: str = "tickflow", extra: dict | None = None) -> SparkSession:
     """A local session with the package defaults, for tests and single-machine runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)

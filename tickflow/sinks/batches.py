@@ -51,7 +51,11 @@ def append_to_path(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int]
 
 
 def append_with_format(fmt: str, options: dict[str, str]) -> Callable[[DataFrame, int], None]:
-    """A write function appending each batch through any data source (warehouse connectors)."""
+    """A write function appending each batch through any data source (warehouse connectors).
+
+    A batch that is replayed after a crash between its write and its commit
+    is appended again; sources that need better offer keys to merge on.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.format(fmt).options(**options).mode("append").save()
@@ -59,27 +63,6 @@ def append_with_format(fmt: str, options: dict[str, str]) -> Callable[[DataFrame
     return write
 
 
-class BatchRejected(Exception):
-    """A batch failed a writer's validation."""
-
-
-def reject_undecodable(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a write function so it refuses batches holding all-null (undecodable) trades.
-
-    Useful for warehouses that must not receive placeholder rows; the
-    error policy of :class:`BatchWriter` decides what happens to them.
-    """
-    from tickflow.functions.decode import all_null
-    from tickflow.schemas import TRADE_FIELDS
-
-    def write_checked(df: DataFrame, batch_id: int) -> None:
-        if not df.filter(all_null(F.struct(*TRADE_FIELDS))).isEmpty():
-            raise BatchRejected(f"batch {batch_id} holds undecodable trades")
-        write(df, batch_id)
-
-    return write_checked
-
-
 class BatchWriter:
     """``foreachBatch`` callback: skip empty batches, log, count, apply the error policy."""
 
@@ -119,6 +102,7 @@ class BatchWriter:
             except Exception:
                 if self.on_error == "fail":
                     log.error("%s: batch %d failed; stopping so it is replayed", self.name, batch_id)
+                    self._record(df, batch_id, rows, "failed")
                     raise
                 log.exception("%s: batch %d failed and is skipped", self.name, batch_id)
                 self._record(df, batch_id, rows, "failed")

@@ -1,11 +1,14 @@
 """Batch writes of the warehouse, quarantine, report and summary tables.
 
-Tables are folders of Parquet files.  Each write is one Spark job, whose
-files appear only when the job commits, so a table never shows half a write.
+The warehouse and summary tables are kept as versions. A version is a list of
+Parquet folders, and it takes effect when one row that names them is added to
+the table's ``commits``; until then readers see the version before.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,8 @@ from tickflow.operators import summary as summ
 from tickflow.schemas import TRADE_FIELDS
 from tickflow.session import checkpoint_root
 
+TOTALS = ["s", "client", "_psum", "_pn", "_vsum", "_tmax", "_n"]
+
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The folder table at ``path``, or None when nothing was written there yet."""
@@ -24,13 +29,8 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Append rows to a folder table (quarantine tables, routing logs)."""
-    df.write.mode("append").parquet(path)
-
-
-def write_date_partitions(df: DataFrame, path: str, date_column: str = "trade_date") -> None:
-    """Write one folder per date, replacing only the dates present in ``df``.
+def write_date_partitions(df: DataFrame, path: str, date_column: str = "trade_date") -> DataFrame:
+    """Write one folder per date, replacing only the dates present in ``df``; the whole table.
 
     Dynamic partition overwrite leaves the other dates untouched; rows with a
     null date land in Spark's default-partition folder.
@@ -41,148 +41,126 @@ def write_date_partitions(df: DataFrame, path: str, date_column: str = "trade_da
         .partitionBy(date_column)
         .parquet(path)
     )
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+# ---------------------------------------------------------------- versions
+
+
+def version_folders(spark: SparkSession, path: str) -> tuple[int, list[str]]:
+    """The current version of the table at ``path`` and its folders; -1 and none before the first."""
+    commits = read_if_present(spark, f"{path}/commits")
+    if commits is None:
+        return -1, []
+    last = commits.agg(F.max(F.struct("version", "folders")).alias("last")).first()["last"]
+    return last["version"], last["folders"]
+
+
+def commit_folders(spark: SparkSession, path: str, version: int, folders: list[str]) -> int:
+    """Make ``folders`` the table's content, all at once; returns ``version``."""
+    commit = spark.createDataFrame([(version, folders)], "version int, folders array<string>")
+    commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    return version
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a versioned table."""
+    _version, folders = version_folders(spark, path)
+    if not folders:
+        raise FileNotFoundError(path)
+    return spark.read.parquet(*folders)
+
+
+def _write_folder(df: DataFrame, path: str) -> str:
+    folder = f"{path}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return folder
+
+
+def replace_table(df: DataFrame, path: str) -> int:
+    """Replace the whole content of a versioned table with ``df`` in one commit; returns the new version."""
+    version, _folders = version_folders(df.sparkSession, path)
+    return commit_folders(df.sparkSession, path, version + 1, [_write_folder(df, path)])
+
+
+# ---------------------------------------------------------------- warehouse
 
 
 def merge_into_warehouse(spark: SparkSession, path: str, decoded: DataFrame) -> int:
-    """Add the decoded trades the warehouse table at ``path`` does not hold yet.
+    """Add the decoded trades the versioned warehouse table does not hold yet.
 
-    The new rows are appended in one job commit, so the table is always
-    either the old rows or the merged rows; a second run with the same input
-    finds nothing new and adds nothing.  Returns the number of rows added.
+    The merged table keeps the files it has and gains one folder of new rows,
+    in one commit. A second run with the same input finds nothing new and
+    changes nothing. Returns the number of rows added.
     """
-    current = read_if_present(spark, path)
-    if current is None:
-        current = spark.createDataFrame([], decoded.select(*TRADE_FIELDS).schema)
-    added = history.new_trades(current.select(*TRADE_FIELDS), decoded)
-    # Materialize the rows to add before touching the table they were compared with.
-    checkpoint_root(spark)
-    added = added.checkpoint()
-    n = added.count()
-    if n:
-        added.write.mode("append").parquet(path)
-    return n
+    version, folders = version_folders(spark, path)
+    current = spark.read.parquet(*folders) if folders else spark.createDataFrame([], decoded.select(*TRADE_FIELDS).schema)
+    added = history.new_trades(current, decoded).checkpoint()
+    rows = added.count()
+    if rows:
+        commit_folders(spark, path, version + 1, [*folders, _write_folder(added, path)])
+    return rows
 
 
-# Columns of the summary table's state: one row per (symbol, tag) with
-# mergeable partial aggregates, plus one row per topic partition recording
-# the highest offset applied.
-_STATE_KIND = "_kind"
+# ---------------------------------------------------------------- summary
 
 
-def _latest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
-    table = read_if_present(spark, path)
-    if table is None:
-        return -1, None
-    version = table.agg(F.max("version")).collect()[0][0]
-    return version, table.filter(F.col("version") == version).drop("version")
+def applied_offsets(records: DataFrame) -> DataFrame:
+    """The offsets of each topic partition as bitmaps: one row, of 4 KB, per 32,768 offsets."""
+    return records.groupBy("topic", "partition", F.bitmap_bucket_number("offset").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits")
+    )
+
+
+def not_applied(records: DataFrame, applied: DataFrame) -> DataFrame:
+    """The records whose offset is in none of the ``applied`` bitmaps."""
+    place = F.bitmap_bit_position("offset")
+    keyed = records.withColumns({"bucket": F.bitmap_bucket_number("offset"), "_place": place})
+    joined = keyed.join(applied, ["topic", "partition", "bucket"], "left")
+    byte = "cast(conv(hex(substring(bits, cast(_place div 8 as int) + 1, 1)), 16, 10) as int)"
+    known = F.expr(f"shiftright({byte}, cast(_place % 8 as int)) & 1") == 1
+    return joined.where(~F.coalesce(known, F.lit(False))).select(*records.columns)
+
+
+def seed_summary(spark: SparkSession, path: str, history_rows: DataFrame) -> int:
+    """Start a summary table from warehouse rows, which carry no offsets; an existing table stays as it is."""
+    version, _folders = version_folders(spark, path)
+    return version if version >= 0 else replace_table(summ.summary_state(history_rows.select(*TRADE_FIELDS)), path)
 
 
 def upsert_summary(spark: SparkSession, path: str, records: DataFrame) -> int:
     """Fold decoded topic records into the per-symbol summary table at ``path``.
 
-    ``records`` has topic, partition, offset and the five trade fields.  The
-    table keeps mergeable partial sums per (symbol, tag) and the highest
-    offset applied per topic partition, in versions (``version=N``
-    folders), each written by one job.  Records at or below an applied
-    offset are skipped, so applying the same records twice leaves the
-    summary unchanged.  Returns the new version number (unchanged when
-    nothing was new).
+    ``records`` has topic, partition, offset and the five trade fields. The
+    table keeps mergeable partial sums per (symbol, tag) and which offsets
+    have been applied. Each record counts once, in whatever order records
+    land and however often they are offered. Returns the table's version,
+    unchanged when nothing was new.
     """
-    version, state = _latest_version(spark, path)
-    fresh = records
-    partials = None
-    if state is not None:
-        marks = state.filter(F.col(_STATE_KIND) == "offset").select(
-            "topic", "partition", F.col("offset").alias("_applied")
-        )
-        # One row per topic partition: a bounded table, broadcast so records
-        # of a busy partition are never gathered by a join key.
-        fresh = records.join(F.broadcast(marks), ["topic", "partition"], "left").filter(
-            F.col("_applied").isNull() | (F.col("offset") > F.col("_applied"))
-        )
-        partials = state.filter(F.col(_STATE_KIND) == "summary").select(
-            "s", "client", "_psum", "_pn", "_vsum", "_tmax", "_n"
-        )
     checkpoint_root(spark)
+    version, folders = version_folders(spark, path)
+    fresh, totals, applied = records, None, None
+    if folders:
+        state = spark.read.option("mergeSchema", "true").parquet(*folders)
+        totals = state.select(*TOTALS)
+        if "bits" in state.columns:
+            totals = state.where("bits is null").select(*TOTALS)
+            applied = state.where("bits is not null").select("topic", "partition", "bucket", "bits")
+            fresh = not_applied(records, applied)
     fresh = fresh.checkpoint()
     if fresh.isEmpty():
         return version
-    new_partials = summ.summary_state(fresh.select(*TRADE_FIELDS))
-    merged = new_partials if partials is None else summ.merge_states(partials, new_partials)
-    offsets = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
-    if state is not None:
-        old = state.filter(F.col(_STATE_KIND) == "offset").select("topic", "partition", "offset")
-        offsets = old.unionByName(offsets).groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
-    summary_rows = merged.select(
-        F.lit("summary").alias(_STATE_KIND),
-        "s",
-        "client",
-        "_psum",
-        "_pn",
-        "_vsum",
-        "_tmax",
-        "_n",
-        F.lit(None).cast("string").alias("topic"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
-    )
-    offset_rows = offsets.select(
-        F.lit("offset").alias(_STATE_KIND),
-        F.lit(None).cast("string").alias("s"),
-        F.lit(None).cast("string").alias("client"),
-        F.lit(None).cast("double").alias("_psum"),
-        F.lit(None).cast("long").alias("_pn"),
-        F.lit(None).cast("double").alias("_vsum"),
-        F.lit(None).cast("long").alias("_tmax"),
-        F.lit(None).cast("long").alias("_n"),
-        "topic",
-        "partition",
-        "offset",
-    )
-    new_version = version + 1
-    (
-        summary_rows.unionByName(offset_rows)
-        .withColumn("version", F.lit(new_version))
-        .write.mode("append")
-        .partitionBy("version")
-        .parquet(path)
-    )
-    return new_version
+    merged = summ.summary_state(fresh.select(*TRADE_FIELDS))
+    merged = merged if totals is None else summ.merge_states(totals, merged)
+    offsets = applied_offsets(fresh)
+    if applied is not None:
+        both = applied.unionByName(offsets)
+        offsets = both.groupBy("topic", "partition", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+    return replace_table(merged.unionByName(offsets, allowMissingColumns=True), path)
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
     """The current summary rows of a table kept by :func:`upsert_summary`."""
-    _version, state = _latest_version(spark, path)
-    if state is None:
-        raise FileNotFoundError(path)
-    partials = state.filter(F.col(_STATE_KIND) == "summary").select("s", "client", "_psum", "_pn", "_vsum", "_tmax", "_n")
-    return summ.finish_summary(partials)
-
-
-def seed_summary(spark: SparkSession, path: str, history_rows: DataFrame) -> int:
-    """Start a summary table at ``path`` from warehouse rows (version 0).
-
-    Warehouse rows carry no offsets, so they are folded in once, when the
-    table is created; later records arrive through :func:`upsert_summary`.
-    Returns the version written, or the existing one if the table exists.
-    """
-    version, _state = _latest_version(spark, path)
-    if version >= 0:
-        return version
-    partials = summ.summary_state(history_rows.select(*TRADE_FIELDS))
-    rows = partials.select(
-        F.lit("summary").alias(_STATE_KIND),
-        "s",
-        "client",
-        "_psum",
-        "_pn",
-        "_vsum",
-        "_tmax",
-        "_n",
-        F.lit(None).cast("string").alias("topic"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
-        F.lit(0).alias("version"),
-    )
-    rows.write.mode("append").partitionBy("version").parquet(path)
-    return 0
+    state = read_table(spark, path)
+    totals = state.where("bits is null") if "bits" in state.columns else state
+    return summ.finish_summary(totals.select(*TOTALS))

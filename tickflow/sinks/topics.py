@@ -1,16 +1,17 @@
 """Publishing records to a topic.
 
 The stream job publishes JSON text, one record per row, with no key.  With
-Spark's Kafka connector that is ``writeStream.format("kafka")``; without a
+Spark's Kafka connector that is a write in format ``kafka``; without a
 broker the same records land in a folder table (``value`` text plus the
 ``batch_id`` that produced them), written idempotently per batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tickflow.sinks.batches import write_batch_partition
 
@@ -23,30 +24,15 @@ def as_json_records(df: DataFrame, key: str | None = None) -> DataFrame:
     return df.select(*cols)
 
 
-def kafka_writer(records: DataFrame, bootstrap_servers: str, topic: str) -> DataStreamWriter:
-    """A stream writer to a Kafka topic; ``records`` has ``value`` (and optionally ``key``)."""
-    return (
-        records.writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-    )
-
-
-def kafka_batch_publisher(bootstrap_servers: str, topic: str):
-    """``foreachBatch`` function writing each batch's ``value`` records to a Kafka topic.
+def topic_publisher(fmt: str, options: dict[str, str]) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function writing each batch's ``value`` records through a data source.
 
-    Records carry no key, as the feed publishes them; needs Spark's Kafka
-    connector on the classpath.
+    With format ``kafka`` the options name the servers and the topic.
+    Records carry no key, as the feed publishes them.
     """
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        (
-            df.select(F.col("value").cast("string").alias("value"))
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("topic", topic)
-            .save()
-        )
+        df.select(F.col("value").cast("string").alias("value")).write.format(fmt).options(**options).mode("append").save()
 
     return publish
 
@@ -58,8 +44,3 @@ def folder_topic_publisher(path: str):
         write_batch_partition(df.select("value"), path, batch_id)
 
     return publish
-
-
-def publish_batch_to_folder(df: DataFrame, path: str, batch_id: int) -> None:
-    """Publish a batch DataFrame's rows as JSON records to a folder topic."""
-    write_batch_partition(as_json_records(df), path, batch_id)

@@ -1,0 +1,55 @@
+"""The running summary's totals: a table of current values per (symbol, tag).
+
+The table is split by a hash of the symbol. Each part has two slots: a batch
+writes the part's new content to the slot not in use, marked with its batch
+id, so only parts with changed symbols are rewritten, and a batch that is
+replayed finds the content it started from and writes the same again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickflow.sinks.tables import read_if_present
+
+PARTS = 64
+
+
+def _slot_key() -> Column:
+    return F.col("part") * 2 + F.col("slot")
+
+
+def replace_totals(changed: DataFrame, path: str, batch_id: int, parts: int = PARTS) -> DataFrame:
+    """Put the changed totals in place of the old ones; all current totals of the changed symbols.
+
+    ``changed`` has one row per (``s``, ``client``) and must be cheap to read
+    repeatedly. Keep the table as long as the checkpoint of the stream that
+    feeds it, since batch ids order its content.
+    """
+    spark = changed.sparkSession
+    changed = changed.withColumn("part", F.pmod(F.xxhash64("s"), F.lit(parts)).cast("int"))
+    touched = sorted(row["part"] for row in changed.select("part").distinct().collect())
+    used: dict[int, int] = {}
+    content = changed
+    table = read_if_present(spark, path)
+    if table is not None:
+        earlier = table.where(F.col("part").isin(touched) & (F.col("batch_id") < batch_id))
+        versions = earlier.groupBy("part", "slot").agg(F.max("batch_id").alias("batch_id")).orderBy("batch_id").collect()
+        used = {row["part"]: row["slot"] for row in versions}
+        current = table.where(_slot_key().isin([2 * part + slot for part, slot in used.items()])).drop("slot", "batch_id")
+        new = changed.select(F.col("s").alias("_s"), F.col("client").alias("_client"))
+        same = F.col("s").eqNullSafe(F.col("_s")) & F.col("client").eqNullSafe(F.col("_client"))
+        content = current.join(new, same, "left_anti").unionByName(changed)
+    target = {part: 1 - used.get(part, 1) for part in touched}
+    in_first = F.col("part").isin([part for part, slot in target.items() if slot == 0])
+    (
+        content.withColumns({"slot": F.when(in_first, 0).otherwise(1), "batch_id": F.lit(batch_id).cast("long")})
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("part", "slot")
+        .parquet(path)
+    )
+    written = spark.read.parquet(path).where(_slot_key().isin([2 * part + slot for part, slot in target.items()]))
+    symbols = changed.select(F.col("s").alias("_s")).distinct()
+    return written.drop("part", "slot", "batch_id").join(symbols, F.col("s").eqNullSafe(F.col("_s")), "left_semi")

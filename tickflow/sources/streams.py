@@ -10,28 +10,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickflow.schemas import FRAME_SCHEMA, WIRE_SCHEMA
 
 
-def kafka_topic_stream(
-    spark: SparkSession,
-    bootstrap_servers: str,
-    topic: str,
-    starting_offsets: str = "latest",
-    max_offsets_per_trigger: int | None = None,
-) -> DataFrame:
-    """The trade topic from Kafka; needs Spark's Kafka connector on the classpath."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-    )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
-    return reader.load()
+def topic_stream(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
+    """The trade topic from any stream source with Kafka's columns.
+
+    With format ``kafka``, which needs Spark's Kafka connector, the options
+    name the servers and the topic.  File sources get the columns as schema.
+    """
+    reader = spark.readStream.format(fmt).options(**options)
+    return (reader if fmt == "kafka" else reader.schema(WIRE_SCHEMA)).load()
 
 
 def parquet_stream(
@@ -62,29 +52,3 @@ def wire_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 def frame_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed socket frames replayed as a stream: frame_id, received_at, frame."""
     return parquet_stream(spark, path, FRAME_SCHEMA, max_files_per_trigger)
-
-
-def land_in_arrival_order(
-    df: DataFrame, path: str, slices: int, order_by: str = "timestamp", files_per_slice: int = 1
-) -> str:
-    """Write records to ``path`` as ``slices`` consecutive ranges of ``order_by``.
-
-    The ranges are cut at approximate quantiles and written one after the
-    other, ``files_per_slice`` files each, so the file source (which takes
-    the oldest files first) replays them in arrival order, a known number
-    of files per micro-batch.  Each slice is written by a distributed job;
-    only the ``slices - 1`` cut points reach the driver.  Returns ``path``.
-    """
-    key = F.col(order_by).cast("double") if dict(df.dtypes)[order_by] != "timestamp" else F.unix_micros(F.col(order_by))
-    keyed = df.withColumn("_order_key", key.cast("double"))
-    probs = [i / slices for i in range(1, slices)]
-    cuts = sorted(set(keyed.approxQuantile("_order_key", probs, 0.001))) if probs else []
-    bounds = [None, *cuts, None]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("_order_key") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("_order_key") <= F.lit(hi))
-        keyed.filter(cond).drop("_order_key").repartition(files_per_slice).write.mode("append").parquet(path)
-    return path

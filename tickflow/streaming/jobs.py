@@ -10,19 +10,22 @@ process what is there and stop); ``None`` keeps Spark's default.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickflow.functions import frames as FR
-from tickflow.functions.timeutil import ms_to_timestamp
+from tickflow.functions.timeutil import MS_PER_HOUR, ms_to_timestamp, timestamp_ms, utc_date_of_timestamp
 from tickflow.operators import frames as frame_ops
 from tickflow.operators.decode import decode_trades
 from tickflow.operators.sequence import usable_trades
+from tickflow.operators.summary import finish_summary, summary_state
 from tickflow.sinks.batches import BatchWriter, write_batch_partition
+from tickflow.sinks.tables import read_if_present
 from tickflow.sinks.topics import as_json_records
+from tickflow.sinks.totals import replace_totals
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
@@ -34,9 +37,9 @@ def _start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None, name
     return writer.start()
 
 
-def trades_from_topic(wire: DataFrame) -> DataFrame:
-    """The stream job's decoded trades: c, p, s, t, v, one row per record."""
-    return decode_trades(wire, keep=[])
+def trades_from_topic(wire: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The stream job's decoded trades: the ``keep`` columns, then c, p, s, t, v, one row per record."""
+    return decode_trades(wire, keep=keep)
 
 
 # ---------------------------------------------------------------- warehouse
@@ -74,56 +77,65 @@ def console_query(trades: DataFrame, checkpoint: str | None = None, rows: int =
 # ---------------------------------------------------------------- summary
 
 
-def running_summary(trades: DataFrame, clients: str = "list") -> DataFrame:
-    """The per-symbol summary as one stateful streaming aggregation.
-
-    Each trade counts once per tag (explode of ``c``); the state per symbol
-    is never expired, so late and repeated records always count.
-    ``clients="list"`` keeps every tag (state grows with the trades of a
-    symbol), ``"set"`` only distinct tags, ``"none"`` no tags at all; the
-    bounded forms suit long-running jobs.
+def summary_query(
+    trades: DataFrame,
+    publish: Callable[[DataFrame, int], None],
+    totals_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    clients: str = "list",
+) -> StreamingQuery:
+    """The running per-symbol summary: each micro-batch's changed rows go to ``publish(rows, batch_id)``.
+
+    Spark keeps running totals per (symbol, tag), in update mode and without
+    expiry, so late and repeated records always count and the state of a busy
+    symbol is no larger than its number of distinct tags.  The totals that a
+    batch changed replace those in the table at ``totals_path``, from which
+    the full rows of the changed symbols are built.  A replayed batch changes
+    nothing and publishes the same rows again.  ``clients`` is that of
+    :func:`tickflow.operators.summary.finish_summary`.
     """
-    tagged = trades.select("s", "p", "t", "v", F.explode("c").alias("client"))
-    aggs = [
-        F.avg("p").alias("avg_price"),
-        F.sum("v").alias("total_volume"),
-        F.max("t").alias("latest_timestamp"),
-    ]
-    if clients == "list":
-        aggs.append(F.collect_list("client").alias("_clients"))
-    elif clients == "set":
-        aggs.append(F.collect_set("client").alias("_clients"))
-    summary = tagged.groupBy("s").agg(*aggs)
-    if clients == "none":
-        return summary
-    return summary.withColumn("clients", F.array_sort("_clients")).drop("_clients")
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        changed.persist()
+        try:
+            if not changed.isEmpty():
+                publish(finish_summary(replace_totals(changed, totals_path, batch_id), clients=clients), batch_id)
+        finally:
+            changed.unpersist()
+
+    return _start(summary_state(trades).writeStream.outputMode("update").foreachBatch(apply), checkpoint, trigger, "summary")
 
 
 def summary_topic_query(
     trades: DataFrame,
     publish: Callable[[DataFrame, int], None],
+    totals_path: str,
     checkpoint: str,
     trigger: dict | None = None,
     clients: str = "list",
 ) -> StreamingQuery:
     """Publish each micro-batch's changed summary rows as JSON records.
 
-    Runs in update mode: after each batch only the symbols whose row
-    changed are published.  ``publish(records, batch_id)`` receives a
-    DataFrame with one ``value`` column (see :mod:`tickflow.sinks.topics`).
+    ``publish(records, batch_id)`` receives a DataFrame with one ``value``
+    column (see :mod:`tickflow.sinks.topics`).
     """
-    records = as_json_records(running_summary(trades, clients))
-    return _start(records.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger, "summary")
 
+    def as_records(rows: DataFrame, batch_id: int) -> None:
+        publish(as_json_records(rows), batch_id)
+
+    return summary_query(trades, as_records, totals_path, checkpoint, trigger, clients)
 
-def summary_changelog_query(trades: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+
+def summary_changelog_query(
+    trades: DataFrame, path: str, totals_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Append each micro-batch's changed summary rows, with the batch id, to their own table."""
 
-    def append(df: DataFrame, batch_id: int) -> None:
-        if not df.isEmpty():
-            write_batch_partition(df, path, batch_id)
+    def append(rows: DataFrame, batch_id: int) -> None:
+        write_batch_partition(rows, path, batch_id)
 
-    return _start(running_summary(trades).writeStream.outputMode("update").foreachBatch(append), checkpoint, trigger)
+    return summary_query(trades, append, totals_path, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- dedup
@@ -153,15 +165,16 @@ def watermark_dedup_query(
     delay: str = "10 minutes",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Drop repeated contents, remembering each only within ``delay`` of record time.
+    """Drop repeated contents, remembering each for at least ``delay`` after it arrived.
 
-    State is bounded by the watermark: a content repeated after the
-    watermark has passed its first copy's time is treated as new.
+    State is bounded by a watermark on the time of arrival, so no record is
+    ever too late: a first copy always passes, and a content repeated after
+    its first copy was forgotten is treated as new.
     """
     recent = (
         wire.filter(F.col("value").isNotNull())
-        .select("value", "timestamp")
-        .withWatermark("timestamp", delay)
+        .select("value", "timestamp", F.current_timestamp().alias("_arrived"))
+        .withWatermark("_arrived", delay)
         .dropDuplicatesWithinWatermark(["value"])
     )
     trades = decode_trades(recent, keep=["timestamp"])
@@ -172,14 +185,19 @@ def watermark_dedup_query(
 # ---------------------------------------------------------------- bars
 
 
-def windowed_bars(trades: DataFrame, delay: str = "10 minutes", width: str = "1 minute") -> DataFrame:
+def windowed_bars(
+    trades: DataFrame, delay: str = "10 minutes", width: str = "1 minute", ahead_ms: int = MS_PER_HOUR
+) -> DataFrame:
     """One-minute OHLCV bars per symbol on trade time, finalized by a watermark.
 
     In append mode a bar is emitted once the watermark (largest trade time
     seen minus ``delay``) passes its end; trades older than the watermark
-    are dropped.
+    are dropped.  ``trades`` keeps each record's ``timestamp``: a trade more
+    than ``ahead_ms`` after it has a time in a wrong unit and is set aside,
+    since it would move the watermark past all others.
     """
-    rows = usable_trades(trades).withColumn("event_time", ms_to_timestamp(F.col("t")))
+    plausible = F.try_subtract("t", timestamp_ms(F.col("timestamp"))) <= ahead_ms
+    rows = usable_trades(trades).filter(plausible).withColumn("event_time", ms_to_timestamp(F.col("t")))
     rows = rows.filter(F.col("event_time").isNotNull())
     bars = (
         rows.withWatermark("event_time", delay)
@@ -220,47 +238,60 @@ def windowed_bars_query(
 # ---------------------------------------------------------------- frames
 
 
+def not_handled(frames: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The distinct frames that no earlier batch has handled.
+
+    Copies of a frame share their arrival time, so only frames handled on the
+    arrival dates of this batch are compared.
+    """
+    distinct = frames.dropDuplicates(["frame_id"]).withColumn("arrival_date", utc_date_of_timestamp(F.col("received_at")))
+    handled = read_if_present(frames.sparkSession, path)
+    if handled is None:
+        return distinct
+    dates = [row["arrival_date"] for row in distinct.select("arrival_date").distinct().collect()]
+    earlier = handled.where(F.col("arrival_date").isin(dates) & (F.col("batch_id") < batch_id)).select("frame_id")
+    return distinct.join(earlier, "frame_id", "left_anti")
+
+
 def feed_query(
     frames: DataFrame,
     publish: Callable[[DataFrame, int], None],
-    quarantine_path: str,
-    routing_log_path: str,
+    tables_path: str,
     checkpoint: str,
-    dedup_delay: str = "1 hour",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """The feed client as a stream: landed frames to trade-topic records.
 
     Heartbeats are dropped before parsing; each remaining frame is routed.
-    Per micro-batch: malformed frames go to the quarantine table, the
-    route and type of every frame that is not a trade go to the routing
-    log, and each trade frame's first trade is published as a keyless JSON
-    record (``publish(records, batch_id)`` gets ``frame_id`` and ``value``).
-    Frames landed again after a reconnect are dropped within ``dedup_delay``
-    of their arrival time; committed batches are never published again.
+    Per micro-batch, under ``tables_path``: malformed frames go to
+    ``quarantine``, the route and type of every frame that is not a trade to
+    ``routing_log``, and the ids of all frames to ``handled``.  Each trade
+    frame's first trade is published as a keyless JSON record
+    (``publish(records, batch_id)`` gets ``frame_id`` and ``value``).
+
+    Every frame counts once, however late it arrives: frames landed again
+    after a reconnect are found among those handled before.
     """
-    live = frames.filter(~F.col("frame").contains("ping"))
-    distinct = live.withWatermark("received_at", dedup_delay).dropDuplicates(["frame_id", "received_at"])
-    routed = frame_ops.routed(distinct)
+    live = frames.filter(~FR.contains_ping(F.col("frame")))
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = not_handled(batch, f"{tables_path}/handled", batch_id)
+        routed = frame_ops.routed(new).withColumn("value", FR.first_trade_text(F.col("frame"))).drop("_json").persist()
         try:
-            bad = df.filter(F.col("route") == "malformed").select("frame_id", "received_at", "frame")
-            if not bad.isEmpty():
-                write_batch_partition(bad, quarantine_path, batch_id)
-            others = df.filter(F.col("route") != "trade").select("frame_id", "received_at", "route", "msg_type")
-            if not others.isEmpty():
-                write_batch_partition(others, routing_log_path, batch_id)
-            trades = df.filter(F.col("route") == "trade").select(
-                "frame_id", F.to_json(FR.first_trade(F.col("_json"))).alias("value")
-            )
-            if not trades.isEmpty():
-                publish(trades, batch_id)
+            if routed.isEmpty():
+                return
+            bad = routed.filter(F.col("route") == FR.MALFORMED).select("frame_id", "received_at", "frame")
+            write_batch_partition(bad, f"{tables_path}/quarantine", batch_id)
+            others = routed.filter(F.col("route") != FR.TRADE).select("frame_id", "received_at", "route", "msg_type")
+            write_batch_partition(others, f"{tables_path}/routing_log", batch_id)
+            publish(routed.filter(F.col("route") == FR.TRADE).select("frame_id", "value"), batch_id)
+            ids = routed.select("frame_id", "arrival_date", F.lit(batch_id).cast("long").alias("batch_id"))
+            writer = ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("arrival_date", "batch_id").parquet(f"{tables_path}/handled")
         finally:
-            df.unpersist()
+            routed.unpersist()
 
-    return _start(routed.writeStream.outputMode("append").foreachBatch(handle), checkpoint, trigger, "feed")
+    return _start(live.writeStream.outputMode("append").foreachBatch(handle), checkpoint, trigger, "feed")
 
 
 # ---------------------------------------------------------------- the job
@@ -270,36 +301,32 @@ def stream_job(
     wire: DataFrame,
     warehouse_write: Callable[[DataFrame, int], None],
     summary_publish: Callable[[DataFrame, int], None],
-    checkpoint_root: str,
+    work_path: str,
     on_error: str = "fail",
     console: bool = True,
     trigger: dict | None = None,
-    summary_state_path: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the console, warehouse and summary queries on one trade-topic source.
 
-    The queries are independent (each reads the source itself and keeps
-    its own checkpoint under ``checkpoint_root``); see :func:`await_any`.
-    With ``summary_state_path`` the summary keeps its state as (symbol,
-    tag) partials in a table there (:func:`summary_state_query`) instead of
-    Spark's update-mode aggregation; the published rows are the same.
+    The queries are independent: each reads the source itself and keeps its
+    own checkpoint under ``work_path``, where the summary's totals lie too.
+    See :func:`await_any`.
     """
+    wire.sparkSession.streams.resetTerminated()
     trades = trades_from_topic(wire)
-    queries = []
-    if console:
-        queries.append(console_query(trades, trigger=trigger))
-    queries.append(warehouse_query(trades, warehouse_write, f"{checkpoint_root}/warehouse", on_error, trigger=trigger))
-    if summary_state_path is None:
-        queries.append(summary_topic_query(trades, summary_publish, f"{checkpoint_root}/summary", trigger))
-    else:
-        queries.append(
-            summary_state_query(trades, summary_state_path, summary_publish, f"{checkpoint_root}/summary", trigger)
-        )
+    queries = [console_query(trades, trigger=trigger)] if console else []
+    queries.append(warehouse_query(trades, warehouse_write, f"{work_path}/warehouse", on_error, trigger=trigger))
+    queries.append(
+        summary_topic_query(trades, summary_publish, f"{work_path}/summary_totals", f"{work_path}/summary", trigger)
+    )
     return queries
 
 
 def await_any(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until one query ends, then stop the others; re-raise its failure."""
+    """Block until one query ends, then stop the others; re-raise its failure.
+
+    Queries that ended before :func:`stream_job` started these do not count.
+    """
     try:
         spark.streams.awaitAnyTermination()
     finally:
@@ -317,59 +344,3 @@ def await_all(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-
-
-
-# ---------------------------------------------------------------- bounded summary
-
-
-def summary_state_query(
-    trades: DataFrame,
-    state_path: str,
-    publish: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """The running summary with state bounded by distinct (symbol, tag) pairs.
-
-    The streaming aggregation of :func:`running_summary` keeps every tag of
-    a symbol in its state.  Here each micro-batch is reduced to mergeable
-    (symbol, tag) partials, merged into a state table written as version
-    ``batch_id``, and the full summary rows of the symbols the batch touched
-    are published.  A replayed batch finds its version already written and
-    publishes the same rows again, so the state never counts a batch twice.
-    Published rows equal those of :func:`summary_topic_query`.
-    """
-    from tickflow.operators import summary as summ
-    from tickflow.sinks.tables import read_if_present
-
-    def version(spark, v: int) -> DataFrame | None:
-        return read_if_present(spark, f"{state_path}/version={v}")
-
-    def previous(spark, batch_id: int) -> DataFrame | None:
-        # Batches are applied in order, so the last state is usually the
-        # previous batch's; only after empty batches is the history listed.
-        last = version(spark, batch_id - 1)
-        if last is not None or batch_id == 0:
-            return last
-        table = read_if_present(spark, state_path)
-        if table is None:
-            return None
-        v = table.filter(F.col("version") < batch_id).agg(F.max("version")).collect()[0][0]
-        return None if v is None else version(spark, v)
-
-    def apply(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        if version(spark, batch_id) is None:
-            batch_state = summ.summary_state(df)
-            prior = previous(spark, batch_id)
-            merged = batch_state if prior is None else summ.merge_states(prior, batch_state)
-            merged.withColumn("version", F.lit(batch_id)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("version").parquet(state_path)
-        current = version(spark, batch_id)
-        touched = df.select("s").distinct()
-        changed = current.join(touched, current["s"].eqNullSafe(touched["s"]), "left_semi")
-        publish(as_json_records(summ.finish_summary(changed)), batch_id)
-
-    return _start(trades.writeStream.outputMode("append").foreachBatch(apply), checkpoint, trigger, "summary_state")
