@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPREAD = 12
+#: The largest tables of Poisson probabilities, in numbers of 8 bytes, that are sent to every task.
+BROADCAST_ENTRIES = 1 << 20
 
 
 def log_factorial(n: Column) -> Column:
@@ -79,6 +81,9 @@ def mix_sources(
     rates = source_rates(docs, source_col, weights, flatten, total).where("rate > 0").select(
         F.struct("source", "rate", poisson_table(F.col("rate")).alias("table")).alias("mix_rate"), F.col("source").alias("mix_source")
     )
+    rates = rates.checkpoint()
+    if (rates.agg(F.sum(F.size("mix_rate.table.below"))).first()[0] or 0) <= BROADCAST_ENTRIES:
+        rates = F.broadcast(rates)
     joined = docs.join(rates, docs[source_col].eqNullSafe(rates["mix_source"]))
     draw = (F.shiftrightunsigned(F.xxhash64(docs[id_col], F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     table = F.col("mix_rate")["table"]
