@@ -1,8 +1,11 @@
 import datetime as dt
+import json
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from tests import bruteforce as bf
-from tickflow.operators import history, quality, reference, sketches, summary
+from tickflow.operators import history, quality, reference, sketches, trends
 from tickflow.operators.decode import decode_trades
 
 DAY_MS = 86_400_000
@@ -182,3 +185,30 @@ def test_cleaned_history_keeps_each_trade_once(spark):
     clean = history.cleaned_history(hist)
     assert clean.count() == 4
     assert history.cleaned_history(clean).count() == 4
+
+
+def test_payload_fields_match_rule(spark, odd):
+    names = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    want = {}
+    for row in bf.read_rows(odd, "trade_wire"):
+        text = bf.payload_text(row["value"]) or ""
+        try:
+            found, _ = json.JSONDecoder().raw_decode(text[text.index("{") :])
+        except ValueError:
+            continue
+        for key, value in found.items():
+            entry = want.setdefault((key, names.get(type(value), "number")), [])
+            entry.append(row["timestamp"].replace(tzinfo=None))
+    got = {(r.field, r.type): (r.records, r.first_timestamp, r.last_timestamp) for r in quality.payload_fields(spark.read.parquet(f"{odd}/trade_wire.parquet")).collect()}
+    assert {key: n for key, (n, *_) in got.items()} == {key: len(times) for key, times in want.items()}
+
+
+def test_live_volume_beside_its_usual_level(spark):
+    """Made-up trades: two past dates at 14:00 and one at 15:00."""
+    day, hour = 86_400_000, 3_600_000
+    past = [(None, 1.0, "A", n * day + 14 * hour + at, v) for n, at, v in ((1, 0, 10.0), (1, 5, 20.0), (1, 5, 20.0), (2, 9, 10.0), (3, hour, 7.0))]
+    history_rows = spark.createDataFrame(past + [(None, 1.0, "A", None, 1.0)], "c array<string>, p double, s string, t long, v double")
+    live = spark.createDataFrame([("A", 40.0, 10 * 86400 + 14 * 3600 + 59), ("A", 20.0, 10 * 86400 + 14 * 3600), ("B", 1.0, 0)], "s string, v double, at long")
+    live = live.withColumn("timestamp", F.timestamp_seconds("at"))
+    got = {r.s: (r.volume, r.usual_volume, r.days, r.ratio) for r in trends.live_volume_vs_history(live, history_rows).collect()}
+    assert got == {"A": (60.0, 20.0, 2, 3.0), "B": (1.0, None, 0, None)}

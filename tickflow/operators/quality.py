@@ -7,6 +7,8 @@ as little as possible: counts are pre-aggregated per (day, symbol) or per
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tickflow.functions import decode as D
 from tickflow.functions.timeutil import utc_date_of_timestamp, utc_hour
 from tickflow.operators.decode import decode_trades
 from tickflow.operators.reference import listed_symbols
-from tickflow.schemas import TRADE_FIELDS
+from tickflow.schemas import TRADE_FIELDS, WIRE_ID
 
 # Plausible trade times: epoch milliseconds in [2026-01-01, 2027-01-01) UTC.
 PLAUSIBLE_FROM_MS = 1_767_225_600_000
@@ -36,12 +38,37 @@ def first_copies(wire: DataFrame) -> DataFrame:
     firsts = wire.filter(F.col("value").isNotNull()).groupBy("value").agg(
         F.min(F.struct("timestamp", "partition", "offset", "topic")).alias("_first")
     )
-    return firsts.select("_first.topic", "_first.partition", "_first.offset", "value")
+    return firsts.select("_first.*", "value")
 
 
-def trade_dedup(wire: DataFrame) -> DataFrame:
+def trade_dedup(wire: DataFrame, keep: Sequence[str] = tuple(WIRE_ID)) -> DataFrame:
     """The first copy of each distinct value, decoded; redelivered copies are dropped."""
-    return decode_trades(first_copies(wire))
+    return decode_trades(first_copies(wire), keep)
+
+
+def payload_fields(wire: DataFrame) -> DataFrame:
+    """The top-level keys of the records' JSON objects by type of value, with counts and record times.
+
+    The object begins at the first ``{``, has no length limit, and what
+    follows it is ignored. Of a key that an object repeats, the last value
+    counts.
+    """
+    text = D.json_slice(D.payload_text(F.col("value")), max_chars=None)
+    entries = F.map_entries(F.from_json(text, "map<string,variant>"))
+    parsed = wire.where(F.col("value").isNotNull()).select("timestamp", entries.alias("_entries"))
+    keys = parsed.withColumn("_keys", F.transform("_entries", lambda entry: entry["key"]))
+    last = F.filter(
+        "_entries", lambda entry, at: ~F.array_contains(F.slice("_keys", at + 2, F.size("_keys")), entry["key"])
+    )
+    fields = keys.select("timestamp", F.explode(last).alias("_entry"))
+    kind = D.variant_kind(F.col("_entry.value"))
+    named = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+    label = F.when(kind.startswith("ARRAY"), "array").when(kind.startswith("OBJECT"), "object")
+    for name, short in named.items():
+        label = label.when(kind == name, short)
+    return fields.groupBy(F.col("_entry.key").alias("field"), label.otherwise("number").alias("type")).agg(
+        F.count("*").alias("records"), F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp")
+    )
 
 
 def warehouse_duplicate_rows(history: DataFrame) -> DataFrame:

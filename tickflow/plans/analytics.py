@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import bars, reference, sequence, sketches, summary
+from tickflow.operators import bars, quality, reference, sequence, sketches, summary, trends
 from tickflow.plans.decoding import decoded_wire
 from tickflow.sources import tables
 
@@ -102,3 +102,19 @@ def approx_distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols carrying more than 1% of decoded trades, from one sketch pass."""
     return sketches.heavy_hitter_symbols(decoded_wire(spark, data_dir), share=0.01)
+
+
+def moving_averages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily close with its simple and exponential ten-day averages."""
+    return trends.moving_averages(ohlcv_bars_daily(spark, data_dir))
+
+
+def notional_usd_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily notional in its own currency and in US dollars."""
+    return trends.notional_usd_daily(tables.trade_history(spark, data_dir), tables.listings(spark, data_dir))
+
+
+def live_volume_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's hourly volume on the topic beside its usual volume at that hour."""
+    live = quality.trade_dedup(tables.trade_wire(spark, data_dir), ["timestamp"])
+    return trends.live_volume_vs_history(live, tables.trade_history(spark, data_dir))

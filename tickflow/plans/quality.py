@@ -62,3 +62,8 @@ def timestamp_unit_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_symbols_hourly_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct trading symbols per arrival hour."""
     return sketches.active_symbols_hourly(_decoded_with_time(spark, data_dir))
+
+
+def trade_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON keys that trade-topic records carry, by type of value."""
+    return quality.payload_fields(tables.trade_wire(spark, data_dir))
