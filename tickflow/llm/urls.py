@@ -19,7 +19,7 @@ NUMBER, OTHER = "<number>", "<other>"
 
 #: Names of gambling, adult, advertising and tracking hosts, from which the classifier starts.
 UNWANTED_WORDS = (
-    "ad", "ads", "adserver", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "lottery", "malware", "phishing",
+    "ad", "ads", "adserver", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "lottery", "malware", "pharmacy", "phishing", "pills",
     "poker", "porn", "roulette", "sex", "slots", "spam", "tracker", "tracking", "warez", "xxx",
 )
 #: Common parts of host names and paths that running text lacks.
@@ -94,9 +94,12 @@ def word_splitter(costs: dict[str, float], unknown: float) -> Callable[[str], tu
 
 
 def url_tokens(host: str, path: str, split: Callable[[str], tuple[str, ...]]) -> list[str]:
-    """The words of the host's names and of the path; numbers are one token, host and path are told apart."""
+    """The words of the host's names and of the path; numbers are one token, host and path are told apart.
+
+    Letters that belong to no word say nothing about a url and are left out.
+    """
     found = [("host", name) for name in re.findall(r"[^\W\d_]+|\d+", host)] + [("path", name) for name in re.findall(r"[^\W\d_]+|\d+", path.lower())]
-    return [f"{place} {word}" for place, name in found for word in ((NUMBER,) if name[0].isdigit() else split(name))]
+    return [f"{place} {word}" for place, name in found for word in ((NUMBER,) if name[0].isdigit() else split(name)) if word != OTHER]
 
 
 def word_costs(pages: DataFrame, html_col: str, max_words: int) -> dict[str, float]:
@@ -122,25 +125,27 @@ def fit_url_model(pages: DataFrame, url_col: str = "url", html_col: str = "html"
     """
     costs = word_costs(pages, html_col, max_words)
     unknown = 2 * max(costs.values())
+    unwanted = {f"host {word}" for word in UNWANTED_WORDS}
 
     @F.arrow_udf("struct<unwanted:boolean,tokens:array<string>>")
     def example(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         split = word_splitter(costs, unknown)
         tokens = [url_tokens(host.as_py(), path.as_py(), split) for host, path in zip(hosts, paths)]
-        marks = {f"host {word}" for word in UNWANTED_WORDS}
         return pa.StructArray.from_arrays(
-            [pa.array([not marks.isdisjoint(row) for row in tokens], pa.bool_()), pa.array(tokens, pa.list_(pa.string()))], ["unwanted", "tokens"]
+            [pa.array([not unwanted.isdisjoint(row) for row in tokens], pa.bool_()), pa.array(tokens, pa.list_(pa.string()))], ["unwanted", "tokens"]
         )
 
-    examples = pages.select(example(url_host(F.col(url_col)), url_path(F.col(url_col))).alias("url")).select("url.unwanted", F.explode(F.concat("url.tokens", F.array(F.lit("")))).alias("token"))
+    urls = pages.select(example(url_host(F.col(url_col)), url_path(F.col(url_col))).alias("url"))
+    # The empty token counts the urls themselves.
+    examples = urls.select("url.unwanted", F.explode(F.concat("url.tokens", F.array(F.lit("")))).alias("token"))
     counts = {(row["unwanted"], row["token"]): row["count"] for row in examples.groupBy("unwanted", "token").count().collect()}
-    tokens = {token for _, token in counts if token} | {f"host {word}" for word in UNWANTED_WORDS}
+    tokens = {token for _, token in counts if token} | unwanted
     sums = {side: sum(n for (kind, token), n in counts.items() if kind == side and token) + smoothing * len(tokens) for side in (True, False)}
 
     def odds(token: str) -> float:
-        seen = token.removeprefix("host ") in UNWANTED_WORDS and (True, token) not in counts
-        blocked = counts.get((True, token), 0) + smoothing * (1 + seen)
-        return math.log(blocked / sums[True]) - math.log((counts.get((False, token), 0) + smoothing) / sums[False])
+        # No allowed example has an unwanted word, so its absence there is certain rather than chance.
+        least = smoothing * (0.01 if token in unwanted else 1)
+        return math.log((counts.get((True, token), 0) + smoothing) / sums[True]) - math.log((counts.get((False, token), 0) + least) / sums[False])
 
     prior = math.log((counts.get((True, ""), 0) + smoothing) / (counts.get((False, ""), 0) + smoothing))
     return UrlModel(costs, unknown, {token: odds(token) for token in tokens}, prior)
