@@ -21,7 +21,8 @@ def test_variants_of_a_licence_match(spark):
 
 def test_known_texts_differ(spark):
     known = known_licences(spark)
-    assert known.select(canonical_units(F.col("text"))[0].alias("c")).distinct().count() == known.count() >= 14
+    whole = canonical_units(known.withColumnRenamed("licence", "key")).where("line = 0")
+    assert whole.select("unit").distinct().count() == known.count() >= 14
 
 
 def test_notices_are_found_where_they_stand(spark, sf001):

@@ -32,6 +32,10 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+COPYRIGHT_LINES = (
+    r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©|<year>|\[year\])[^\n]*$|all rights reserved\.?"
+)
+
 #: One-line notices by which texts state a licence, with its SPDX identifier.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -47,14 +51,28 @@ NOTICES = (
 )
 
 
-def canonical_text(text: Column) -> Column:
-    """Lower-case words with single blanks, without copyright lines and punctuation, in one spelling."""
-    plain = F.lower(text)
-    plain = F.regexp_replace(plain, r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©|<year>|\[year\])[^\n]*$|all rights reserved\.?", " ")
-    plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
-    for spelling, standard in EQUIVALENT_SPELLINGS.items():
-        plain = F.replace(plain, F.lit(f" {spelling} "), F.lit(f" {standard} "))
-    return F.trim(plain)
+def one_spelling(text: Column, spellings: dict[str, str]) -> Column:
+    for spelling, standard in spellings.items():
+        text = F.replace(text, F.lit(f" {spelling} "), F.lit(f" {standard} "))
+    return text
+
+
+def canonical_units(texts: DataFrame) -> DataFrame:
+    """``key``, ``line`` and ``unit``: the canonical form of each text (line 0), then of its lines if it has several.
+
+    ``texts`` has ``key`` and ``text``. A canonical form is lower-case words
+    with single blanks, without copyright lines and punctuation, in one
+    spelling. Each step has its own projection, so that it runs once a text.
+    """
+    plain = F.regexp_replace(F.lower("text"), COPYRIGHT_LINES, " ")
+    plain = F.replace(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), F.lit("\n"), F.lit(" \n "))
+    words = texts.select("key", one_spelling(F.concat(F.lit(" "), plain, F.lit(" ")), EQUIVALENT_SPELLINGS).alias("words"))
+    lines = words.select("key", F.transform(F.split("words", "\n"), lambda line: F.trim(line)).alias("lines"))
+    phrases = {spelling: standard for spelling, standard in EQUIVALENT_SPELLINGS.items() if " " in spelling}
+    whole = F.concat(F.lit(" "), F.array_join(F.filter("lines", lambda line: line != ""), " "), F.lit(" "))
+    units = lines.select("key", "lines", F.array(F.trim(one_spelling(whole, phrases))).alias("whole"))
+    every = F.when(F.size("lines") > 1, F.concat("whole", "lines")).otherwise(F.col("whole"))
+    return units.select("key", F.posexplode(every).alias("line", "unit")).where("unit <> ''")
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -75,12 +93,9 @@ def find_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id",
     and one known by several names gives a row for each. Repeated
     documents give repeated rows. An empty table gives no rows.
     """
-    def digests(rows: DataFrame, text: Column) -> DataFrame:
-        canonical = rows.withColumn("canonical", canonical_text(text)).where("canonical <> ''")
-        return canonical.withColumn("digest", F.sha2("canonical", 256))
-
-    known = digests(licences, F.col("text")).select("digest", "licence").distinct()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    parts = F.when(F.instr("text", "\n") > 0, F.concat(F.array("text"), F.split("text", "\n"))).otherwise(F.array(F.col("text")))
-    units = texts.select("id", F.posexplode(parts).alias("line", "unit"))
-    return digests(units, F.col("unit")).join(known, "digest").select(F.col("id").alias(id_col), "line", "licence")
+    def digests(rows: DataFrame, key: str, text: str) -> DataFrame:
+        units = canonical_units(rows.select(F.col(key).alias("key"), F.col(text).alias("text")))
+        return units.select("key", "line", F.sha2("unit", 256).alias("digest"))
+
+    known = digests(licences, "licence", "text").where("line = 0").select("digest", F.col("key").alias("licence")).distinct()
+    return digests(docs, id_col, text_col).join(known, "digest").select(F.col("key").alias(id_col), "line", "licence")
