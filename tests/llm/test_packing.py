@@ -28,6 +28,7 @@ def test_pieces_fill_their_class(tokens, capacity):
 def test_chunks_give_the_tokenizers_ids():
     tokenizer, chunks = Tokenizer.from_file(PATH), ChunkTokenizer(PATH)
     texts = ["", " ", "Hello  world's\nend", "á é\x1cx　y ΑΣ ΑΣ. İ", "<|endoftext|> x<|startoftext|>", "1234 don't!!", "漢字かな 🙂 " * 50, "Straße, ŒUVRE. Ñandú Ǆ ŉ İstanbul ſ K ª x. ., .", "zażółć GĘŚLĄ jaźń " * 3]
+    texts += ["in,&&& it's'' a'''s 'd'. x'll' foo_ _. $5. <|x|>. a<|endoftext|> b'.", "é... É!? don't... 's 's. a's."]
     letters = [chr(point) for point in range(0x250)]
     texts += [f"{a}{b}x {b}" for a, b in zip(letters, letters[7:])] + ["".join(letters)]
     for text in texts:

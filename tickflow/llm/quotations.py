@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tickflow.llm.components import connected_components
-
 QUOTE_MARKS = re.compile(r"(?:[ \t]*>)+[ \t]?")
 ATTRIBUTION = re.compile(r"[^\n]{0,200}\b(?:wrote|schrieb|a écrit|escribió)\s?:\s*", re.IGNORECASE)
 PASSAGE = pa.struct([("level", pa.int32()), ("hash", pa.int64())])
@@ -62,12 +60,30 @@ def latest_originals(passages: DataFrame, stretch: int) -> DataFrame:
     cut = passages.withColumn("stretch", F.floor(F.col("id") / stretch))
     inside = Window.partitionBy("hash", "stretch").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("hash").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    last = cut.groupBy("hash", "stretch").agg(F.max(own).alias("last")).select("hash", "stretch", F.max("last").over(earlier).alias("before"))
+    last = cut.groupBy("hash", "stretch").agg(F.max(own).alias("last"))
+    last = last.select("hash", "stretch", F.max("last").over(earlier).alias("before"))
     return cut.withColumn("within", F.max(own).over(inside)).where("level > 0").join(last, ["hash", "stretch"]).select(
         "id", "level", F.coalesce("within", "before").alias("source")
     )
 
 
+def first_messages(parents: DataFrame) -> DataFrame:
+    """``id`` and ``root``, the message at which the chain of parents begins.
+
+    Each round doubles how far the messages that have not found it yet see,
+    so a conversation of n replies in a row takes log n rounds, written to
+    the checkpoint folder.
+    """
+    links = parents.select("id", F.col("parent_id").alias("root"), F.lit(True).alias("open"))
+    while not links.where("open").isEmpty():
+        above = links.select(F.col("id").alias("root"), F.col("root").alias("higher"))
+        further = links.where("open").join(above, "root", "left").select(
+            "id", F.coalesce("higher", "root").alias("root"), F.col("higher").isNotNull().alias("open")
+        )
+        links = links.where("not open").unionByName(further).checkpoint()
+    return links.select("id", "root")
+
+
 def link_quotations(
     messages: DataFrame, id_col: str = "message_id", role_col: str = "role", text_col: str = "text", stretch: int = 10_000
 ) -> DataFrame:
@@ -85,13 +101,19 @@ def link_quotations(
     stay, with the same parent; rows with a null id stay alone, their
     conversation null. An empty table gives no rows.
     """
-    parsed = messages.select(F.col(id_col).alias("id"), F.col(role_col).alias("role"), parsed_message(text_col).alias("parsed")).checkpoint()
-    passages = parsed.where("id is not null").select("id", F.explode("parsed.passages").alias("passage")).select("id", "passage.level", "passage.hash").distinct()
+    parsed = messages.select(
+        F.col(id_col).alias("id"), F.col(role_col).alias("role"), parsed_message(text_col).alias("parsed")
+    ).checkpoint()
+    passages = parsed.where("id is not null").select("id", F.explode("parsed.passages").alias("passage"))
+    passages = passages.select("id", "passage.level", "passage.hash").distinct()
     sources = latest_originals(passages, stretch).where("source is not null")
     nearest = F.struct((-F.col("level")).alias("level"), F.col("source"))
     parents = sources.groupBy("id").agg(F.max(nearest)["source"].alias("parent_id")).checkpoint()
-    roots = connected_components(parents.select(F.col("id").alias("high"), F.col("parent_id").alias("low")))
-    found = parsed.join(parents, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left")
+    found = parsed.join(parents, "id", "left").join(first_messages(parents), "id", "left")
     return found.select(
-        F.coalesce("root", "id").alias("conversation_id"), F.col("id").alias(id_col), "parent_id", F.col("role").alias(role_col), F.col("parsed.own_text").alias("text")
+        F.coalesce("root", "id").alias("conversation_id"),
+        F.col("id").alias(id_col),
+        "parent_id",
+        F.col("role").alias(role_col),
+        F.col("parsed.own_text").alias("text"),
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from functools import cache
 
 import numpy as np
@@ -17,7 +18,6 @@ from tokenizers import Tokenizer
 
 MOST_CHUNKS = 500_000
 MOST_WORDS = 1_000_000
-MARKS = (".", ",")
 WORD_END = "\0"
 #: Byte-level vocabularies write these bytes as their own character, the others as characters from 256 on.
 PRINTABLE_BYTES = (*range(33, 127), *range(161, 173), *range(174, 256))
@@ -68,15 +68,16 @@ class ChunkTokenizer:
         self.tokenizer, self.word_encoder = Tokenizer.from_file(path), WordEncoder(path)
         self.chunks: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
-        self.marks = {"": b""} | {
-            mark: np.array(self.tokenizer.encode(mark, add_special_tokens=False).ids, "<u4").tobytes() for mark in MARKS
-        }
+        self.marks: dict[str, bytes] = {"": b""}
+
+    def whole(self, chunk: str) -> bytes:
+        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
 
     def parts(self, chunk: str) -> tuple[str, str | None]:
-        """A chunk as a plain lower-case word and the mark after it, or whole with None."""
-        word, mark = (chunk[:-1], chunk[-1]) if chunk.endswith(MARKS) else (chunk, "")
-        word = word.lower()
-        return (word, mark) if word in self.words or is_plain(word) else (chunk, None)
+        """A chunk as a plain lower-case word and the punctuation after it, or whole with None."""
+        word = chunk.rstrip(string.punctuation)
+        lower = word.lower()
+        return (lower, chunk[len(word) :]) if lower in self.words or is_plain(lower) else (chunk, None)
 
     def learn(self, chunks: list[str]) -> dict[str, bytes]:
         """The ids of chunks not met before, which are kept."""
@@ -84,17 +85,17 @@ class ChunkTokenizer:
             self.chunks.clear()
         if len(self.words) > MOST_WORDS:
             self.words.clear()
+        if len(self.marks) > MOST_CHUNKS:
+            self.marks = {"": b""}
         split = [self.parts(chunk) for chunk in chunks]
         plain = list({word for word, mark in split if mark is not None and word not in self.words})
         self.words.update(zip(plain, self.word_encoder.encode(plain)))
-        whole = [chunk for chunk, mark in split if mark is None]
+        for mark in {mark for _, mark in split if mark is not None}.difference(self.marks):
+            self.marks[mark] = self.whole(mark)
         learnt = {
-            chunk: np.array(found.ids, "<u4").tobytes()
-            for chunk, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False))
+            chunk: self.whole(chunk) if mark is None else self.words[word] + self.marks[mark]
+            for chunk, (word, mark) in zip(chunks, split)
         }
-        for chunk, (word, mark) in zip(chunks, split):
-            if mark is not None:
-                learnt[chunk] = self.words[word] + self.marks[mark]
         self.chunks.update(learnt)
         return learnt
 
