@@ -101,7 +101,8 @@ def fit_language_model(
                 "n": pa.array(np.append(total[full], documents[lang]), pa.int64()),
             })
 
-    counts = sample.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    parts = sample.mapInArrow(count, "lang string, bucket long, n long")
+    counts = parts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     names = counts["lang"].to_pylist()
     languages = tuple(sorted(set(names)))
     column = {lang: at for at, lang in enumerate(languages)}
@@ -119,7 +120,7 @@ def score_text(model: LanguageModel, text: str | None) -> tuple[str, float]:
         return UNDETERMINED, 0.0
     total = model.priors.copy()
     for found in blocks(text):
-        total += np.bincount(found, minlength=1 << BUCKET_BITS) @ model.weights if len(found) > 1 << BUCKET_BITS else model.weights[found].sum(axis=0, dtype=np.float64)
+        total += model.weights[found].sum(axis=0, dtype=np.float64)
     odds = np.exp(total - total.max())
     best = int(odds.argmax())
     return model.languages[best], float(odds[best] / odds.sum())

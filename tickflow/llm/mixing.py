@@ -28,26 +28,35 @@ def poisson_table(mean: Column) -> Column:
     low = F.floor(mean - width)
     first = F.when(low >= 10, low).otherwise(0)
     start = F.struct(
-        (first * F.log(mean) - mean - log_factorial(first.cast("double"))).alias("log_p"), F.lit(0.0).alias("sum"), F.array().cast("array<double>").alias("below")
+        (first * F.log(mean) - mean - log_factorial(first.cast("double"))).alias("log_p"),
+        F.lit(0.0).alias("sum"),
+        F.array().cast("array<double>").alias("below"),
     )
 
     def add(state: Column, n: Column) -> Column:
         total = state["sum"] + F.exp(state["log_p"])
         return F.struct(
-            (state["log_p"] + F.log(mean) - F.log(n + 1.0)).alias("log_p"), total.alias("sum"), F.concat(state["below"], F.array(total)).alias("below")
+            (state["log_p"] + F.log(mean) - F.log(n + 1.0)).alias("log_p"),
+            total.alias("sum"),
+            F.concat(state["below"], F.array(total)).alias("below"),
         )
 
     below = F.aggregate(F.sequence(first, F.ceil(mean + width)), start, add, lambda state: state["below"])
     return F.struct(first.cast("long").alias("first"), below.alias("below"))
 
 
-def source_rates(docs: DataFrame, source_col: str, weights: dict[str, float] | None, flatten: float, total: int | None) -> DataFrame:
+def source_rates(
+    docs: DataFrame, source_col: str, weights: dict[str, float] | None, flatten: float, total: int | None
+) -> DataFrame:
     """``source`` and ``rate``: how often a document of the source must appear on average."""
     sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.count("*").alias("n"))
     if weights is None:
         wanted = sizes.withColumn("weight", F.pow("n", F.lit(flatten)))
     else:
-        pairs = [F.struct(F.lit(source).alias("source"), F.lit(float(weight)).alias("weight")) for source, weight in weights.items()]
+        pairs = [
+            F.struct(F.lit(source).alias("source"), F.lit(float(weight)).alias("weight"))
+            for source, weight in weights.items()
+        ]
         listed = F.filter(F.array(*pairs), lambda pair: pair["source"].eqNullSafe(F.col("source").cast("string")))
         wanted = sizes.withColumn("weight", F.coalesce(F.get(listed, F.lit(0))["weight"], F.lit(0.0)))
     sums = wanted.agg(F.sum("n").alias("n"), F.sum("weight").alias("weight")).first()
@@ -79,7 +88,8 @@ def mix_sources(
     ``copy`` counts a document's copies from 0. An empty table gives no rows.
     """
     rates = source_rates(docs, source_col, weights, flatten, total).where("rate > 0").select(
-        F.struct("source", "rate", poisson_table(F.col("rate")).alias("table")).alias("mix_rate"), F.col("source").alias("mix_source")
+        F.struct("source", "rate", poisson_table(F.col("rate")).alias("table")).alias("mix_rate"),
+        F.col("source").alias("mix_source"),
     )
     rates = rates.checkpoint()
     if (rates.agg(F.sum(F.size("mix_rate.table.below"))).first()[0] or 0) <= BROADCAST_ENTRIES:

@@ -52,11 +52,13 @@ def build_index(
         values = values[first[nodes]]
         layers = build_graph(level_vectors(values))
         return pa.table({
-            "shard": pa.array([key[0].as_py()] * len(nodes), pa.int32()), "node": pa.array(range(len(nodes)), pa.int32()),
+            "shard": pa.array([key[0].as_py()] * len(nodes), pa.int32()),
+            "node": pa.array(range(len(nodes)), pa.int32()),
             "ids": pa.array([members[node] for node in nodes], pa.list_(pa.int64())),
             "vector": pa.array(list(values), pa.list_(pa.float64())),
             "layers": pa.array(
-                [[layer[node] for layer in reversed(layers) if node < len(layer)] for node in range(len(nodes))], pa.list_(pa.list_(pa.int32()))
+                [[layer[node] for layer in reversed(layers) if node < len(layer)] for node in range(len(nodes))],
+                pa.list_(pa.list_(pa.int32())),
             ),
         })
 
@@ -74,7 +76,12 @@ def flat_layers(column: pa.ChunkedArray) -> list[np.ndarray]:
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", neighbours: int = 20, block_rows: int = 50_000
+    index: DataFrame,
+    queries: DataFrame,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    neighbours: int = 20,
+    block_rows: int = 50_000,
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's nearest rows of the index.
 
@@ -96,7 +103,8 @@ def search_index(
             values, ids, members = matrix(table["vector"]), asked["id"].to_numpy(), table["ids"].to_pylist()
             wanted = matrix(asked["vector"])
             points = level_vectors(values)
-            near = search_graph(points, flat_layers(table["layers"]), np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32))
+            levelled = np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32)
+            near = search_graph(points, flat_layers(table["layers"]), levelled)
             for query, vector, nodes in zip(ids.tolist(), wanted, near):
                 nodes = nodes[nodes >= 0]
                 scores = (values[nodes] * vector).sum(axis=1)
@@ -120,5 +128,8 @@ def search_index(
     best = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("away"), "vec_id")))
     ranked = found.groupBy("query_id").agg(F.slice(best, 1, neighbours).alias("best"))
     return ranked.select("query_id", F.posexplode("best").alias("at", "hit")).select(
-        "query_id", (F.col("at") + 1).cast("int").alias("rank"), F.col("hit.vec_id").alias("vec_id"), (-F.col("hit.away")).alias("score")
+        "query_id",
+        (F.col("at") + 1).cast("int").alias("rank"),
+        F.col("hit.vec_id").alias("vec_id"),
+        (-F.col("hit.away")).alias("score"),
     )

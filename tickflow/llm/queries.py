@@ -90,7 +90,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     general = F.filter("found", lambda span: span["kind"].isin(kinds))
-    return found.select("doc_id", *map(counted, kinds), F.sha2(listed(general), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+    digest = F.sha2(listed(general), 256).alias("base_sha256")
+    return found.select("doc_id", *map(counted, kinds), digest, listed(F.col("found")).alias("spans"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

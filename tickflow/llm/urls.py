@@ -19,11 +19,15 @@ NUMBER, OTHER = "<number>", "<other>"
 
 #: Names of gambling, adult, advertising and tracking hosts, from which the classifier starts.
 UNWANTED_WORDS = (
-    "ad", "ads", "adserver", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "lottery", "malware", "pharmacy", "phishing", "pills",
+    "ad", "ads", "adserver", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "lottery",
+    "malware", "pharmacy", "phishing", "pills",
     "poker", "porn", "roulette", "sex", "slots", "spam", "tracker", "tracking", "warez", "xxx",
 )
 #: Common parts of host names and paths that running text lacks.
-NEUTRAL_WORDS = ("blog", "com", "example", "free", "html", "index", "net", "news", "online", "org", "shop", "site", "track", "web", "win", "www")
+NEUTRAL_WORDS = (
+    "blog", "com", "example", "free", "html", "index", "net", "news", "online", "org", "shop", "site", "track", "web",
+    "win", "www",
+)
 
 
 @dataclass(frozen=True)
@@ -80,7 +84,9 @@ def word_splitter(costs: dict[str, float], unknown: float) -> Callable[[str], tu
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             options = [
-                (best[start][0] + costs[name[start:end]], start) for start in range(max(0, end - LONGEST_WORD), end) if name[start:end] in costs
+                (best[start][0] + costs[name[start:end]], start)
+                for start in range(max(0, end - LONGEST_WORD), end)
+                if name[start:end] in costs
             ]
             best.append(min([*options, (best[end - 1][0] + unknown, end - 1)]))
         words, end = [], len(name)
@@ -98,8 +104,13 @@ def url_tokens(host: str, path: str, split: Callable[[str], tuple[str, ...]]) ->
 
     Letters that belong to no word say nothing about a url and are left out.
     """
-    found = [("host", name) for name in re.findall(r"[^\W\d_]+|\d+", host)] + [("path", name) for name in re.findall(r"[^\W\d_]+|\d+", path.lower())]
-    return [f"{place} {word}" for place, name in found for word in ((NUMBER,) if name[0].isdigit() else split(name)) if word != OTHER]
+    return [
+        f"{place} {word}"
+        for place, text in (("host", host), ("path", path.lower()))
+        for name in re.findall(r"[^\W\d_]+|\d+", text)
+        for word in ((NUMBER,) if name[0].isdigit() else split(name))
+        if word != OTHER
+    ]
 
 
 def word_costs(pages: DataFrame, html_col: str, max_words: int) -> dict[str, float]:
@@ -114,7 +125,9 @@ def word_costs(pages: DataFrame, html_col: str, max_words: int) -> dict[str, flo
     return {word: math.log(total / n) for word, n in top.items()}
 
 
-def fit_url_model(pages: DataFrame, url_col: str = "url", html_col: str = "html", max_words: int = 50_000, smoothing: float = 1.0) -> UrlModel:
+def fit_url_model(
+    pages: DataFrame, url_col: str = "url", html_col: str = "html", max_words: int = 50_000, smoothing: float = 1.0
+) -> UrlModel:
     """Learns word frequencies from all pages and token odds from all their urls.
 
     A url is an example of a blocked one if a word of its host is in
@@ -131,27 +144,32 @@ def fit_url_model(pages: DataFrame, url_col: str = "url", html_col: str = "html"
     def example(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         split = word_splitter(costs, unknown)
         tokens = [url_tokens(host.as_py(), path.as_py(), split) for host, path in zip(hosts, paths)]
-        return pa.StructArray.from_arrays(
-            [pa.array([not unwanted.isdisjoint(row) for row in tokens], pa.bool_()), pa.array(tokens, pa.list_(pa.string()))], ["unwanted", "tokens"]
-        )
+        marks = pa.array([not unwanted.isdisjoint(row) for row in tokens], pa.bool_())
+        return pa.StructArray.from_arrays([marks, pa.array(tokens, pa.list_(pa.string()))], ["unwanted", "tokens"])
 
     urls = pages.select(example(url_host(F.col(url_col)), url_path(F.col(url_col))).alias("url"))
     # The empty token counts the urls themselves.
     examples = urls.select("url.unwanted", F.explode(F.concat("url.tokens", F.array(F.lit("")))).alias("token"))
     counts = {(row["unwanted"], row["token"]): row["count"] for row in examples.groupBy("unwanted", "token").count().collect()}
     tokens = {token for _, token in counts if token} | unwanted
-    sums = {side: sum(n for (kind, token), n in counts.items() if kind == side and token) + smoothing * len(tokens) for side in (True, False)}
+    sums = {
+        side: sum(n for (kind, token), n in counts.items() if kind == side and token) + smoothing * len(tokens)
+        for side in (True, False)
+    }
 
     def odds(token: str) -> float:
         # No allowed example has an unwanted word, so its absence there is certain rather than chance.
         least = smoothing * (0.01 if token in unwanted else 1)
-        return math.log((counts.get((True, token), 0) + smoothing) / sums[True]) - math.log((counts.get((False, token), 0) + least) / sums[False])
+        blocked = (counts.get((True, token), 0) + smoothing) / sums[True]
+        return math.log(blocked) - math.log((counts.get((False, token), 0) + least) / sums[False])
 
     prior = math.log((counts.get((True, ""), 0) + smoothing) / (counts.get((False, ""), 0) + smoothing))
     return UrlModel(costs, unknown, {token: odds(token) for token in tokens}, prior)
 
 
-def judge_urls(pages: DataFrame, model: UrlModel, rules: tuple[UrlRule, ...] = (), id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, model: UrlModel, rules: tuple[UrlRule, ...] = (), id_col: str = "page_id", url_col: str = "url"
+) -> DataFrame:
     """The id column, ``host``, ``path``, ``rule``, ``verdict``, ``words`` and ``odds`` of every url.
 
     The longest fitting rule decides; ``rule`` is null where none fits, and

@@ -31,7 +31,8 @@ def with_codes(values: np.ndarray, terms: np.ndarray, levels: np.ndarray | int)
 
     That changes a value by less than one part in 10^10.
     """
-    codes = (terms[:, None].astype(np.uint64) + (np.asarray(levels).astype(np.uint64) << np.uint64(TERM_BITS)) + np.uint64(1)) * MIX
+    pairs = terms[:, None].astype(np.uint64) + (np.asarray(levels).astype(np.uint64) << np.uint64(TERM_BITS))
+    codes = (pairs + np.uint64(1)) * MIX
     mask = np.uint64((1 << CODE_BITS) - 1)
     return ((values.astype(np.float64).view(np.uint64) & ~mask) | (codes >> np.uint64(64 - CODE_BITS))).view(np.float64)
 
@@ -122,7 +123,8 @@ def dealt_in_stretches(rows: DataFrame, key: str, stretches: int) -> DataFrame:
         values = keys.to_numpy(zero_copy_only=False)
         own = np.searchsorted(bounds, values, side="right").tolist()
         return pa.array(
-            [[place, before[value]] if value in before else [place] for place, value in zip(own, values.tolist())], pa.list_(pa.int32())
+            [[place, before[value]] if value in before else [place] for place, value in zip(own, values.tolist())],
+            pa.list_(pa.int32()),
         )
 
     return rows.select("*", F.posexplode(places(F.col(key))).alias("guest", "stretch"))
@@ -156,7 +158,7 @@ def fingerprints_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: s
         before = None
         for batch in batches:
             found = []
-            for number, guest, stretch, text in zip(*(batch[name].to_pylist() for name in ("id", "guest", "stretch", "text"))):
+            for number, guest, stretch, text in zip(*(column.to_pylist() for column in batch.columns)):
                 printed = text_signature(text, seed)
                 if before is not None and before[2] == stretch and not before[1]:
                     found.append(with_next(before, text, printed))
@@ -177,5 +179,6 @@ def fingerprints_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: s
     names = [id_col, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     return dealt.select("id", "guest", "stretch", "text").mapInArrow(
         compare,
-        f"`{id_col}` {id_type}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
+        f"`{id_col}` {id_type}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,"
+        " near_edited double, near_next double",
     )
