@@ -6,9 +6,10 @@ current burst.  A plain window partitioned by symbol would send all trades of
 one symbol to one task, and a busy symbol can carry a third of the data.
 
 All of them are built on :func:`running_max`, which splits each group into
-ordered buckets (an hour of trade time, or a block of topic offsets).  The window runs per (group, bucket), so no task holds more than
-one bucket of one group; a per-bucket maximum, carried forward over the
-buckets of the group, supplies what the rows before the bucket contribute.
+ordered buckets (an hour of trade time, or a block of topic offsets).  The
+window runs per (group, bucket), so no task holds more than one bucket of one
+group; a per-bucket maximum, carried forward over the buckets of the group,
+supplies what the rows before the bucket contribute.
 The result is exact, and the only per-group window runs over bucket
 summaries, one row per non-empty bucket.
 

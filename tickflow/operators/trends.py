@@ -24,11 +24,17 @@ def moving_averages(daily_bars: DataFrame, bars: int = 10) -> DataFrame:
     recent = by_day.rowsBetween(1 - bars, 0)
     closes = F.collect_list("close").over(by_day.rowsBetween(1 - EMA_BARS, 0))
     staged = daily_bars.select(
-        "s", "day", "close", F.avg("close").over(recent).alias("_mean"), F.count("*").over(recent).alias("_bars"), closes.alias("_closes")
+        "s",
+        "day",
+        "close",
+        F.avg("close").over(recent).alias("_mean"),
+        F.count("*").over(recent).alias("_bars"),
+        closes.alias("_closes"),
     )
     share = 2.0 / (bars + 1)
     ema = F.aggregate("_closes", F.get("_closes", F.lit(0)), lambda average, close: average + share * (close - average))
-    return staged.select("s", "day", "close", F.when(F.col("_bars") == bars, F.col("_mean")).alias(f"sma_{bars}"), ema.alias(f"ema_{bars}"))
+    sma = F.when(F.col("_bars") == bars, F.col("_mean"))
+    return staged.select("s", "day", "close", sma.alias(f"sma_{bars}"), ema.alias(f"ema_{bars}"))
 
 
 def notional_usd_daily(history: DataFrame, listings: DataFrame) -> DataFrame:
@@ -41,18 +47,26 @@ def notional_usd_daily(history: DataFrame, listings: DataFrame) -> DataFrame:
     rows = usable_trades(history).where("v is not null and not isnan(v)").withColumn("day", utc_day(F.col("t")))
     positive = F.when(F.col("p") > 0, F.col("p"))
     sums = rows.groupBy("s", "day").agg(
-        F.sum(F.col("p") * F.col("v")).alias("notional"), F.sum(positive).alias("_p"), F.sum(1 / positive).alias("_inverse"), F.count(positive).alias("_n")
+        F.sum(F.col("p") * F.col("v")).alias("notional"),
+        F.sum(positive).alias("_p"),
+        F.sum(1 / positive).alias("_inverse"),
+        F.count(positive).alias("_n"),
     )
     listed = listings.select(F.col("symbol").alias("s"), "currency", F.lit(True).alias("_listed"))
     daily = sums.join(listed, "s", "left")
     quoted, based = (F.nullif(F.regexp_extract("s", pattern, 1), F.lit("")) for pattern in (":([^:]*)_USD$", ":USD_([^:]*)$"))
     pairs = daily.where("_listed").select(
-        "day", F.coalesce(quoted, based).alias("currency"), F.when(quoted.isNotNull(), F.col("_p")).otherwise(F.col("_inverse")).alias("_sum"), "_n"
+        "day",
+        F.coalesce(quoted, based).alias("currency"),
+        F.when(quoted.isNotNull(), F.col("_p")).otherwise(F.col("_inverse")).alias("_sum"),
+        "_n",
     )
-    rates = pairs.where("currency is not null and _n > 0").groupBy("day", "currency").agg((F.sum("_sum") / F.sum("_n")).alias("_rate"))
+    quotes = pairs.where("currency is not null and _n > 0").groupBy("day", "currency")
+    rates = quotes.agg((F.sum("_sum") / F.sum("_n")).alias("_rate"))
     rate = F.when(F.col("currency") == "USD", 1.0).otherwise(F.col("_rate"))
     priced = daily.join(rates, ["day", "currency"], "left").withColumn("usd_rate", rate)
-    return priced.select("s", "day", "currency", "notional", "usd_rate", (F.col("notional") * F.col("usd_rate")).alias("notional_usd"))
+    notional_usd = F.col("notional") * F.col("usd_rate")
+    return priced.select("s", "day", "currency", "notional", "usd_rate", notional_usd.alias("notional_usd"))
 
 
 def live_volume_vs_history(live: DataFrame, history: DataFrame) -> DataFrame:
@@ -65,9 +79,11 @@ def live_volume_vs_history(live: DataFrame, history: DataFrame) -> DataFrame:
     now = live.where(countable).groupBy("s", utc_hour(F.col("timestamp")).alias("hour")).agg(F.sum("v").alias("volume"))
     past = history.select(*TRADE_FIELDS).where(countable).where("t is not null").distinct()
     hour_of_day = F.pmod(F.floor(F.col("t") / MS_PER_HOUR), F.lit(24))
-    sums = past.groupBy("s", utc_day(F.col("t")).alias("_day"), hour_of_day.alias("_hour_of_day")).agg(F.sum("v").alias("_volume"))
+    days = past.groupBy("s", utc_day(F.col("t")).alias("_day"), hour_of_day.alias("_hour_of_day"))
+    sums = days.agg(F.sum("v").alias("_volume"))
     usual = sums.groupBy("s", "_hour_of_day").agg(F.avg("_volume").alias("usual_volume"), F.count("*").alias("days"))
     live_hour = F.pmod(F.floor(F.unix_seconds("hour") / 3600), F.lit(24))
     joined = now.withColumn("_hour_of_day", live_hour).join(usual, ["s", "_hour_of_day"], "left")
     ratio = F.when(F.col("usual_volume") != 0, F.col("volume") / F.col("usual_volume"))
-    return joined.select("s", "hour", "volume", "usual_volume", F.coalesce("days", F.lit(0)).cast("long").alias("days"), ratio.alias("ratio"))
+    n_days = F.coalesce("days", F.lit(0)).cast("long")
+    return joined.select("s", "hour", "volume", "usual_volume", n_days.alias("days"), ratio.alias("ratio"))

@@ -29,7 +29,10 @@ log = logging.getLogger("tickflow.plans")
 ONCE = {"availableNow": True}
 # Files per micro-batch, for topics landed as many files.
 FILES_PER_BATCH = 1000
-TAG_COUNTS = "s string, avg_price double, total_volume double, latest_timestamp long, tag_counts array<struct<client:string,occurrences:long>>"
+TAG_COUNTS = (
+    "s string, avg_price double, total_volume double, latest_timestamp long,"
+    " tag_counts array<struct<client:string,occurrences:long>>"
+)
 
 
 def _wire_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +79,8 @@ def feed_to_trade_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_trade_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed frames to the trade topic and decode the topic back, joined on the frame id."""
     records = _published_feed(spark, data_dir).withColumn("_text", F.col("value"))
-    return decode_trades(records.withColumn("value", F.encode("value", "UTF-8")), ["frame_id", "_text"]).withColumnRenamed(
-        "_text", "value"
-    )
+    trades = decode_trades(records.withColumn("value", F.encode("value", "UTF-8")), ["frame_id", "_text"])
+    return trades.withColumnRenamed("_text", "value")
 
 
 def _summary_topic(spark: SparkSession, data_dir: str, clients: str) -> str:

@@ -27,7 +27,9 @@ from tickflow.streaming import jobs
 def parser() -> argparse.ArgumentParser:
     found = argparse.ArgumentParser(prog="python -m tickflow.streaming", description=__doc__.splitlines()[0])
     for end, default, what in (
-        ("source", "kafka", "the trade topic"), ("warehouse", "parquet", "the warehouse table"), ("summary", "kafka", "the summary topic")
+        ("source", "kafka", "the trade topic"),
+        ("warehouse", "parquet", "the warehouse table"),
+        ("summary", "kafka", "the summary topic"),
     ):
         found.add_argument(f"--{end}", default=default, metavar="FORMAT", help=f"data source of {what}")
         found.add_argument(f"--{end}-option", action="append", default=[], metavar="KEY=VALUE")
