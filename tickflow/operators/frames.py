@@ -31,7 +31,11 @@ def routed(frames: DataFrame, by_type: bool = False) -> DataFrame:
         parsed = FR.parse_frame(frame)
     else:
         parsed = F.when(~FR.contains_ping(frame), FR.parse_frame(frame))
-    staged = frames.withColumn("_json", parsed).withColumn("_json", FR.whole_value(F.col("_json")))
+    # The parsed value comes out of a one-row generator, so that filters on
+    # the route stay above it and do not parse the frame again.
+    arrays = frames.withColumn("_array", parsed)
+    value = F.struct(FR.whole_value(F.col("_array")).alias("_json"))
+    staged = arrays.select(*frames.columns, F.inline(F.array(value)))
     staged = staged.withColumn("msg_type", FR.message_type(F.col("_json")))
     return staged.withColumn("route", FR.route(frame, F.col("_json"), F.col("msg_type"), by_type))
 

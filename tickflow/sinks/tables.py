@@ -58,7 +58,7 @@ def version_folders(spark: SparkSession, path: str) -> tuple[int, list[str]]:
 
 def commit_folders(spark: SparkSession, path: str, version: int, folders: list[str]) -> int:
     """Make ``folders`` the table's content, all at once; returns ``version``."""
-    commit = spark.createDataFrame([(version, folders)], "version int, folders array<string>")
+    commit = spark.range(1).select(F.lit(version).alias("version"), F.array(*map(F.lit, folders)).alias("folders"))
     commit.coalesce(1).write.mode("append").parquet(f"{path}/commits")
     return version
 
@@ -95,10 +95,10 @@ def merge_into_warehouse(spark: SparkSession, path: str, decoded: DataFrame) ->
     """
     version, folders = version_folders(spark, path)
     current = spark.read.parquet(*folders) if folders else spark.createDataFrame([], decoded.select(*TRADE_FIELDS).schema)
-    added = history.new_trades(current, decoded).checkpoint()
-    rows = added.count()
+    new = _write_folder(history.new_trades(current, decoded), path)
+    rows = spark.read.schema(current.schema).parquet(new).count()
     if rows:
-        commit_folders(spark, path, version + 1, [*folders, _write_folder(added, path)])
+        commit_folders(spark, path, version + 1, [*folders, new])
     return rows
 
 

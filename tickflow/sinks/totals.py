@@ -44,7 +44,8 @@ def replace_totals(changed: DataFrame, path: str, batch_id: int, parts: int = PA
     target = {part: 1 - used.get(part, 1) for part in touched}
     in_first = F.col("part").isin([part for part, slot in target.items() if slot == 0])
     (
-        content.withColumns({"slot": F.when(in_first, 0).otherwise(1), "batch_id": F.lit(batch_id).cast("long")})
+        content.repartition("part")
+        .withColumns({"slot": F.when(in_first, 0).otherwise(1), "batch_id": F.lit(batch_id).cast("long")})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("part", "slot")
