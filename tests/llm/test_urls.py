@@ -4,7 +4,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from tickflow.llm.urls import UrlRule, fit_url_model, judge_urls, url_host, url_path, word_splitter
+from tickflow.llm.urls import NEUTRAL_WORDS, UNWANTED_WORDS, UrlRule, fit_url_model, judge_urls, url_host, url_path
+from tickflow.llm.urls import word_costs, word_splitter
 
 RULES = (UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/es/"), UrlRule("block", "com", "/de/"))
 SCHEMA = "page_id long, url string, html string, host string, path int"
@@ -46,3 +47,12 @@ def test_classifier_blocks_unwanted_hosts(spark):
     asked = spark.createDataFrame([(1, "https://gardenriver.example/en/1", None, None, None), (2, "https://luckyspin.example/en/5", None, None, None), (3, "https://www.pokercasino.example/", None, None, None)], SCHEMA)
     assert [row["verdict"] for row in judge_urls(asked, fit_url_model(pages)).orderBy("page_id").collect()] == ["allow", "block", "block"]
     assert judge_urls(asked.where("false"), fit_url_model(pages.where("false"))).count() == 0
+
+
+def test_vocabulary_is_bounded_by_frequency(spark):
+    html = "<p>" + " ".join(f"{chr(97 + n)}word " * 2**n for n in range(10)) + "</p>"
+    pages = spark.createDataFrame([(1, None, html, None, None)], SCHEMA)
+    named = set(NEUTRAL_WORDS + UNWANTED_WORDS)
+    assert set(word_costs(pages, "html", 4)) - named == {"gword", "hword", "iword", "jword"}
+    assert len(set(word_costs(pages, "html", 100)) - named) == 10
+    assert set(word_costs(pages, "html", 0)) == named

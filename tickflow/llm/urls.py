@@ -114,11 +114,22 @@ def url_tokens(host: str, path: str, split: Callable[[str], tuple[str, ...]]) ->
 
 
 def word_costs(pages: DataFrame, html_col: str, max_words: int) -> dict[str, float]:
-    """Costs of the ``max_words`` most frequent words of all pages' texts, and of common names."""
+    """Costs of the most frequent words of all pages' texts, at most ``max_words``, and of common names.
+
+    Words are taken down to a frequency, in steps of a twelfth part, at which
+    they still are few enough; only those come to the driver.
+    """
     words = F.explode(F.split(F.regexp_replace(F.lower(html_col), r"<[^>]*>|[^\p{L}]+", " "), " +"))
-    counts = pages.select(words.alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     usable = F.char_length("word").between(2, LONGEST_WORD)
-    top = {row["word"]: row["n"] for row in counts.where(usable).orderBy(F.desc("n"), "word").limit(max_words).collect()}
+    counts = pages.select(words.alias("word")).where(usable).groupBy("word").agg(F.count("*").alias("n")).checkpoint()
+    step = F.floor(8 * F.log2("n"))
+    least, held = math.inf, 0
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > max_words:
+            break
+        least = row["step"]
+    top = {row["word"]: row["n"] for row in counts.where(step >= F.lit(least)).collect()}
     usual = max(1, sum(top.values()) // max(1, len(top)))
     top |= {word: max(usual, top.get(word, 0)) for word in UNWANTED_WORDS + NEUTRAL_WORDS}
     total = sum(top.values())
