@@ -31,6 +31,15 @@ def test_collision_rate_is_weighted_jaccard():
     assert max(map(abs, errors)) < 0.2
 
 
+def test_long_unrelated_texts_stay_unlike():
+    left, right = (" ".join(f"{side}{n} common{n % 50}" for n in range(60_000)) for side in "ab")
+    words = [text.split() for text in (left, right)]
+    a, b = (Counter(part) + Counter(zip(part, part[1:])) for part in words)
+    exact = sum((a & b).values()) / sum((a | b).values())
+    assert len(weighted_terms(left)[0]) == len(a)
+    assert abs(agreement(left, right) - exact) < 0.12
+
+
 def test_edits_use_the_next_document(spark):
     texts = {7: "first text, with some wörds 🙂", -3: "x", 40: None, 12: "", 99: "the last one of them " * 3000, 50: "odd"}
     rows = [(number, text, "p", None) for number, text in texts.items()]

@@ -1,7 +1,7 @@
 """Document fingerprints by consistent weighted sampling.
 
-Each sample draws, for every weighted term of a document, gamma variates that
-depend on the term alone and keeps the term with the smallest of them. Two
+Each sample draws, for every weighted term of a document, variates that depend
+on the term alone, and keeps the term whose value by them is the smallest. Two
 documents agree in a sample with a probability equal to the generalised
 Jaccard similarity of their term weights.
 """
@@ -18,61 +18,68 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TERM_BITS = 16
 SAMPLES = 128
 CODE_BITS = 16
 DIGITS = CODE_BITS // 4
-TERMS_AT_ONCE = 1 << 12
+TERMS_AT_ONCE = 1 << 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def with_codes(values: np.ndarray, terms: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
-    """Puts a hash of term and level into the last 16 bits of each value, so that the smallest value names both.
-
-    That changes a value by less than one part in 10^10.
-    """
-    pairs = terms[:, None].astype(np.uint64) + (np.asarray(levels).astype(np.uint64) << np.uint64(TERM_BITS))
-    codes = (pairs + np.uint64(1)) * MIX
-    mask = np.uint64((1 << CODE_BITS) - 1)
-    return ((values.astype(np.float64).view(np.uint64) & ~mask) | (codes >> np.uint64(64 - CODE_BITS))).view(np.float64)
+HALF = np.uint64(32)
 
 
 @cache
-def term_variates(seed: int) -> tuple[np.ndarray, ...]:
-    """For each hashed term and sample: r, beta, log c, and the sample's coded value at weight one."""
+def sample_factors(seed: int) -> np.ndarray:
+    """Two odd factors for each sample; their products with a term's hash are that term's own random numbers."""
     random = np.random.Generator(np.random.PCG64(seed))
-    shape = (1 << TERM_BITS, SAMPLES)
-    r = random.standard_gamma(2.0, shape, np.float32)
-    beta = random.random(shape, np.float32)
-    log_c = np.log(random.standard_gamma(2.0, shape, np.float32))
-    return r, beta, log_c, with_codes(log_c + r * beta - r, np.arange(len(r)), 0)
+    return random.integers(0, 1 << 64, (2, SAMPLES), np.uint64) | np.uint64(1)
+
+
+def unit(hashes: np.ndarray) -> np.ndarray:
+    """Hashes as numbers between 0 and 1, both excluded."""
+    return ((hashes >> np.uint64(11)) + 0.5) * 2.0**-53
 
 
 def weighted_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words and pairs of neighbouring words, and how often each occurs."""
+    """64-bit hashes of words and of pairs of neighbouring words, and how often each occurs."""
     words = np.array([xxhash.xxh64_intdigest(word) for word in (text or "").lower().split()], np.uint64)
     pairs = (words[:-1] * MIX) ^ words[1:]
-    terms = np.concatenate([words, pairs]) * MIX >> np.uint64(64 - TERM_BITS)
-    return np.unique(terms.astype(np.int64), return_counts=True)
+    return np.unique(np.concatenate([words, pairs]), return_counts=True)
 
 
 def text_signature(text: str | None, seed: int) -> str:
-    """Four hexadecimal digits for each sample; empty for a text without words."""
+    """Four hexadecimal digits for each sample; empty for a text without words.
+
+    A term of weight one has an exponential variate ``e``. With ``u`` and
+    ``v`` uniform and ``r = -log(u * v)``, its value at weight ``w`` is
+    ``e * exp(-r * level)``, where ``level = floor(log(w / v) / r)``. That is
+    consistent weighted sampling with its variates drawn in another order:
+    ``r`` and ``c = e / u`` are gamma variates and ``-log(v) / r`` is uniform.
+    The value lies between ``e * v / w`` and ``e``, so few repeated terms can
+    be the smallest, and only those need the other variates.
+    """
     terms, counts = weighted_terms(text)
     if not len(terms):
         return ""
-    r, beta, log_c, single = term_variates(seed)
-    once, several = terms[counts == 1], terms[counts > 1]
-    least = np.full(SAMPLES, np.inf)
-    for at in range(0, len(once), TERMS_AT_ONCE):
-        least = np.minimum(least, single[once[at : at + TERMS_AT_ONCE]].min(axis=0))
-    weights = np.log(counts[counts > 1]).astype(np.float32)
-    for at in range(0, len(several), TERMS_AT_ONCE):
-        part = several[at : at + TERMS_AT_ONCE]
-        rate, shift = r[part], beta[part]
-        level = np.floor(weights[at : at + TERMS_AT_ONCE, None] / rate + shift)
-        least = np.minimum(least, with_codes(log_c[part] - rate * (level - shift) - rate, part, level).min(axis=0))
-    return least.view(np.uint64).astype(">u2").tobytes().hex()
+    first, second = sample_factors(seed)
+    lowest = np.full(SAMPLES, np.iinfo(np.uint64).max)
+    for at in range(0, len(terms), TERMS_AT_ONCE):
+        lowest = np.minimum(lowest, (terms[at : at + TERMS_AT_ONCE, None] * first).min(axis=0))
+    least, codes = -np.log1p(-unit(lowest)), lowest * MIX
+    repeated, weights = terms[counts > 1, None], counts[counts > 1, None]
+    for at in range(0, len(repeated), TERMS_AT_ONCE):
+        part, weight = repeated[at : at + TERMS_AT_ONCE], weights[at : at + TERMS_AT_ONCE]
+        ones, twos = part * first, part * second
+        row, sample = np.nonzero(unit(ones) * unit(twos) <= least * weight)
+        ones, twos = ones[row, sample], twos[row, sample]
+        threes = (ones ^ (twos >> HALF)) * MIX
+        threes = (threes ^ (threes >> HALF)) * MIX
+        e, log_v = -np.log1p(-unit(ones)), np.log(unit(twos))
+        r = np.log1p(-np.log(unit(threes)) / e) - log_v
+        level = np.floor((np.log(weight[row, 0]) - log_v) / r)
+        values = e * np.exp(-r * level)
+        np.minimum.at(least, sample, values)
+        won = values == least[sample]
+        codes[sample[won]] = (ones[won] + level[won].astype(np.uint64) * first[sample[won]]) * MIX
+    return (codes >> np.uint64(64 - CODE_BITS)).astype(">u2").tobytes().hex()
 
 
 def weighted_fingerprint(text_col: str = "text", seed: int = 7) -> Column:
