@@ -19,6 +19,15 @@ def test_variants_of_a_licence_match(spark):
     assert find_licences(spark.createDataFrame([], SCHEMA), known_licences(spark)).count() == 0
 
 
+def test_full_texts_of_long_licences_match(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-1.0-only", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-1.1", "MPL-2.0"]
+    texts = [(LICENCE_FOLDER / f"{name}.txt").read_text("utf-8") for name in names]
+    rows = [(at, text.replace("\n", "\r\n"), None, None) for at, text in enumerate(texts)]
+    rows.append((10, texts[3].split("How to Apply")[0].rstrip(), None, None))
+    found = find_licences(spark.createDataFrame(rows, SCHEMA), known_licences(spark)).where("line = 0")
+    assert sorted(map(tuple, found.collect())) == [*((at, 0, name) for at, name in enumerate(names)), (10, 0, "GPL-2.0-only")]
+
+
 def test_known_texts_differ(spark):
     known = known_licences(spark)
     whole = canonical_units(known.withColumnRenamed("licence", "key")).where("line = 0")

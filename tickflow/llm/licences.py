@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 LICENCE_FOLDER = Path(__file__).parent / "licence_texts"
 
+#: What follows this line, advice on applying the licence, is often left out.
+LAST_LINE = "END OF TERMS AND CONDITIONS"
+
 #: Spellings that licence matching treats as the same word.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -76,9 +79,13 @@ def canonical_units(texts: DataFrame) -> DataFrame:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence`` and ``text``: the notices above and the full texts that come with the package."""
+    """``licence`` and ``text``: the notices above and the full texts that come with the package.
+
+    Full texts with an appendix are there with and without it.
+    """
     full = [(path.stem, path.read_text("utf-8")) for path in sorted(LICENCE_FOLDER.glob("*.txt"))]
-    return spark.createDataFrame([*NOTICES, *full], "licence string, text string")
+    bare = [(name, text[: text.index(LAST_LINE) + len(LAST_LINE)]) for name, text in full if LAST_LINE in text]
+    return spark.createDataFrame([*NOTICES, *full, *bare], "licence string, text string")
 
 
 def find_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
