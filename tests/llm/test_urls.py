@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from tickflow.llm.urls import NEUTRAL_WORDS, UNWANTED_WORDS, UrlRule, fit_url_model, judge_urls, url_host, url_path
-from tickflow.llm.urls import word_costs, word_splitter
+from tickflow.llm.urls import word_costs, word_counts, word_splitter
 
 RULES = (UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/es/"), UrlRule("block", "com", "/de/"))
 SCHEMA = "page_id long, url string, html string, host string, path int"
@@ -49,10 +49,19 @@ def test_classifier_blocks_unwanted_hosts(spark):
     assert judge_urls(asked.where("false"), fit_url_model(pages.where("false"))).count() == 0
 
 
-def test_vocabulary_is_bounded_by_frequency(spark):
-    html = "<p>" + " ".join(f"{chr(97 + n)}word " * 2**n for n in range(10)) + "</p>"
-    pages = spark.createDataFrame([(1, None, html, None, None)], SCHEMA)
-    named = set(NEUTRAL_WORDS + UNWANTED_WORDS)
-    assert set(word_costs(pages, "html", 4)) - named == {"gword", "hword", "iword", "jword"}
-    assert len(set(word_costs(pages, "html", 100)) - named) == 10
-    assert set(word_costs(pages, "html", 0)) == named
+def test_rare_words_count_however_many_words_there_are(spark):
+    """The page texts and host names are made up for the test."""
+    letters = "bcdfghklmnprstvz"
+    common = " ".join(f"{a}{b}{c}{d}q" for a in letters for b in letters for c in letters for d in letters)
+    rows = [(1, "https://alphabet.example/en/1", f"<p>{common} {common} alphabet al pha</p>", None, None), (2, "https://bet.example/", "<p>al pha</p>", None, None)]
+    pages = spark.createDataFrame(rows, SCHEMA)
+    clean, unwanted = judge_urls(pages, fit_url_model(pages)).orderBy("page_id").collect()
+    assert "host alphabet" in clean["words"] and "host bet" in unwanted["words"]
+    assert (clean["verdict"], unwanted["verdict"]) == ("allow", "block")
+
+
+def test_costs_hold_the_words_of_urls(spark):
+    pages = spark.createDataFrame([(1, "https://bigriver.example/Garden", "<p>big river river garden mountain</p>", None, None)], SCHEMA)
+    costs, unknown = word_costs(word_counts(pages), pages)
+    assert set(costs) - set(NEUTRAL_WORDS + UNWANTED_WORDS) == {"big", "river", "garden"}
+    assert costs["river"] < costs["big"] < unknown

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
 LONGEST_WORD = 24
+PARTS_AT_ONCE = 1 << 16
 NUMBER, OTHER = "<number>", "<other>"
 
 #: Names of gambling, adult, advertising and tracking hosts, from which the classifier starts.
@@ -45,10 +46,9 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """``costs``: minus the log-probability of each word; ``odds``: what a token adds to the log-odds of blocking."""
+    """``counts``: how often each word occurs; ``odds``: what a token adds to the log-odds of blocking."""
 
-    costs: dict[str, float]
-    unknown: float
+    counts: DataFrame
     odds: dict[str, float]
     prior: float
 
@@ -99,6 +99,11 @@ def word_splitter(costs: dict[str, float], unknown: float) -> Callable[[str], tu
     return split
 
 
+def url_names(host: str, path: str) -> list[tuple[str, str]]:
+    """The runs of letters and of digits in host and path, each with the place it is from."""
+    return [(place, name) for place, text in (("host", host), ("path", path.lower())) for name in re.findall(r"[^\W\d_]+|\d+", text)]
+
+
 def url_tokens(host: str, path: str, split: Callable[[str], tuple[str, ...]]) -> list[str]:
     """The words of the host's names and of the path; numbers are one token, host and path are told apart.
 
@@ -106,49 +111,65 @@ def url_tokens(host: str, path: str, split: Callable[[str], tuple[str, ...]]) ->
     """
     return [
         f"{place} {word}"
-        for place, text in (("host", host), ("path", path.lower()))
-        for name in re.findall(r"[^\W\d_]+|\d+", text)
+        for place, name in url_names(host, path)
         for word in ((NUMBER,) if name[0].isdigit() else split(name))
         if word != OTHER
     ]
 
 
-def word_costs(pages: DataFrame, html_col: str, max_words: int) -> dict[str, float]:
-    """Costs of the most frequent words of all pages' texts, at most ``max_words``, and of common names.
-
-    Words are taken down to a frequency, in steps of a twelfth part, at which
-    they still are few enough; only those come to the driver.
-    """
+def word_counts(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """``word`` and ``n``: how often each word occurs in all pages' texts."""
     words = F.explode(F.split(F.regexp_replace(F.lower(html_col), r"<[^>]*>|[^\p{L}]+", " "), " +"))
     usable = F.char_length("word").between(2, LONGEST_WORD)
-    counts = pages.select(words.alias("word")).where(usable).groupBy("word").agg(F.count("*").alias("n")).checkpoint()
-    step = F.floor(8 * F.log2("n"))
-    least, held = math.inf, 0
-    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
-        held += row["count"]
-        if held > max_words:
-            break
-        least = row["step"]
-    top = {row["word"]: row["n"] for row in counts.where(step >= F.lit(least)).collect()}
-    usual = max(1, sum(top.values()) // max(1, len(top)))
-    top |= {word: max(usual, top.get(word, 0)) for word in UNWANTED_WORDS + NEUTRAL_WORDS}
-    total = sum(top.values())
-    return {word: math.log(total / n) for word, n in top.items()}
+    return pages.select(words.alias("word")).where(usable).groupBy("word").agg(F.count("*").alias("n")).checkpoint()
+
+
+def word_costs(counts: DataFrame, pages: DataFrame, url_col: str = "url") -> tuple[dict[str, float], float]:
+    """Minus the log-probability of each word that a url of ``pages`` can be split into, and the cost of other letters.
+
+    However rare a word is, it is there if it stands in a name of some host or
+    path; words that stand in none cannot change how names are split. Only
+    the former come to the driver. The common names above count as usual words
+    at least.
+    """
+    def name_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            urls = zip(*(column.to_pylist() for column in batch.columns))
+            names = {name for host, path in urls for _, name in url_names(host, path) if not name[0].isdigit()}
+            found: set[str] = set()
+            for name in names:
+                for start in range(len(name) - 1):
+                    found.update(name[start:end] for end in range(start + 2, min(start + LONGEST_WORD, len(name)) + 1))
+                    if len(found) >= PARTS_AT_ONCE:
+                        yield pa.RecordBatch.from_pydict({"word": pa.array(list(found), pa.string())})
+                        found = set()
+            yield pa.RecordBatch.from_pydict({"word": pa.array(list(found), pa.string())})
+
+    named = UNWANTED_WORDS + NEUTRAL_WORDS
+    urls = pages.select(url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
+    parts = urls.mapInArrow(name_parts, "word string").distinct()
+    held = {row["word"]: row["n"] for row in counts.join(parts, "word", "left_semi").collect()}
+    held |= {row["word"]: row["n"] for row in counts.where(F.col("word").isin(*named)).collect()}
+    total, words, least = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.min("n"), F.lit(1))).first()
+    usual = max(1, total // max(1, words))
+    raised = {word: max(usual, held.get(word, 0)) for word in named}
+    total += sum(n - held.get(word, 0) for word, n in raised.items())
+    return {word: math.log(total / n) for word, n in (held | raised).items()}, 2 * math.log(total / least)
 
 
 def fit_url_model(
-    pages: DataFrame, url_col: str = "url", html_col: str = "html", max_words: int = 50_000, smoothing: float = 1.0
+    pages: DataFrame, url_col: str = "url", html_col: str = "html", smoothing: float = 1.0
 ) -> UrlModel:
     """Learns word frequencies from all pages and token odds from all their urls.
 
     A url is an example of a blocked one if a word of its host is in
     ``UNWANTED_WORDS``, else of an allowed one; the classifier thereby also
-    learns the words that go with those. The model holds at most
-    ``max_words`` words and is all that comes to the driver. Without any page
+    learns the words that go with those. Word counts stay in Spark; only the
+    words that urls consist of come to the driver. Without any page
     it knows the named words only.
     """
-    costs = word_costs(pages, html_col, max_words)
-    unknown = 2 * max(costs.values())
+    word_table = word_counts(pages, html_col)
+    costs, unknown = word_costs(word_table, pages, url_col)
     unwanted = {f"host {word}" for word in UNWANTED_WORDS}
 
     @F.arrow_udf("struct<unwanted:boolean,tokens:array<string>>")
@@ -175,7 +196,7 @@ def fit_url_model(
         return math.log(blocked) - math.log((counts.get((False, token), 0) + least) / sums[False])
 
     prior = math.log((counts.get((True, ""), 0) + smoothing) / (counts.get((False, ""), 0) + smoothing))
-    return UrlModel(costs, unknown, {token: odds(token) for token in tokens}, prior)
+    return UrlModel(word_table, {token: odds(token) for token in tokens}, prior)
 
 
 def judge_urls(
@@ -188,14 +209,14 @@ def judge_urls(
     without ``://`` have an empty host and path and no words, and are allowed
     unless blocked urls prevail. Urls are judged alone, so repeated rows agree.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(model)
+    shared = pages.sparkSession.sparkContext.broadcast((*word_costs(model.counts, pages, url_col), model.odds, model.prior))
 
     @F.arrow_udf("struct<words:array<string>,odds:double>")
     def classify(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        known = shared.value
-        split = word_splitter(known.costs, known.unknown)
+        costs, unknown, token_odds, prior = shared.value
+        split = word_splitter(costs, unknown)
         tokens = [url_tokens(host.as_py(), path.as_py(), split) for host, path in zip(hosts, paths)]
-        odds = [known.prior + sum(known.odds.get(token, 0.0) for token in row) for row in tokens]
+        odds = [prior + sum(token_odds.get(token, 0.0) for token in row) for row in tokens]
         return pa.StructArray.from_arrays([pa.array(tokens, pa.list_(pa.string())), pa.array(odds, pa.float64())], ["words", "odds"])
 
     parts = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
