@@ -22,12 +22,12 @@ LEAST_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without letters and those between languages, whose best guess is under one half."""
+    """Drops documents without letters, those between languages, whose best guess is under one half, and those in no known one."""
     model = fit_language_model(docs.where(~held_out()))
     if not model.languages:
         return docs
     found = identify_language(docs, model)
-    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= LEAST_SCORE))
+    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= LEAST_SCORE) & found["fits"])
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

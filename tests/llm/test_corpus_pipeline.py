@@ -1,5 +1,7 @@
 """The corpus pipeline: each stage's decisions, and odd tables."""
 
+import random
+
 import corpus_pipeline
 from corpus_pipeline import STAGES
 
@@ -29,6 +31,18 @@ def test_decisions_take_effect(spark, scratch):
     assert {row["doc_id"] for row in packed.collect()} == {row["doc_id"] for row in mixed.collect()}
 
 
+def test_only_known_languages_stay(spark, sf001):
+    """The texts in other languages and the letter junk are made up for the test."""
+    random.seed(5)
+    junk = [" ".join("".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)) for _ in range(20)]
+    others = ["Съешь же ещё этих мягких французских булок да выпей чаю", "Příliš žluťoučký kůň úpěl ďábelské ódy", "今日は天気がいいので散歩に行きます"]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    odd = spark.createDataFrame([(-1 - n, text, None, "s", len(text)) for n, text in enumerate(junk + others)], SCHEMA)
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(odd), "")
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() == docs.where(r"text rlike '\\p{L}'").count()
+
+
 def test_an_empty_table(spark, scratch):
     assert run_stages(spark, spark.createDataFrame([], SCHEMA), scratch)[-1].count() == 0
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,16 @@ class LanguageModel:
     priors: np.ndarray
     weights: np.ndarray
 
+    @cached_property
+    def least_fits(self) -> np.ndarray:
+        """For each language the lowest mean log-probability of an n-gram at which a text still fits it.
+
+        That is midway between the mean over all labelled texts of the
+        language and that of n-grams drawn at random.
+        """
+        usual = (np.exp(self.weights, dtype=np.float64) * self.weights).sum(axis=0)
+        return (usual - BUCKET_BITS * np.log(2)) / 2
+
 
 @cache
 def letter_codes() -> np.ndarray:
@@ -114,33 +124,37 @@ def fit_language_model(
     )
 
 
-def score_text(model: LanguageModel, text: str | None) -> tuple[str, float]:
-    """The most probable language and its posterior probability."""
+def score_text(model: LanguageModel, text: str | None) -> tuple[str, float, bool]:
+    """The most probable language, its posterior probability, and whether the text fits that language at all."""
     if not model.languages or not has_letter(text):
-        return UNDETERMINED, 0.0
-    total = model.priors.copy()
+        return UNDETERMINED, 0.0, False
+    total, grams = model.priors.copy(), 0
     for found in blocks(text):
         total += model.weights[found].sum(axis=0, dtype=np.float64)
+        grams += len(found)
     odds = np.exp(total - total.max())
     best = int(odds.argmax())
-    return model.languages[best], float(odds[best] / odds.sum())
+    fits = total[best] - model.priors[best] >= grams * model.least_fits[best]
+    return model.languages[best], float(odds[best] / odds.sum()), bool(fits)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Column:
-    """A struct column ``lang``, ``score`` for each whole text of ``docs``.
+    """A struct column ``lang``, ``score``, ``fits`` for each whole text of ``docs``.
 
-    ``und`` with score 0 if the text is null or has no letter, or the model
+    The score compares the known languages with each other, so a text in none
+    of them can have a high one; ``fits`` tells whether its n-grams are usual
+    in ``lang``. ``und`` with score 0 if the text is null or has no letter, or the model
     knows no language; on a tie the first language by name. Only the text is
     looked at, so repeated rows agree and other columns do not matter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang:string,score:double>")
+    @F.arrow_udf("struct<lang:string,score:double,fits:boolean>")
     def predict(texts: pa.Array) -> pa.Array:
         found = [score_text(shared.value, text.as_py()) for text in texts]
         return pa.StructArray.from_arrays(
-            [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())],
-            ["lang", "score"],
+            [pa.array([row[at] for row in found], kind) for at, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))],
+            ["lang", "score", "fits"],
         )
 
     return predict(F.col(text_col))
