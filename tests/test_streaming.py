@@ -15,7 +15,6 @@ from tickflow.plans import streams as plans
 from tickflow.schemas import FRAME_SCHEMA, TRADE_FIELDS, WIRE_SCHEMA
 from tickflow.sinks import batches
 from tickflow.sinks.topics import topic_publisher
-from tickflow.sinks.totals import replace_totals
 from tickflow.sources import streams
 from tickflow.streaming import jobs
 from tickflow.streaming.__main__ import main as stream_command
@@ -54,7 +53,7 @@ def test_summary_restart_continues_totals(spark, sf0001):
 def test_changelog_last_rows_are_final(spark, sf0001, scratch):
     wire = spark.read.parquet(f"{sf0001}/trade_wire.parquet")
     trades = jobs.trades_from_topic(streams.wire_stream(spark, land(wire, f"{scratch}/topic"), 1))
-    query = jobs.summary_changelog_query(trades, f"{scratch}/log", f"{scratch}/totals", f"{scratch}/ck", ONCE)
+    query = jobs.summary_changelog_query(trades, f"{scratch}/log", f"{scratch}/ck", ONCE)
     jobs.await_all([query])
     log = spark.read.parquet(f"{scratch}/log")
     assert log.select("batch_id").distinct().count() > 1
@@ -92,7 +91,7 @@ def test_summary_state_survives_untagged_batches_and_replays(spark, scratch):
 
     def start():
         stream = jobs.trades_from_topic(streams.wire_stream(spark, topic, 1))
-        return jobs.summary_topic_query(stream, publish, f"{scratch}/totals", f"{scratch}/ck", ONCE, "counts")
+        return jobs.summary_topic_query(stream, publish, f"{scratch}/ck", ONCE, "counts")
 
     run_batches(spark, topic, WIRE_SCHEMA, [topic_rows(part, 10 * n) for n, part in enumerate(trades)], start)
     final = {r.s: tuple(r)[1:] for r in plans.read_final_summary(spark, published, plans.TAG_COUNTS).collect()}
@@ -103,18 +102,6 @@ def test_summary_state_survives_untagged_batches_and_replays(spark, scratch):
     assert changed == {(1, "A"), (1, None), (1, "B"), (2, "A")}
 
 
-def test_replaced_totals_are_the_same_after_a_replay(spark, scratch):
-    def totals(batch_id, *rows_of_batch):
-        df = spark.createDataFrame(rows_of_batch, "s string, client string, _n long")
-        return sorted(map(tuple, replace_totals(df, f"{scratch}/totals", batch_id, parts=2).collect()), key=repr)
-
-    totals(0, ("A", "x", 1), ("B", "x", 1))
-    once = totals(1, ("A", "y", 2), ("A", "x", 5), (None, None, 1))
-    assert once == [("A", "x", 5), ("A", "y", 2), (None, None, 1)]
-    assert totals(1, ("A", "y", 2), ("A", "x", 5), (None, None, 1)) == once
-    assert totals(3, ("B", "z", 1)) == [("B", "x", 1), ("B", "z", 1)]
-
-
 def test_batch_writer_skips_empty_batches(spark, scratch):
     calls = []
     writer = batches.BatchWriter(lambda df, i: calls.append(i), batch_log_path=f"{scratch}/log")

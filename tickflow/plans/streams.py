@@ -88,7 +88,7 @@ def _summary_topic(spark: SparkSession, data_dir: str, clients: str) -> str:
     work = new_work_dir(spark, "summary-topic")
     trades = jobs.trades_from_topic(_wire_stream(spark, data_dir))
     publish = folder_topic_publisher(f"{work}/topic")
-    jobs.await_all([jobs.summary_topic_query(trades, publish, f"{work}/totals", f"{work}/checkpoint", ONCE, clients)])
+    jobs.await_all([jobs.summary_topic_query(trades, publish, f"{work}/checkpoint", ONCE, clients)])
     return f"{work}/topic"
 
 
@@ -106,7 +106,7 @@ def summary_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each micro-batch's changed summary rows with their batch id."""
     work = new_work_dir(spark, "summary-changelog")
     trades = jobs.trades_from_topic(_wire_stream(spark, data_dir))
-    jobs.await_all([jobs.summary_changelog_query(trades, f"{work}/changelog", f"{work}/totals", f"{work}/checkpoint", ONCE)])
+    jobs.await_all([jobs.summary_changelog_query(trades, f"{work}/changelog", f"{work}/checkpoint", ONCE)])
     return spark.read.parquet(f"{work}/changelog")
 
 
@@ -128,7 +128,7 @@ def summary_restart_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run() -> None:
         trades = jobs.trades_from_topic(streams.wire_stream(spark, source, FILES_PER_BATCH))
-        jobs.await_all([jobs.summary_topic_query(trades, publish, f"{work}/totals", f"{work}/checkpoint", ONCE)])
+        jobs.await_all([jobs.summary_topic_query(trades, publish, f"{work}/checkpoint", ONCE)])
 
     run()
     wire.filter(F.col("timestamp") > F.lit(middle)).write.mode("append").parquet(source)

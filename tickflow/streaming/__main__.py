@@ -33,7 +33,7 @@ def parser() -> argparse.ArgumentParser:
     ):
         found.add_argument(f"--{end}", default=default, metavar="FORMAT", help=f"data source of {what}")
         found.add_argument(f"--{end}-option", action="append", default=[], metavar="KEY=VALUE")
-    found.add_argument("--work", required=True, help="shared folder for checkpoints and summary totals")
+    found.add_argument("--work", required=True, help="shared folder for checkpoints")
     found.add_argument("--on-error", choices=ON_ERROR, default="fail", help="what a failed warehouse write does")
     found.add_argument("--console", action="store_true", help="also print trades")
     found.add_argument("--once", action="store_true", help="process what is there, then stop")

@@ -21,11 +21,11 @@ from tickflow.functions.timeutil import MS_PER_HOUR, ms_to_timestamp, timestamp_
 from tickflow.operators import frames as frame_ops
 from tickflow.operators.decode import decode_trades
 from tickflow.operators.sequence import usable_trades
-from tickflow.operators.summary import finish_summary, summary_state
+from tickflow.operators.summary import finish_summary
 from tickflow.sinks.batches import BatchWriter, write_batch_partition
 from tickflow.sinks.tables import read_if_present
 from tickflow.sinks.topics import as_json_records
-from tickflow.sinks.totals import replace_totals
+from tickflow.streaming.totals import rocksdb_state, running_totals
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
@@ -80,37 +80,29 @@ def console_query(trades: DataFrame, checkpoint: str | None = None, rows: int =
 def summary_query(
     trades: DataFrame,
     publish: Callable[[DataFrame, int], None],
-    totals_path: str,
     checkpoint: str,
     trigger: dict | None = None,
     clients: str = "list",
 ) -> StreamingQuery:
     """The running per-symbol summary: each micro-batch's changed rows go to ``publish(rows, batch_id)``.
 
-    Spark keeps running totals per (symbol, tag), in update mode and without
-    expiry, so late and repeated records always count and the state of a busy
-    symbol is no larger than its number of distinct tags.  The totals that a
-    batch changed replace those in the table at ``totals_path``, from which
-    the full rows of the changed symbols are built.  A replayed batch changes
-    nothing and publishes the same rows again.  ``clients`` is that of
+    Spark keeps the totals of each symbol's tags as keyed state in the
+    checkpoint, without expiry, so late and repeated records always count, a
+    restart continues them, and the state of a busy symbol is no larger than
+    its number of distinct tags.  ``clients`` is that of
     :func:`tickflow.operators.summary.finish_summary`.
     """
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
-            if not changed.isEmpty():
-                publish(finish_summary(replace_totals(changed, totals_path, batch_id), clients=clients), batch_id)
-        finally:
-            changed.unpersist()
+        publish(finish_summary(changed, clients=clients), batch_id)
 
-    return _start(summary_state(trades).writeStream.outputMode("update").foreachBatch(apply), checkpoint, trigger, "summary")
+    with rocksdb_state(trades.sparkSession):
+        return _start(running_totals(trades).writeStream.outputMode("update").foreachBatch(apply), checkpoint, trigger, "summary")
 
 
 def summary_topic_query(
     trades: DataFrame,
     publish: Callable[[DataFrame, int], None],
-    totals_path: str,
     checkpoint: str,
     trigger: dict | None = None,
     clients: str = "list",
@@ -124,18 +116,16 @@ def summary_topic_query(
     def as_records(rows: DataFrame, batch_id: int) -> None:
         publish(as_json_records(rows), batch_id)
 
-    return summary_query(trades, as_records, totals_path, checkpoint, trigger, clients)
+    return summary_query(trades, as_records, checkpoint, trigger, clients)
 
 
-def summary_changelog_query(
-    trades: DataFrame, path: str, totals_path: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
+def summary_changelog_query(trades: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each micro-batch's changed summary rows, with the batch id, to their own table."""
 
     def append(rows: DataFrame, batch_id: int) -> None:
         write_batch_partition(rows, path, batch_id)
 
-    return summary_query(trades, append, totals_path, checkpoint, trigger)
+    return summary_query(trades, append, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- dedup
@@ -309,16 +299,14 @@ def stream_job(
     """Start the console, warehouse and summary queries on one trade-topic source.
 
     The queries are independent: each reads the source itself and keeps its
-    own checkpoint under ``work_path``, where the summary's totals lie too.
+    own checkpoint under ``work_path``.
     See :func:`await_any`.
     """
     wire.sparkSession.streams.resetTerminated()
     trades = trades_from_topic(wire)
     queries = [console_query(trades, trigger=trigger)] if console else []
     queries.append(warehouse_query(trades, warehouse_write, f"{work_path}/warehouse", on_error, trigger=trigger))
-    queries.append(
-        summary_topic_query(trades, summary_publish, f"{work_path}/summary_totals", f"{work_path}/summary", trigger)
-    )
+    queries.append(summary_topic_query(trades, summary_publish, f"{work_path}/summary", trigger))
     return queries
 
 
