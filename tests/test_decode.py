@@ -46,6 +46,10 @@ CASES = [
     (b'{"c":[null,"x"],"s":"A"}', ([None, "x"], None, "A", None, None)),
     (b'{"c":"abc","s":"A"}', (None, None, "A", None, None)),
     (b'[{"s":"A"}]', (None, None, "A", None, None)),
+    # tags that are booleans, objects or arrays are nulls, texts that look like them stay
+    (b'{"c":[true,{"a":1},[2],null,3,"x"],"p":1}', ([None, None, None, None, "3", "x"], 1.0, None, None, None)),
+    (b'{"c":["true","{a","[",false]}', (["true", "{a", "[", None], None, None, None, None)),
+    (b'{"p":1,"s":"A","p":2,"c":[true],"c":["x"]}', (["x"], 2.0, "A", None, None)),
 ]
 
 
@@ -136,6 +140,8 @@ STRICT_CASES = [
     (b'{"s":[1],"p":1}', bf.NULL_TRADE),
     (b'{"s":7,"p":null,"v":null}', (None, None, "7", None, None)),
     (b'{"v":"3","s":"A"}', bf.NULL_TRADE),
+    (b'{"s":"A","p":1,"v":{"a":1,"a":2}}', bf.NULL_TRADE),
+    (b'{"s":"A","p":"1","p":2}', (None, 2.0, "A", None, None)),
 ]
 
 

@@ -32,6 +32,10 @@ ROUTE_CASES = [
     ('{"type":"trade","data":[{}]}{}', "malformed", None),
     ('{"type":"trade","data":[{}]},{}', "malformed", None),
     ('{"type":"trade","data":[{}]}]', "malformed", None),
+    # of a repeated key the last value counts, at any depth
+    ('{"type":"trade","data":[{"s":"A","p":1,"p":2}]}', "trade", "trade"),
+    ('{"type":"error","type":"trade","data":[],"data":[{"s":"A"}]}', "trade", "trade"),
+    ('{"type":"trade","type":"error","data":[{"s":"A"}]}', "other", "error"),
 ]
 
 
@@ -89,6 +93,14 @@ def test_all_trades_match_rule(spark, odd):
         assert bf.same_float(g[1], want[1]) and bf.same_float(g[4], want[4])
 
 
+def test_repeated_keys_keep_the_frame_and_its_last_value(spark):
+    frames = frames_df(spark, ['{"type":"trade","data":[{"s":"A","p":1,"p":2},{"s":"B","v":3}]}'])
+    trades = {r.pos: (r.s, r.p, r.v) for r in ops.frame_trades_all(frames).collect()}
+    assert trades == {0: ("A", 2.0, None), 1: ("B", None, 3.0)}
+    (first,) = ops.first_trades(frames).collect()
+    assert json.loads(first.value) == {"s": "A", "p": 2}
+
+
 def test_first_trades_are_json_equal(spark, odd):
     rows = bf.read_rows(odd, "feed_frames")
     expected = {r["frame_id"]: json.loads(r["frame"])["data"][0] for r in rows if bf.route(r["frame"])[0] == "trade"}

@@ -203,6 +203,13 @@ def test_payload_fields_match_rule(spark, odd):
     assert {key: n for key, (n, *_) in got.items()} == {key: len(times) for key, times in want.items()}
 
 
+def test_payload_fields_count_objects_with_repeated_keys(spark):
+    """A made-up record that repeats a key, also within a nested object."""
+    wire = spark.createDataFrame([(b'{"s":"A","x":{"k":1,"k":2},"p":"1","p":2}', None)], "value binary, timestamp timestamp")
+    got = {(r.field, r.type): r.records for r in quality.payload_fields(wire).collect()}
+    assert got == {("s", "string"): 1, ("x", "object"): 1, ("p", "number"): 1}
+
+
 def test_live_volume_beside_its_usual_level(spark):
     """Made-up trades: two past dates at 14:00 and one at 15:00."""
     day, hour = 86_400_000, 3_600_000

@@ -58,8 +58,9 @@ def trade_fields(parsed: Column, json_text: Column) -> list[Column]:
 
     Spark's reader accepts shapes that the decoding rules reject: a price or
     volume written as the string ``"NaN"`` or ``"Infinity"``, and a boolean,
-    object or array given as the symbol (read back as its JSON text).  Only a
-    value that looks like one, which is rare, has its JSON type looked up.
+    object or array given as the symbol or as a tag (read back as its JSON
+    text).  Only a value that looks like one, which is rare, has its JSON type
+    looked up.
     """
 
     def kind(name: str) -> Column:
@@ -70,11 +71,18 @@ def trade_fields(parsed: Column, json_text: Column) -> list[Column]:
         special = F.isnan(val) | (F.abs(val) == F.lit(float("inf")))
         return F.when(special, F.when(kind(name) != "STRING", val)).otherwise(val)
 
+    def unlike_text(val: Column) -> Column:
+        return val.startswith("{") | val.startswith("[") | val.isin("true", "false")
+
     sym = parsed["s"]
-    unlike_text = sym.startswith("{") | sym.startswith("[") | sym.isin("true", "false")
-    symbol = F.when(unlike_text, F.when(kind("s") == "STRING", sym)).otherwise(sym)
+    symbol = F.when(unlike_text(sym), F.when(kind("s") == "STRING", sym)).otherwise(sym)
+    elements = F.try_variant_get(parse_json_variants(json_text)["c"], "$", "array<variant>")
+    tags = F.transform(
+        F.arrays_zip(parsed["c"].alias("text"), elements.alias("element")),
+        lambda tag: F.when(~unlike_text(tag["text"]) | (variant_kind(tag["element"]) == "STRING"), tag["text"]),
+    )
     return [
-        parsed["c"].alias("c"),
+        F.when(F.exists(parsed["c"], unlike_text), tags).otherwise(parsed["c"]).alias("c"),
         number("p").alias("p"),
         symbol.alias("s"),
         parsed["t"].alias("t"),

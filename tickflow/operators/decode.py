@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import decode as D
 from tickflow.schemas import TRADE_FIELDS, WIRE_ID
+from tickflow.session import keeping_repeated_keys
 
 
 def with_trade(df: DataFrame, json_text: Column, keep: Sequence[str]) -> DataFrame:
@@ -30,7 +31,7 @@ def with_trade(df: DataFrame, json_text: Column, keep: Sequence[str]) -> DataFra
       generator, after the single parse.
     """
     keep = list(keep)
-    staged = df.select(*keep, json_text.alias("_json_text"))
+    staged = keeping_repeated_keys(df).select(*keep, json_text.alias("_json_text"))
     parsed = staged.select(*keep, "_json_text", D.parse_json_trade(F.col("_json_text")).alias("_parsed"))
     fields = F.struct(*D.trade_fields(F.col("_parsed"), F.col("_json_text")))
     return parsed.select(*keep, F.inline(F.array(fields)))
@@ -79,7 +80,7 @@ def strict_decode(wire: DataFrame, max_chars: int | None = D.MAX_PAYLOAD_CHARS)
     The keys are also read as variants, so the check sees each value's JSON
     type rather than Spark's conversion of it.  Each parse runs once per row.
     """
-    cut = wire.select(*WIRE_ID, D.json_slice(D.payload_text(F.col("value")), max_chars).alias("_cut"))
+    cut = keeping_repeated_keys(wire).select(*WIRE_ID, D.json_slice(D.payload_text(F.col("value")), max_chars).alias("_cut"))
     variants = cut.select(*WIRE_ID, "_cut", D.parse_json_variants(F.col("_cut")).alias("_vars"))
     kinds = variants.select(
         *WIRE_ID,

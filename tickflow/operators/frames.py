@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickflow.functions import frames as FR
 from tickflow.functions.timeutil import utc_hour
 from tickflow.operators.decode import with_trade
+from tickflow.session import keeping_repeated_keys
 
 
 def routed(frames: DataFrame, by_type: bool = False) -> DataFrame:
@@ -24,7 +25,8 @@ def routed(frames: DataFrame, by_type: bool = False) -> DataFrame:
 
     With ``by_type=False`` (the feed client's rule) ``msg_type`` is null for
     heartbeats; with ``by_type=True`` heartbeats are found by parsing, so
-    their type is kept.  Keeps the input columns and adds ``_json``.
+    their type is kept.  Of a key that an object repeats, the last value
+    counts.  Keeps the input columns and adds ``_json``.
     """
     frame = F.col("frame")
     if by_type:
@@ -33,7 +35,7 @@ def routed(frames: DataFrame, by_type: bool = False) -> DataFrame:
         parsed = F.when(~FR.contains_ping(frame), FR.parse_frame(frame))
     # The parsed value comes out of a one-row generator, so that filters on
     # the route stay above it and do not parse the frame again.
-    arrays = frames.withColumn("_array", parsed)
+    arrays = keeping_repeated_keys(frames).withColumn("_array", parsed)
     value = F.struct(FR.whole_value(F.col("_array")).alias("_json"))
     staged = arrays.select(*frames.columns, F.inline(F.array(value)))
     staged = staged.withColumn("msg_type", FR.message_type(F.col("_json")))

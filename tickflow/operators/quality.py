@@ -17,6 +17,7 @@ from tickflow.functions.timeutil import utc_date_of_timestamp, utc_hour
 from tickflow.operators.decode import decode_trades
 from tickflow.operators.reference import listed_symbols
 from tickflow.schemas import TRADE_FIELDS, WIRE_ID
+from tickflow.session import keeping_repeated_keys
 
 # Plausible trade times: epoch milliseconds in [2026-01-01, 2027-01-01) UTC.
 PLAUSIBLE_FROM_MS = 1_767_225_600_000
@@ -55,7 +56,7 @@ def payload_fields(wire: DataFrame) -> DataFrame:
     """
     text = D.json_slice(D.payload_text(F.col("value")), max_chars=None)
     entries = F.map_entries(F.from_json(text, "map<string,variant>"))
-    parsed = wire.where(F.col("value").isNotNull()).select("timestamp", entries.alias("_entries"))
+    parsed = keeping_repeated_keys(wire).where(F.col("value").isNotNull()).select("timestamp", entries.alias("_entries"))
     keys = parsed.withColumn("_keys", F.transform("_entries", lambda entry: entry["key"]))
     last = F.filter(
         "_entries", lambda entry, at: ~F.array_contains(F.slice("_keys", at + 2, F.size("_keys")), entry["key"])
