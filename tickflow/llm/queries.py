@@ -14,6 +14,7 @@ from tickflow.llm.neighbours import build_index, search_index
 from tickflow.llm.packing import pack_sequences
 from tickflow.llm.secrets import GENERAL_RULES, secret_spans
 from tickflow.llm.simhash import near_duplicates
+from tickflow.llm.token_alignment import align_tokenizers
 from tickflow.llm.urls import UrlRule, fit_url_model, judge_urls
 from tickflow.llm.weighted_sampling import fingerprints_with_edits
 from tickflow.session import checkpoint_root
@@ -36,9 +37,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -108,3 +109,9 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to crawl each page's url: by the longest fitting rule, else by the words of its host and path."""
     pages = table(spark, data_dir, "pages")
     return judge_urls(pages, fit_url_model(pages), URL_RULES)
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common their overlaps are in all documents."""
+    docs = table(spark, data_dir, "documents")
+    return align_tokenizers(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
