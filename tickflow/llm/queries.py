@@ -17,6 +17,7 @@ from tickflow.llm.simhash import near_duplicates
 from tickflow.llm.token_alignment import align_tokenizers
 from tickflow.llm.urls import UrlRule, fit_url_model, judge_urls
 from tickflow.llm.weighted_sampling import fingerprints_with_edits
+from tickflow.llm.whitening import whiten
 from tickflow.session import checkpoint_root
 
 BATCH_ROWS = 1000
@@ -115,3 +116,8 @@ def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers cut every document, and how common their overlaps are in all documents."""
     docs = table(spark, data_dir, "documents")
     return align_tokenizers(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every usable embedding."""
+    return whiten(table(spark, data_dir, "embeddings"))
