@@ -13,6 +13,7 @@ from tickflow.llm.mixing import mix_sources
 from tickflow.llm.neighbours import build_index, search_index
 from tickflow.llm.packing import pack_sequences
 from tickflow.llm.secrets import GENERAL_RULES, secret_spans
+from tickflow.llm.shingle_join import similar_texts
 from tickflow.llm.simhash import near_duplicates
 from tickflow.llm.token_alignment import align_tokenizers
 from tickflow.llm.urls import UrlRule, fit_url_model, judge_urls
@@ -121,3 +122,8 @@ def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four leading whitened components of every usable embedding."""
     return whiten(table(spark, data_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document among those linked by at least 85 % common four-word shingles."""
+    return similar_texts(table(spark, data_dir, "documents"), shingle_words=4, percent=85)
