@@ -24,6 +24,8 @@ COUNTED_SHARE = 0.25
 #: Turns a shingle's hash into another, for the whole sets of short texts.
 WHOLE_SET_FACTOR = np.int64(0x1E3779B97F4A7C15)
 ORDERS = 3
+PARITY_BITS = 1024
+PARTNERS = 8
 PRINTED = "id {id}, n_shingles long, digest binary, spare long, counted array<long>, whole array<long>"
 
 
@@ -37,6 +39,15 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     return np.unique(np.frombuffer(b"".join([xxhash.xxh64_digest(b" ".join(shingle)) for shingle in shingles]), ">i8").astype(np.int64))
 
 
+def parities(tokens: np.ndarray) -> np.ndarray:
+    """For each remainder of the hashes, whether an odd number of shingles has it, as bits of 64-bit numbers.
+
+    Where two sets differ in their bits, at least as many shingles are in one of them alone.
+    """
+    odd = np.bincount(tokens & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def printed_sets(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Each text's set in short: its size, digest, how many shingles a similar set may lack (``spare``), and those counted.
 
@@ -77,58 +88,71 @@ def prefixes(sets: DataFrame) -> DataFrame:
     Shingles of one text alone come first in every order, and a similar set
     has none of them. A set with more of them than it may lack drops out.
     """
-    views = F.array(*[F.struct(F.col(name).alias("tokens"), F.lit(name).alias("view")) for name in ("counted", "whole")])
-    viewed = sets.select("node", "spare", F.inline(views))
-    tokens = viewed.select("node", "view", F.explode("tokens").alias("token"))
+    # The counted shingles and the whole set of one text are sets of their own, told apart by the last bit.
+    parts = F.array(*[F.struct((2 * F.col("node") + at).alias("part"), F.col(name).alias("tokens")) for at, name in enumerate(("counted", "whole"))])
+    split = sets.select("spare", F.inline(parts))
+    tokens = split.select("part", F.explode("tokens").alias("token"))
     repeated = tokens.groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1")
-    shared = tokens.join(repeated, "token").groupBy("node", "view").agg(F.collect_list(F.struct("texts", "token")).alias("shared"))
-    sizes = viewed.select("node", "view", (F.col("spare") + 1 - F.size("tokens")).alias("room"))
-    left = shared.join(sizes, ["node", "view"]).withColumn("room", (F.col("room") + F.size("shared")).cast("int")).where("room > 0")
+    shared = tokens.join(repeated, "token").groupBy("part").agg(F.collect_list(F.struct("texts", "token")).alias("shared"))
+    sizes = split.select("part", (F.col("spare") + 1 - F.size("tokens")).alias("room"))
+    left = shared.join(sizes, "part").withColumn("room", (F.col("room") + F.size("shared")).cast("int")).where("room > 0")
     firsts = [rare_first(F.col("shared"), order, F.col("room")).alias(f"order_{order}") for order in range(ORDERS)]
-    return left.select("node", *firsts).groupBy("node").agg(
+    return left.select(F.expr("part div 2").alias("node"), *firsts).groupBy("node").agg(
         *[F.flatten(F.collect_list(f"order_{order}")).alias(f"order_{order}") for order in range(ORDERS)]
     )
 
 
-def one_partner_each(placed: DataFrame) -> DataFrame:
-    """For each node one of another component that shares most of its first shingles with it: ``one``, ``other``.
+def some_partners(placed: DataFrame, turn: int) -> DataFrame:
+    """For each node a few of other components that share many of its first shingles: ``one``, ``other``.
 
     ``placed`` has ``token``, ``node`` and the node's component, ``root``. Of
-    all that share a shingle only two are offered to the others, so a large
-    group of copies gives no more pairs than it has members.
+    all that share a shingle one is drawn, another in every ``turn``, and
+    offered to the others, so a large group of copies gives few pairs for each
+    of its members.
     """
-    place = F.struct("root", "node")
-    ends = placed.groupBy("token").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first.root < last.root")
-    partner = F.when(F.col("root") != F.col("first.root"), F.col("first.node")).otherwise(F.col("last.node"))
-    offers = placed.join(ends, "token").groupBy(F.col("node").alias("one"), partner.alias("other")).count()
-    return offers.groupBy("one").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
+    drawn = F.min(F.struct(F.xxhash64("node", "token", F.lit(turn)), F.col("node").alias("other"), F.col("root").alias("other_root"))).alias("drawn")
+    offers = placed.join(placed.groupBy("token").agg(drawn).select("token", "drawn.*"), "token").where("root != other_root")
+    counted = offers.groupBy(F.col("node").alias("one"), "other").count()
+    best = F.slice(F.sort_array(F.collect_list(F.struct("count", "other")), asc=False), 1, PARTNERS)
+    return counted.groupBy("one").agg(best.alias("best")).select("one", F.explode("best.other").alias("other"))
 
 
 def similar_pairs(pairs: DataFrame, firsts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that share first shingles in every order and whose sets are similar, as ``high`` and ``low``."""
-    for end in ("one", "other"):
-        pairs = pairs.join(firsts.select([F.col(name).alias(f"{end}_{name}") for name in firsts.columns]), F.col(end) == F.col(f"{end}_node"))
-    for order in range(1, ORDERS):
-        pairs = pairs.where(F.arrays_overlap(f"one_order_{order}", f"other_order_{order}"))
-    pairs = pairs.select("one", "other")
-    for end in ("one", "other"):
-        pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("tokens").alias(f"{end}_tokens")), end)
-    common = pairs.withColumn("common", F.size(F.array_intersect("one_tokens", "other_tokens")))
-    union = F.size("one_tokens") + F.size("other_tokens") - F.col("common")
-    return common.where(100 * F.col("common") >= percent * union).select(
-        F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
-    )
+    """The pairs whose sets are similar, as ``high`` and ``low``.
+
+    Only pairs that share first shingles in every order, and whose sizes and
+    parities allow it, have their whole sets compared.
+    """
+
+    def with_both(table: DataFrame, *columns: str) -> DataFrame:
+        found = pairs
+        for end in ("one", "other"):
+            found = found.join(table.select(F.col("node").alias(end), *[F.col(name).alias(f"{end}_{name}") for name in columns]), end)
+        return found
+
+    def near(difference: Column) -> Column:
+        return (100 + percent) * difference <= (100 - percent) * (F.col("one_size") + F.col("other_size"))
+
+    bits = F.zip_with("one_parities", "other_parities", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+    least = F.greatest(F.abs(F.col("one_size") - F.col("other_size")), F.aggregate(bits, F.lit(0), lambda total, more: total + more))
+    pairs = with_both(sets, "size", "parities").where(near(least)).select("one", "other")
+    orders = [f"order_{order}" for order in range(1, ORDERS)]
+    for order in orders:
+        pairs = with_both(firsts, order).where(F.arrays_overlap(f"one_{order}", f"other_{order}")).select("one", "other")
+    common = F.size(F.array_intersect("one_tokens", "other_tokens"))
+    compared = with_both(sets, "size", "tokens").where(near(F.col("one_size") + F.col("other_size") - 2 * common))
+    return compared.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
 
 
 def linked_sets(firsts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``root``, the smallest node that links reach, of every set that has a link.
 
-    While most candidates turn out similar, each set is compared with one of
-    another component. The pairs then left, all between different components,
-    are compared one by one.
+    As long as many candidates turn out similar, each set is compared with a
+    few of other components. The pairs then left, all between different
+    components, are compared one by one.
     """
     index = firsts.select("node", F.explode("order_0").alias("token"))
-    links, roots = None, None
+    links, roots, turn = None, None, 0
 
     def placed() -> DataFrame:
         if roots is None:
@@ -136,30 +160,33 @@ def linked_sets(firsts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return index.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
     while True:
-        pairs = one_partner_each(placed()).checkpoint()
+        pairs = some_partners(placed(), turn).checkpoint()
         found = similar_pairs(pairs, firsts, sets, percent).checkpoint()
         links = found if links is None else links.unionByName(found)
         roots = connected_components(links).checkpoint()
-        if 2 * found.count() <= pairs.count():
+        if 100 * found.count() <= pairs.count():
             break
+        turn += 1
     here, there = placed(), placed().select("token", F.col("node").alias("other"), F.col("root").alias("other_root"))
     across = here.join(there, "token").where("root < other_root").select(F.col("node").alias("one"), "other").distinct()
     return connected_components(links.unionByName(similar_pairs(across, firsts, sets, percent)))
 
 
 def whole_sets(texts: DataFrame, asked: DataFrame, shingle_words: int) -> DataFrame:
-    """``node`` and ``tokens``, the whole set, of those ``asked`` for by ``id`` and ``digest``."""
+    """``node``, ``size``, ``parities`` and ``tokens``, the whole set, of those ``asked`` for by ``id`` and ``digest``."""
 
     def print_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(text.as_py() or b"", shingle_words) for text in batch["text"].cast(pa.binary())]
             digests = [xxhash.xxh128_digest(tokens.tobytes()) for tokens in found]
-            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(found, pa.list_(pa.int64()))], ["digest", "tokens"])
+            columns = [pa.array(column, pa.list_(pa.int64())) for column in (map(parities, found), found)]
+            sizes = pa.array(map(len, found), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), sizes, *columns], ["digest", "size", "parities", "tokens"])
 
     ids = asked.select(F.col("id").alias("asked_id")).distinct()
     wanted = texts.join(ids, F.col("id").eqNullSafe(F.col("asked_id")), "left_semi").select("text")
-    found = wanted.mapInArrow(print_sets, "digest binary, tokens array<long>").join(asked.select("digest", "node"), "digest")
-    return found.groupBy("node").agg(F.first("tokens").alias("tokens"))
+    found = wanted.mapInArrow(print_sets, "digest binary, size long, parities array<long>, tokens array<long>")
+    return found.join(asked.select("digest", "node"), "digest").drop("digest").dropDuplicates(["node"])
 
 
 def similar_texts(
