@@ -7,6 +7,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from tickflow.llm import token_alignment
 from tickflow.llm.token_alignment import align_tokenizers
 from tickflow.llm.token_spans import byte_level_tokens, piece_tokens
 
@@ -49,7 +50,9 @@ def plain_alignment(text, a, b, a_bytes, b_bytes):
     return a_ids, b_ids, groups, links
 
 
-def test_alignment_equals_one_token_at_a_time(spark, paths):
+@pytest.mark.parametrize("common_pairs", [50, 200_000])
+def test_alignment_equals_one_token_at_a_time(spark, paths, monkeypatch, common_pairs):
+    monkeypatch.setattr(token_alignment, "COMMON_PAIRS", common_pairs)
     rng = random.Random(1)
     parts = ["a", "b", " ", "\n", "é", "字", "🙂", "'s", "1", ".", "  ", "\t", " ", "ing", "The"]
     texts = ODD_TEXTS + ["".join(rng.choices(parts, k=rng.randint(1, 15))) for _ in range(300)]

@@ -14,6 +14,8 @@ from tickflow.llm.token_spans import PAIR_BASE, shared_aligner
 from tickflow.session import new_work_dir
 
 SIZES = ("n_a", "n_b", "n_groups", "n_links")
+#: The commonest pairs go to every task; a vocabulary's few common words make up nearly all of a text.
+COMMON_PAIRS = 200_000
 ALIGNED = ", ".join([*(f"{name} long" for name in SIZES), "groups_sha256 string", "pairs array<long>", "times array<int>"])
 
 
@@ -72,7 +74,8 @@ def align_tokenizers(
     has zeros and an empty digest. Repeated rows and null ids are texts like
     any other; no other column of ``docs`` matters. An empty table gives no
     rows. Each text is tokenized once: its distinct pairs are written to the
-    shared work folder, and their counts are joined to them from there.
+    shared work folder, and their counts are joined to them from there, those
+    of the commonest ``COMMON_PAIRS`` without a shuffle.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "token-alignment")
@@ -81,7 +84,11 @@ def align_tokenizers(
     texts = spark.read.parquet(f"{folder}/texts")
     links = texts.select("row", F.inline(F.arrays_zip("pairs", "times"))).withColumnRenamed("pairs", "pair")
     pair_counts(links).write.parquet(f"{folder}/counts")
-    counted = links.join(spark.read.parquet(f"{folder}/counts"), "pair").groupBy("row").agg(
+    counts = spark.read.parquet(f"{folder}/counts")
+    common = counts.orderBy(F.desc("count"), "pair").limit(COMMON_PAIRS)
+    looked_up = links.join(F.broadcast(common), "pair", "left")
+    rare = looked_up.where("count is null").select("row", "pair", "times").join(counts, "pair")
+    counted = looked_up.where("count is not null").unionByName(rare).groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("count")).alias("count_sum"),
     )
