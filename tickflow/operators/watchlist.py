@@ -7,7 +7,7 @@ because that is what the feed client sends to the server.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -80,3 +80,34 @@ def watchlist_symbol_check(entries: DataFrame, listings: DataFrame) -> DataFrame
     sugg = symbols.select(F.col("_listed").alias("suggestion"))
     out = normalized.join(sugg, (normalized["_norm"] == sugg["suggestion"]) & ~normalized["listed"], "left")
     return out.select("setting_id", "pos", "symbol", "listed", "suggestion")
+
+
+def one_deletion(text: Column) -> Column:
+    """The text itself and what is left of it without each of its characters."""
+    positions = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
+    shorter = F.transform(positions, lambda at: F.concat(text.substr(F.lit(1), at - 1), text.substr(at + 1, F.length(text))))
+    return F.array_distinct(F.concat(F.array(text), shorter))
+
+
+def symbol_near_misses(settings: DataFrame, trades: DataFrame, listings: DataFrame) -> DataFrame:
+    """Unlisted symbols of watchlists and trades beside each listed symbol that is one edit away.
+
+    Texts one insertion, removal or replacement apart have a text in common
+    that each of them is or becomes by leaving out one character. The join is
+    on those texts, among symbols of similar length, so it never compares all
+    pairs. ``entries`` and ``records`` count the symbol in both sources.
+    """
+    entries = watchlist_entries(settings).groupBy("symbol").agg(F.count("*").alias("entries"), F.lit(0).cast("long").alias("records"))
+    records = trades.where("s is not null").groupBy(F.col("s").alias("symbol")).agg(
+        F.lit(0).cast("long").alias("entries"), F.count("*").alias("records")
+    )
+    used = entries.unionByName(records).where("symbol <> ''").groupBy("symbol").agg(
+        F.sum("entries").alias("entries"), F.sum("records").alias("records")
+    )
+    listed = listings.select("symbol").distinct()
+    lengths = listed.select(F.explode(F.array(*[F.length("symbol") + more for more in (-1, 0, 1)])).alias("_length")).distinct()
+    unlisted = used.join(listed, "symbol", "left_anti").join(lengths, F.length("symbol") == F.col("_length"), "left_semi")
+    asked = unlisted.select("symbol", "entries", "records", F.explode(one_deletion(F.col("symbol"))).alias("_part"))
+    known = listed.select(F.col("symbol").alias("suggestion"), F.explode(one_deletion(F.col("symbol"))).alias("_part"))
+    near = asked.join(known, "_part").where(F.levenshtein("symbol", "suggestion") == 1)
+    return near.select("symbol", "suggestion", "entries", "records").distinct()

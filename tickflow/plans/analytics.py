@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.operators import bars, quality, reference, sequence, sketches, summary, trends
+from tickflow.operators import bars, quality, reference, selection, sequence, sketches, summary, swings, trends
 from tickflow.plans.decoding import decoded_wire
 from tickflow.sources import tables
 
@@ -118,3 +118,24 @@ def live_volume_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's hourly volume on the topic beside its usual volume at that hour."""
     live = quality.trade_dedup(tables.trade_wire(spark, data_dir), ["timestamp"])
     return trends.live_volume_vs_history(live, tables.trade_history(spark, data_dir))
+
+
+def trades_near_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades within a minute of each price spike of their symbol, to tell real moves from bad ticks."""
+    history = tables.trade_history(spark, data_dir)
+    return swings.trades_near_spikes(history, sequence.price_spikes(sequence.trade_returns(history)))
+
+
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's largest fall from a price to a later one."""
+    return swings.max_drawdown(tables.trade_history(spark, data_dir))
+
+
+def price_dip_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steady falls of at least 5 % that a steady rise made good, on one-minute closes."""
+    return swings.dip_recoveries(ohlcv_bars_1m(spark, data_dir))
+
+
+def large_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades larger than 99 % of their symbol's trades."""
+    return selection.large_trades(tables.trade_history(spark, data_dir))

@@ -22,7 +22,7 @@ from tickflow.sinks import batches
 from tickflow.sinks.tables import read_if_present
 from tickflow.sinks.topics import folder_topic_publisher
 from tickflow.sources import streams, tables
-from tickflow.streaming import jobs
+from tickflow.streaming import delivery, jobs
 
 log = logging.getLogger("tickflow.plans")
 
@@ -33,6 +33,7 @@ TAG_COUNTS = (
     "s string, avg_price double, total_volume double, latest_timestamp long,"
     " tag_counts array<struct<client:string,occurrences:long>>"
 )
+SESSIONS = "first_frame_at timestamp, last_frame_at timestamp, frames long"
 
 
 def _wire_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,3 +269,26 @@ def stream_job_entry(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(written).cast("long").alias("warehouse_rows"),
         F.lit(published).cast("long").alias("summary_messages"),
     )
+
+
+def feed_connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed frames into sessions without more than five minutes of silence."""
+    work = new_work_dir(spark, "feed-sessions")
+    seen = f"{work}/frames"
+    write = batches.append_to_path(seen)
+    jobs.await_all([delivery.distinct_frames_query(_frame_stream(spark, data_dir), write, f"{work}/distinct", ONCE)])
+    if read_if_present(spark, seen) is None:
+        return spark.createDataFrame([], SESSIONS)
+    distinct = spark.readStream.schema("frame_id long, received_at timestamp, batch_id long").parquet(seen)
+    jobs.await_all([delivery.sessions_query(distinct, f"{work}/sessions", f"{work}/checkpoint", trigger=ONCE)])
+    return delivery.latest_sessions(spark.read.parquet(f"{work}/sessions"))
+
+
+def published_trades_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream frames and topic side by side; the published trades that no topic record within ten minutes equals."""
+    work = new_work_dir(spark, "published-trades")
+    write = batches.append_to_path(f"{work}/arrived")
+    published = delivery.published_trades(_frame_stream(spark, data_dir))
+    jobs.await_all([delivery.arrivals_query(published, _wire_stream(spark, data_dir), write, f"{work}/checkpoint", trigger=ONCE)])
+    landed = delivery.published_trades(tables.feed_frames(spark, data_dir))
+    return delivery.missing_trades(landed, read_if_present(spark, f"{work}/arrived"))

@@ -30,3 +30,9 @@ def watchlist_symbol_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watchlist entry checked against the listings, with a suggestion."""
     entries = ops.watchlist_entries(tables.watch_settings(spark, data_dir))
     return ops.watchlist_symbol_check(entries, tables.listings(spark, data_dir))
+
+
+def symbol_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed symbols one typo away from unlisted symbols in watchlists and trades."""
+    settings, listings = tables.watch_settings(spark, data_dir), tables.listings(spark, data_dir)
+    return ops.symbol_near_misses(settings, decoded_wire(spark, data_dir), listings)

@@ -28,7 +28,8 @@ from tickflow.sinks.topics import as_json_records
 from tickflow.streaming.totals import rocksdb_state, running_totals
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
+def start_query(writer: DataStreamWriter, checkpoint: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
+    """Start a query with its checkpoint folder and, if given, its trigger and name."""
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
@@ -61,7 +62,7 @@ def warehouse_query(
     failed write stops the query (replayed on restart) or is skipped.
     """
     writer = BatchWriter(write, on_error=on_error, batch_log_path=batch_log_path, name="warehouse")
-    return _start(trades.writeStream.outputMode("append").foreachBatch(writer), checkpoint, trigger, "warehouse")
+    return start_query(trades.writeStream.outputMode("append").foreachBatch(writer), checkpoint, trigger, "warehouse")
 
 
 def console_query(trades: DataFrame, checkpoint: str | None = None, rows: int = 20, trigger: dict | None = None):
@@ -97,7 +98,7 @@ def summary_query(
         publish(finish_summary(changed, clients=clients), batch_id)
 
     with rocksdb_state(trades.sparkSession):
-        return _start(running_totals(trades).writeStream.outputMode("update").foreachBatch(apply), checkpoint, trigger, "summary")
+        return start_query(running_totals(trades).writeStream.outputMode("update").foreachBatch(apply), checkpoint, trigger, "summary")
 
 
 def summary_topic_query(
@@ -145,7 +146,7 @@ def dedup_query(
     distinct = wire.filter(F.col("value").isNotNull()).select("value").dropDuplicates(["value"])
     trades = decode_trades(distinct, keep=[])
     writer = BatchWriter(write, name="dedup")
-    return _start(trades.writeStream.outputMode("append").foreachBatch(writer), checkpoint, trigger, "dedup")
+    return start_query(trades.writeStream.outputMode("append").foreachBatch(writer), checkpoint, trigger, "dedup")
 
 
 def watermark_dedup_query(
@@ -169,7 +170,7 @@ def watermark_dedup_query(
     )
     trades = decode_trades(recent, keep=["timestamp"])
     writer = BatchWriter(write, name="watermark_dedup")
-    return _start(trades.writeStream.outputMode("append").foreachBatch(writer), checkpoint, trigger)
+    return start_query(trades.writeStream.outputMode("append").foreachBatch(writer), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- bars
@@ -222,7 +223,7 @@ def windowed_bars_query(
         if not df.isEmpty():
             write_batch_partition(df, path, batch_id)
 
-    return _start(windowed_bars(trades, delay).writeStream.outputMode("append").foreachBatch(append), checkpoint, trigger)
+    return start_query(windowed_bars(trades, delay).writeStream.outputMode("append").foreachBatch(append), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- frames
@@ -281,7 +282,7 @@ def feed_query(
         finally:
             routed.unpersist()
 
-    return _start(live.writeStream.outputMode("append").foreachBatch(handle), checkpoint, trigger, "feed")
+    return start_query(live.writeStream.outputMode("append").foreachBatch(handle), checkpoint, trigger, "feed")
 
 
 # ---------------------------------------------------------------- the job
