@@ -52,32 +52,32 @@ def rewrite_history_by_date(spark: SparkSession, data_dir: str, path: str) -> Da
     return sink.write_date_partitions(history.with_trade_date(tables.trade_history(spark, data_dir)), path)
 
 
-def open_warehouse(spark: SparkSession, data_dir: str, warehouse_path: str) -> None:
-    """Begin a versioned warehouse table with the landed warehouse rows, left where they lie."""
-    if sink.version_folders(spark, warehouse_path)[0] < 0:
-        sink.commit_folders(spark, warehouse_path, 0, [tables.table_path(data_dir, "trade_history")])
+def open_warehouse(spark: SparkSession, data_dir: str, name: str, root: str) -> None:
+    """Begin the warehouse table ``name`` with the landed warehouse rows, unless it exists."""
+    if sink.table_folder(spark, name) is None:
+        sink.replace_table(tables.trade_history(spark, data_dir), name, root)
 
 
-def merge_topic_into_warehouse(spark: SparkSession, data_dir: str, warehouse_path: str) -> int:
-    """Merge the decoded topic into the versioned warehouse table; returns rows added."""
-    open_warehouse(spark, data_dir, warehouse_path)
-    return sink.merge_into_warehouse(spark, warehouse_path, decode_trades(tables.trade_wire(spark, data_dir)))
+def merge_topic_into_warehouse(spark: SparkSession, data_dir: str, name: str, root: str) -> int:
+    """Merge the decoded topic into the warehouse table; returns rows added."""
+    open_warehouse(spark, data_dir, name, root)
+    return sink.merge_into_warehouse(spark, name, decode_trades(tables.trade_wire(spark, data_dir)))
 
 
-def clean_warehouse(spark: SparkSession, data_dir: str, warehouse_path: str) -> int:
-    """Replace the versioned warehouse table by its cleaned rows in one commit; returns its version."""
-    open_warehouse(spark, data_dir, warehouse_path)
-    return sink.replace_table(history.cleaned_history(sink.read_table(spark, warehouse_path)), warehouse_path)
+def clean_warehouse(spark: SparkSession, data_dir: str, name: str, root: str) -> None:
+    """Replace the warehouse table by its cleaned rows in one commit."""
+    open_warehouse(spark, data_dir, name, root)
+    sink.rewrite_table(spark, name, root, history.cleaned_history)
 
 
-def upsert_topic_summary(spark: SparkSession, data_dir: str, summary_path: str) -> DataFrame:
+def upsert_topic_summary(spark: SparkSession, data_dir: str, name: str, root: str) -> DataFrame:
     """Fold the decoded topic into the summary table (seeded from the warehouse rows).
 
     Returns the table's current summary rows.
     """
-    sink.seed_summary(spark, summary_path, tables.trade_history(spark, data_dir))
-    sink.upsert_summary(spark, summary_path, decode_trades(tables.trade_wire(spark, data_dir)))
-    return sink.read_summary(spark, summary_path)
+    sink.seed_summary(spark, name, root, tables.trade_history(spark, data_dir))
+    sink.upsert_summary(spark, name, decode_trades(tables.trade_wire(spark, data_dir)))
+    return sink.read_summary(spark, name)
 
 
 def send_subscriptions(spark: SparkSession, data_dir: str, setting_id: int, send: Callable[[str], None]) -> int:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.plans import jobs
@@ -9,23 +11,29 @@ from tickflow.session import new_work_dir
 from tickflow.sinks.tables import read_table
 
 
+def new_table(spark: SparkSession, label: str) -> tuple[str, str]:
+    """A name for a table of its own and the folder for its files."""
+    root = new_work_dir(spark, label)
+    return os.path.basename(root).replace("-", "_"), root
+
+
 def warehouse_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after merging in the decoded topic without duplicating trades."""
-    path = new_work_dir(spark, "merged-warehouse")
-    jobs.merge_topic_into_warehouse(spark, data_dir, path)
-    return read_table(spark, path)
+    name, root = new_table(spark, "merged-warehouse")
+    jobs.merge_topic_into_warehouse(spark, data_dir, name, root)
+    return read_table(spark, name)
 
 
 def warehouse_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table without the all-null rows of failed parses and the copies of replayed writes."""
-    path = new_work_dir(spark, "clean-warehouse")
-    jobs.clean_warehouse(spark, data_dir, path)
-    return read_table(spark, path)
+    name, root = new_table(spark, "clean-warehouse")
+    jobs.clean_warehouse(spark, data_dir, name, root)
+    return read_table(spark, name)
 
 
 def summary_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-symbol summary table after upserting the topic's records into the history's."""
-    return jobs.upsert_topic_summary(spark, data_dir, new_work_dir(spark, "summary-table"))
+    return jobs.upsert_topic_summary(spark, data_dir, *new_table(spark, "summary-table"))
 
 
 def history_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

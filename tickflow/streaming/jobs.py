@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickflow.functions import frames as FR
-from tickflow.functions.timeutil import MS_PER_HOUR, ms_to_timestamp, timestamp_ms, utc_date_of_timestamp
+from tickflow.functions.timeutil import MS_PER_HOUR, ms_to_timestamp, timestamp_ms
 from tickflow.operators import frames as frame_ops
 from tickflow.operators.decode import decode_trades
 from tickflow.operators.sequence import usable_trades
 from tickflow.operators.summary import finish_summary
 from tickflow.sinks.batches import BatchWriter, write_batch_partition
-from tickflow.sinks.tables import read_if_present
 from tickflow.sinks.topics import as_json_records
 from tickflow.streaming.totals import rocksdb_state, running_totals
 
@@ -229,21 +228,6 @@ def windowed_bars_query(
 # ---------------------------------------------------------------- frames
 
 
-def not_handled(frames: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """The distinct frames that no earlier batch has handled.
-
-    Copies of a frame share their arrival time, so only frames handled on the
-    arrival dates of this batch are compared.
-    """
-    distinct = frames.dropDuplicates(["frame_id"]).withColumn("arrival_date", utc_date_of_timestamp(F.col("received_at")))
-    handled = read_if_present(frames.sparkSession, path)
-    if handled is None:
-        return distinct
-    dates = [row["arrival_date"] for row in distinct.select("arrival_date").distinct().collect()]
-    earlier = handled.where(F.col("arrival_date").isin(dates) & (F.col("batch_id") < batch_id)).select("frame_id")
-    return distinct.join(earlier, "frame_id", "left_anti")
-
-
 def feed_query(
     frames: DataFrame,
     publish: Callable[[DataFrame, int], None],
@@ -255,19 +239,18 @@ def feed_query(
 
     Heartbeats are dropped before parsing; each remaining frame is routed.
     Per micro-batch, under ``tables_path``: malformed frames go to
-    ``quarantine``, the route and type of every frame that is not a trade to
-    ``routing_log``, and the ids of all frames to ``handled``.  Each trade
-    frame's first trade is published as a keyless JSON record
-    (``publish(records, batch_id)`` gets ``frame_id`` and ``value``).
+    ``quarantine``, and the route and type of every frame that is not a trade
+    to ``routing_log``.  Each trade frame's first trade is published as a
+    keyless JSON record (``publish(records, batch_id)`` gets ``frame_id`` and
+    ``value``).
 
-    Every frame counts once, however late it arrives: frames landed again
-    after a reconnect are found among those handled before.
+    Every frame counts once, however late it arrives: the stream's state keeps
+    the ids of all frames, so those landed again after a reconnect drop out.
     """
-    live = frames.filter(~FR.contains_ping(F.col("frame")))
+    live = frames.filter(~FR.contains_ping(F.col("frame"))).dropDuplicates(["frame_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = not_handled(batch, f"{tables_path}/handled", batch_id)
-        routed = frame_ops.routed(new).withColumn("value", FR.first_trade_text(F.col("frame"))).drop("_json").persist()
+        routed = frame_ops.routed(batch).withColumn("value", FR.first_trade_text(F.col("frame"))).drop("_json").persist()
         try:
             if routed.isEmpty():
                 return
@@ -276,13 +259,11 @@ def feed_query(
             others = routed.filter(F.col("route") != FR.TRADE).select("frame_id", "received_at", "route", "msg_type")
             write_batch_partition(others, f"{tables_path}/routing_log", batch_id)
             publish(routed.filter(F.col("route") == FR.TRADE).select("frame_id", "value"), batch_id)
-            ids = routed.select("frame_id", "arrival_date", F.lit(batch_id).cast("long").alias("batch_id"))
-            writer = ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("arrival_date", "batch_id").parquet(f"{tables_path}/handled")
         finally:
             routed.unpersist()
 
-    return start_query(live.writeStream.outputMode("append").foreachBatch(handle), checkpoint, trigger, "feed")
+    with rocksdb_state(frames.sparkSession):
+        return start_query(live.writeStream.outputMode("append").foreachBatch(handle), checkpoint, trigger, "feed")
 
 
 # ---------------------------------------------------------------- the job
