@@ -20,7 +20,7 @@ from tickflow.llm.components import connected_components
 from tickflow.session import new_work_dir
 
 #: The share of all shingles, by their hash, that texts are compared by at first. It must exceed the share that may differ.
-COUNTED_SHARE = 0.25
+COUNTED_SHARE = 0.2
 #: Turns a shingle's hash into another, for the whole sets of short texts.
 WHOLE_SET_FACTOR = np.int64(0x1E3779B97F4A7C15)
 ORDERS = 3
@@ -139,9 +139,16 @@ def similar_pairs(pairs: DataFrame, firsts: DataFrame, sets: DataFrame, percent:
     orders = [f"order_{order}" for order in range(1, ORDERS)]
     for order in orders:
         pairs = with_both(firsts, order).where(F.arrays_overlap(f"one_{order}", f"other_{order}")).select("one", "other")
-    common = F.size(F.array_intersect("one_tokens", "other_tokens"))
-    compared = with_both(sets, "size", "tokens").where(near(F.col("one_size") + F.col("other_size") - 2 * common))
-    return compared.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
+    # Written, so that Spark knows how few they are and leaves the sets where they lie.
+    folder = new_work_dir(pairs.sparkSession, "near-sets")
+    pairs.write.parquet(folder)
+    near_pairs = pairs.sparkSession.read.parquet(folder)
+    wanted = near_pairs.select("one", "other", F.explode(F.array("one", "other")).alias("node"))
+    both = sets.select("node", "tokens").join(wanted, "node").groupBy("one", "other").agg(F.collect_list("tokens").alias("sets"))
+    sizes = [F.size(F.col("sets")[at]) for at in range(2)]
+    common = F.size(F.array_intersect(F.col("sets")[0], F.col("sets")[1]))
+    similar = both.where(100 * common >= percent * (sizes[0] + sizes[1] - common))
+    return similar.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
 
 
 def linked_sets(firsts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -173,7 +180,10 @@ def linked_sets(firsts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def whole_sets(texts: DataFrame, asked: DataFrame, shingle_words: int) -> DataFrame:
-    """``node``, ``size``, ``parities`` and ``tokens``, the whole set, of those ``asked`` for by ``id`` and ``digest``."""
+    """``node``, ``size``, ``parities`` and ``tokens``, the whole set, of those ``asked`` for by ``id`` and ``digest``.
+
+    Rows that repeat both come out repeated.
+    """
 
     def print_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +196,7 @@ def whole_sets(texts: DataFrame, asked: DataFrame, shingle_words: int) -> DataFr
     ids = asked.select(F.col("id").alias("asked_id")).distinct()
     wanted = texts.join(ids, F.col("id").eqNullSafe(F.col("asked_id")), "left_semi").select("text")
     found = wanted.mapInArrow(print_sets, "digest binary, size long, parities array<long>, tokens array<long>")
-    return found.join(asked.select("digest", "node"), "digest").drop("digest").dropDuplicates(["node"])
+    return found.join(asked.select("digest", "node"), "digest").drop("digest")
 
 
 def similar_texts(
@@ -220,8 +230,10 @@ def similar_texts(
     asked = printed.join(firsts.select("node"), "node").select("node", "id", "digest")
     asked.write.parquet(f"{folder}/asked")
     asked = spark.read.parquet(f"{folder}/asked")
-    whole_sets(texts, asked, shingle_words).write.parquet(f"{folder}/sets")
-    roots = linked_sets(firsts, spark.read.parquet(f"{folder}/sets"), percent)
+    whole_sets(texts, asked, shingle_words).withColumn("copy", F.monotonically_increasing_id()).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+    sets.groupBy("node").agg(F.min("copy").alias("copy")).select("copy").write.parquet(f"{folder}/copies")
+    roots = linked_sets(firsts, sets.join(spark.read.parquet(f"{folder}/copies"), "copy"), percent)
 
     rooted = classes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     named = printed.select("id", "n_shingles", "digest").join(rooted, "digest", "left")
