@@ -64,7 +64,10 @@ def test_classes_equal_all_pairs(spark):
 
 
 def test_one_of_each_stays(spark):
-    rows = [(4, "a b c d", "x", 1), (2, "a b c d", "y", 2), (9, "something else entirely here", None, None), (None, "a b c d", "z", 3), (2, "a b c d", "y", 2)]
+    rows = [
+        (4, "a b c d", "x", 1), (2, "a b c d", "y", 2), (9, "something else entirely here", None, None), (None, "a b c d", "z", 3), (2, "a b c d", "y", 2),
+        (4, "a text of its own under an id that is taken", "x", 1), (None, "no id but a text that nobody else has", "x", 1), (7, None, "x", 1), (8, "", "x", 1),
+    ]
     kept = keep_one_of_each(spark.createDataFrame(rows, SCHEMA), shingle_words=3)
-    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[4], rows[2], rows[3]], key=str)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[2], *rows[5:8]], key=str)
     assert keep_one_of_each(spark.createDataFrame([], SCHEMA)).count() == 0

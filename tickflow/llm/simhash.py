@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.components import connected_components
 from tickflow.llm.trie import WORD, near_components
+from tickflow.session import new_work_dir
 
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -82,6 +83,13 @@ def near_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     return turned.repartition("turn", "head").select("turn", "fingerprint").mapInArrow(link, "high long, low long")
 
 
+def fingerprint_classes(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint`` and ``root``, the same for all that links of at most ``max_bits`` bits connect; each once."""
+    distinct = fingerprints.select("fingerprint").distinct()
+    nodes = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(nodes, "fingerprint", "left").select("fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, max_bits: int = 3, seed: int = 42
 ) -> DataFrame:
@@ -96,8 +104,7 @@ def near_duplicates(
     """
     printed = docs.select(F.col(id_col).alias("id"), simhash(text_col, shingle_words, seed).alias("fingerprint")).checkpoint()
     copies = printed.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    nodes = connected_components(near_links(copies.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
-    linked = copies.join(nodes, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    linked = copies.join(fingerprint_classes(printed, max_bits), "fingerprint")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = linked.select("fingerprint", "root").join(smallest, "root").select("fingerprint", "component_id")
     return printed.join(classes, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
@@ -106,11 +113,31 @@ def near_duplicates(
 def keep_one_of_each(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, max_bits: int = 3
 ) -> DataFrame:
-    """The documents without near-duplicates of another: of each component the one with the smallest id stays.
+    """The documents without near-duplicates of another: of each component the row with the smallest id stays.
 
-    All columns pass unchanged. Rows that repeat that id stay, since nothing
-    tells them apart; so do rows with a null id.
+    Of rows that share this id, the one with the smallest hash of the text
+    stays, and one of those that share the text, too. A null id comes after all
+    others. All columns pass unchanged, and a null text counts as empty.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    doubles = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col))
-    return docs.join(doubles, id_col, "left_anti")
+    spark = docs.sparkSession
+    text_hash = F.xxhash64(docs[text_col])
+    printed = docs.select(
+        F.struct(docs[id_col].isNull().alias("unnamed"), docs[id_col].alias("id"), text_hash.alias("text_hash")).alias("row"),
+        simhash(text_col, shingle_words).alias("fingerprint"),
+    ).checkpoint()
+    rows = printed.groupBy("fingerprint", "row").count().join(fingerprint_classes(printed, max_bits), "fingerprint")
+    first = rows.groupBy("root").agg(F.min("row").alias("first"))
+    marked = rows.join(first, "root").select(
+        F.col("row.id").alias("marked_id"), F.col("row.text_hash").alias("marked_hash"), (F.col("row") == F.col("first")).alias("stays"), "count"
+    )
+    # Written, so that Spark knows how few rows these are.
+    folder = new_work_dir(spark, "duplicates")
+    marked.where("not stays or count > 1").write.parquet(folder)
+    doubles = spark.read.parquet(folder)
+
+    def among(marks: DataFrame) -> Column:
+        return docs[id_col].eqNullSafe(marks["marked_id"]) & (text_hash == marks["marked_hash"])
+
+    repeated = doubles.where("stays")
+    single = docs.join(doubles, among(doubles), "left_anti")
+    return single.unionByName(docs.join(repeated, among(repeated), "left_semi").dropDuplicates([id_col, text_col]))
