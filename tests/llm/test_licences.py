@@ -28,6 +28,19 @@ def test_full_texts_of_long_licences_match(spark):
     assert sorted(map(tuple, found.collect())) == [*((at, 0, name) for at, name in enumerate(names)), (10, 0, "GPL-2.0-only")]
 
 
+def test_usual_forms_of_licence_files_match(spark):
+    mit = (LICENCE_FOLDER / "MIT.txt").read_text("utf-8").removeprefix("MIT License")
+    apache = (LICENCE_FOLDER / "Apache-2.0.txt").read_text("utf-8")
+    texts = [mit, *(f"{title}\n{mit}" for title in ("The MIT License (MIT)", "The MIT License", "Licence", "# MIT License"))]
+    texts.append(apache.replace("[yyyy] [name of copyright owner]", "2021 Example Authors"))
+    assert texts[-1] != apache
+    texts.append("Project licence\nReleased under the MIT License.")
+    rows = [(at, text, None, None) for at, text in enumerate(texts)]
+    found = find_licences(spark.createDataFrame(rows, SCHEMA), known_licences(spark))
+    whole = sorted((row["doc_id"], row["licence"]) for row in found.where("line = 0").collect())
+    assert whole == [*((at, "MIT") for at in range(5)), (5, "Apache-2.0")]
+
+
 def test_known_texts_differ(spark):
     known = known_licences(spark)
     whole = canonical_units(known.withColumnRenamed("licence", "key")).where("line = 0")

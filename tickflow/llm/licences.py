@@ -36,9 +36,12 @@ EQUIVALENT_SPELLINGS = {
 }
 
 COPYRIGHT_LINES = (
-    r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©|<year>|\[year\])[^\n]*$|all rights reserved\.?"
+    r"(?m)^[^\p{L}\n]*(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©|<year>|\[year\]|\[yyyy\]|\{yyyy\})[^\n]*$|all rights reserved\.?"
 )
 
+#: A first line that only names a licence, in canonical form.
+TITLE = r"^(?:\S+ ){0,7}license(?: \S+)?$"
+
 #: One-line notices by which texts state a licence, with its SPDX identifier.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -65,15 +68,20 @@ def canonical_units(texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``key`` and ``text``. A canonical form is lower-case words
     with single blanks, without copyright lines and punctuation, in one
-    spelling. Each step has its own projection, so that it runs once a text.
+    spelling. A first line that only names a licence does not count in that of
+    the whole text if at least two lines follow. Each step has its own projection, so that
+    it runs once a text.
     """
     plain = F.regexp_replace(F.lower("text"), COPYRIGHT_LINES, " ")
     plain = F.replace(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), F.lit("\n"), F.lit(" \n "))
     words = texts.select("key", one_spelling(F.concat(F.lit(" "), plain, F.lit(" ")), EQUIVALENT_SPELLINGS).alias("words"))
     lines = words.select("key", F.transform(F.split("words", "\n"), lambda line: F.trim(line)).alias("lines"))
     phrases = {spelling: standard for spelling, standard in EQUIVALENT_SPELLINGS.items() if " " in spelling}
-    whole = F.concat(F.lit(" "), F.array_join(F.filter("lines", lambda line: line != ""), " "), F.lit(" "))
-    units = lines.select("key", "lines", F.array(F.trim(one_spelling(whole, phrases))).alias("whole"))
+    filled = lines.select("key", "lines", F.filter("lines", lambda line: line != "").alias("filled"))
+    titled = (F.size("filled") > 2) & F.get("filled", F.lit(0)).rlike(TITLE)
+    body = F.slice("filled", F.when(titled, 2).otherwise(1), F.greatest(F.size("filled"), F.lit(1)))
+    whole = F.concat(F.lit(" "), F.array_join(body, " "), F.lit(" "))
+    units = filled.select("key", "lines", F.array(F.trim(one_spelling(whole, phrases))).alias("whole"))
     every = F.when(F.size("lines") > 1, F.concat("whole", "lines")).otherwise(F.col("whole"))
     return units.select("key", F.posexplode(every).alias("line", "unit")).where("unit <> ''")
 
