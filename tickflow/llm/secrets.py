@@ -72,6 +72,12 @@ def found_spans(texts: list[bytes], rules: tuple[SecretRule, ...]) -> Iterator[t
     return iter(sorted(spans, key=lambda span: (span[0], span[1], span[3])))
 
 
+def code_points(text: bytes, offsets: np.ndarray) -> np.ndarray:
+    """How many code points of a UTF-8 text lie before each of the byte ``offsets``."""
+    inner_bytes = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 == 0x80)
+    return offsets - np.searchsorted(inner_bytes, offsets)
+
+
 def batch_spans(texts: pa.Array, rules: tuple[SecretRule, ...]) -> list[list[tuple[int, int, int]]]:
     """For each text (null: empty) its (start, end, rule) in code points, a bounded number of bytes at a time."""
     found: list[list[tuple[int, int, int]]] = []
@@ -79,10 +85,11 @@ def batch_spans(texts: pa.Array, rules: tuple[SecretRule, ...]) -> list[list[tup
 
     def scan() -> None:
         spans: list[list[tuple[int, int, int]]] = [[] for _ in held]
-        for owner, start, end, number in found_spans(held, rules):
-            before = len(held[owner][:start].decode())
-            spans[owner].append((before, before + len(held[owner][start:end].decode()), number))
-        found.extend(spans)
+        for owner, *span in found_spans(held, rules):
+            spans[owner].append(tuple(span))
+        for text, mine in zip(held, spans):
+            places = code_points(text, np.array([span[:2] for span in mine])).tolist() if mine else []
+            found.append([(start, end, number) for (start, end), (*_, number) in zip(places, mine)])
         held.clear()
 
     size = 0
