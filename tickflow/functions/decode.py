@@ -25,6 +25,7 @@ from tickflow.schemas import TRADE_FIELDS, TRADE_SCHEMA, TRADE_VARIANT_SCHEMA
 
 # Longest JSON text, counted from the first "{", that the decoder parses.
 MAX_PAYLOAD_CHARS = 1000
+JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 
 def payload_text(value: Column) -> Column:
@@ -95,6 +96,13 @@ def parse_json_trade(json_text: Column) -> Column:
     return F.from_json(json_text, TRADE_SCHEMA)
 
 
+def spelled_numbers(json_text: Column) -> Column:
+    """A JSON object of the price, time and volume in ``json_text`` whose text is one JSON number, quoted or not."""
+    texts = F.from_json(json_text, "p string, t string, v string")
+    members = [F.when(texts[name].rlike(JSON_NUMBER), F.concat(F.lit(f'"{name}":'), texts[name])) for name in ("p", "t", "v")]
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+
 def all_null(trade: Column) -> Column:
     """True when all five fields of a trade struct are null."""
     cond = None

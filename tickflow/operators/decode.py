@@ -92,3 +92,23 @@ def strict_decode(wire: DataFrame, max_chars: int | None = D.MAX_PAYLOAD_CHARS)
     bad = D.strict_type_violation({f: F.col(f"_kind_{f}") for f in TRADE_FIELDS}, F.col("_c_ok"), F.col("t"))
     checked = trades.withColumn("_bad", bad)
     return checked.select(*WIRE_ID, *[F.when(~F.col("_bad"), F.col(f)).alias(f) for f in TRADE_FIELDS])
+
+
+def recovered_trades(wire: DataFrame, max_chars: int = D.MAX_PAYLOAD_CHARS) -> DataFrame:
+    """The trades and fields that decoding loses though the record has them, one row per such record.
+
+    Objects longer than ``max_chars`` are read whole, and a price, time or
+    volume written as text counts if the text is one JSON number and nothing else.
+    Fields that normal decoding fills keep their values. Only records with a
+    missing field are read again.
+    """
+    texts = wire.select(*WIRE_ID, D.json_slice(D.payload_text(F.col("value")), max_chars=None).alias("_text"))
+    usual = with_trade(texts, F.col("_text").substr(1, max_chars), [*WIRE_ID, "_text"])
+    missing = F.array(*[F.col(f).isNull() for f in TRADE_FIELDS])
+    lost = usual.withColumn("_missing", missing).filter(F.array_contains("_missing", True)).drop(*TRADE_FIELDS)
+    whole = with_trade(lost, F.col("_text"), [*WIRE_ID, "_missing", "_text"]).withColumn("_whole", F.struct(*TRADE_FIELDS)).drop(*TRADE_FIELDS)
+    spelled = whole.withColumn("_spelled", D.spelled_numbers(F.col("_text")))
+    numbers = with_trade(spelled, F.col("_spelled"), [*WIRE_ID, "_missing", "_whole"])
+    found = numbers.select(*WIRE_ID, "_missing", *[F.coalesce(F.col("_whole")[f], F.col(f)).alias(f) for f in TRADE_FIELDS])
+    gained = [F.col("_missing")[at] & F.col(f).isNotNull() for at, f in enumerate(TRADE_FIELDS)]
+    return found.filter(F.array_contains(F.array(*gained), True)).select(*WIRE_ID, *TRADE_FIELDS)

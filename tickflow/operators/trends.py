@@ -1,11 +1,11 @@
-"""Daily trends: moving averages, notional in US dollars, and live volume against its usual level."""
+"""Trends: moving averages, notional in US dollars, live volume against its usual level, and the last day's market."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.timeutil import MS_PER_HOUR, utc_day, utc_hour
+from tickflow.functions.timeutil import MS_PER_HOUR, timestamp_ms, utc_day, utc_hour
 from tickflow.operators.sequence import usable_trades
 from tickflow.schemas import TRADE_FIELDS
 
@@ -87,3 +87,29 @@ def live_volume_vs_history(live: DataFrame, history: DataFrame) -> DataFrame:
     ratio = F.when(F.col("usual_volume") != 0, F.col("volume") / F.col("usual_volume"))
     n_days = F.coalesce("days", F.lit(0)).cast("long")
     return joined.select("s", "hour", "volume", "usual_volume", n_days.alias("days"), ratio.alias("ratio"))
+
+
+def market_overview(trades: DataFrame, now: Column, listings: DataFrame, hours: int = 24) -> DataFrame:
+    """Each symbol's last price, change, high, low and volume over the ``hours`` up to ``now``.
+
+    ``change`` compares the last price with the last one at or before the
+    start of that time, and is null without one or if it is 0. Symbols without a trade
+    in that time are left out. All of a symbol's figures come from one grouped
+    aggregation, which the listings join after it.
+    """
+    rows = usable_trades(trades).withColumn("_until", timestamp_ms(now)).filter(F.col("t") <= F.col("_until"))
+    recent = F.col("t") > F.col("_until") - hours * MS_PER_HOUR
+    last_price = F.struct("t", "p")
+    symbols = rows.groupBy("s").agg(
+        F.max(F.when(recent, last_price))["p"].alias("last_price"),
+        F.max(F.when(~recent, last_price))["p"].alias("_old"),
+        F.max(F.when(recent, F.col("p"))).alias("high"),
+        F.min(F.when(recent, F.col("p"))).alias("low"),
+        F.sum(F.when(recent, F.col("v"))).alias("volume"),
+        F.count(F.when(recent, 1)).alias("trades"),
+    ).filter("trades > 0")
+    named = listings.select(F.col("symbol").alias("_symbol"), "display_symbol", "currency")
+    change = F.when(F.col("_old") != 0, F.col("last_price") / F.col("_old") - 1).alias("change")
+    return symbols.join(named, symbols["s"] == named["_symbol"], "left").select(
+        "s", "display_symbol", "currency", "last_price", change, "high", "low", "volume", "trades"
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.operators import bars, quality, reference, selection, sequence, sketches, summary, swings, trends
 from tickflow.plans.decoding import decoded_wire
@@ -139,3 +140,10 @@ def price_dip_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def large_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades larger than 99 % of their symbol's trades."""
     return selection.large_trades(tables.trade_history(spark, data_dir))
+
+
+def market_overview_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's last price, change, high, low and volume over the last 24 hours of the topic."""
+    wire = tables.trade_wire(spark, data_dir)
+    now = wire.agg(F.max("timestamp")).scalar()
+    return trends.market_overview(quality.trade_dedup(wire), now, tables.listings(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.operators import quality, sequence, sketches
-from tickflow.operators.decode import decode_trades
+from tickflow.operators.decode import decode_trades, recovered_trades
 from tickflow.plans.decoding import decoded_wire
 from tickflow.sources import tables
 
@@ -67,3 +67,8 @@ def active_symbols_hourly_approx(spark: SparkSession, data_dir: str) -> DataFram
 def trade_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys that trade-topic records carry, by type of value."""
     return quality.payload_fields(tables.trade_wire(spark, data_dir))
+
+
+def recover_lost_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades and fields that decoding loses to long objects and to numbers written as text."""
+    return recovered_trades(tables.trade_wire(spark, data_dir))

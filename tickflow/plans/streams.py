@@ -22,7 +22,7 @@ from tickflow.sinks import batches
 from tickflow.sinks.tables import read_if_present
 from tickflow.sinks.topics import folder_topic_publisher
 from tickflow.sources import streams, tables
-from tickflow.streaming import delivery, jobs
+from tickflow.streaming import corrections, delivery, jobs
 
 log = logging.getLogger("tickflow.plans")
 
@@ -111,6 +111,28 @@ def summary_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/changelog")
 
 
+def _land_in_two_parts(wire: DataFrame, folder: str, run: Callable[[], None]) -> None:
+    """Lands the first half of the arrival period and calls ``run``, then does so with the rest."""
+    span = wire.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).collect()[0]
+    middle = span["lo"] + (span["hi"] - span["lo"]) / 2 if span["lo"] else None
+    first = F.coalesce(F.col("timestamp") <= F.lit(middle), F.lit(True))
+    for part in (first, ~first):
+        wire.filter(part).write.mode("append").parquet(folder)
+        run()
+
+
+def late_trade_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream one-minute bars that late trades correct, through a stop and a restart; each bar as last published."""
+    work = new_work_dir(spark, "revised-bars")
+
+    def run() -> None:
+        trades = jobs.trades_from_topic(streams.wire_stream(spark, f"{work}/topic", FILES_PER_BATCH), ["timestamp"])
+        jobs.await_all([corrections.revised_bars_query(trades, f"{work}/bars", f"{work}/checkpoint", trigger=ONCE)])
+
+    _land_in_two_parts(tables.trade_wire(spark, data_dir), f"{work}/topic", run)
+    return corrections.latest_bars(spark.read.parquet(f"{work}/bars"))
+
+
 def summary_restart_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the running summary mid-stream, restart it on its checkpoint, return the final state.
 
@@ -121,19 +143,14 @@ def summary_restart_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "summary-restart")
     wire = tables.trade_wire(spark, data_dir)
-    span = wire.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).collect()[0]
-    middle = span["lo"] + (span["hi"] - span["lo"]) / 2
     source = f"{work}/topic"
-    wire.filter(F.col("timestamp") <= F.lit(middle)).write.parquet(source)
     publish = folder_topic_publisher(f"{work}/summary_topic")
 
     def run() -> None:
         trades = jobs.trades_from_topic(streams.wire_stream(spark, source, FILES_PER_BATCH))
         jobs.await_all([jobs.summary_topic_query(trades, publish, f"{work}/checkpoint", ONCE)])
 
-    run()
-    wire.filter(F.col("timestamp") > F.lit(middle)).write.mode("append").parquet(source)
-    run()
+    _land_in_two_parts(wire, source, run)
     final = read_final_summary(spark, f"{work}/summary_topic")
     expected = symbol_summary(decode_trades(wire)).select(
         F.col("s").alias("_s"),
