@@ -1,11 +1,14 @@
 """URL filter: parts, rules, word splitting and the classifier."""
 
 import math
+import random
+from itertools import combinations, pairwise
 
 from pyspark.sql import functions as F
 
-from tickflow.llm.urls import NEUTRAL_WORDS, UNWANTED_WORDS, UrlRule, fit_url_model, judge_urls, url_host, url_path
-from tickflow.llm.urls import word_costs, word_counts, word_splitter
+from tickflow.llm.queries import tokenizer_path
+from tickflow.llm.urls import LETTER_COST, NEUTRAL_WORDS, UNWANTED_WORDS, UrlRule, fit_url_model, judge_urls, url_host, url_path
+from tickflow.llm.urls import vocabulary_words, word_costs, word_counts, word_splitter
 
 RULES = (UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/es/"), UrlRule("block", "com", "/de/"))
 SCHEMA = "page_id long, url string, html string, host string, path int"
@@ -39,6 +42,37 @@ def test_splits_into_the_most_probable_words():
     assert split("zfree") == ("<other>", "free") and split("") == ()
 
 
+def test_no_split_is_more_probable():
+    rng = random.Random(2)
+    words = {"".join(rng.choices("abc", k=rng.randrange(1, 5))) for _ in range(25)}
+    costs, unknown = {word: rng.uniform(1, 12) for word in sorted(words)}, 12.0
+    split = word_splitter(costs, unknown)
+
+    def cost(piece):
+        return min(costs.get(piece, math.inf), unknown + LETTER_COST * len(piece))
+
+    for _ in range(200):
+        name = "".join(rng.choices("abcd", k=rng.randrange(1, 10)))
+        least = min(
+            sum(cost(name[start:end]) for start, end in pairwise([0, *cuts, len(name)]))
+            for count in range(len(name)) for cuts in combinations(range(1, len(name)), count)
+        )
+        found = split(name)
+        known = [word for word in found if word != "<other>"]
+        others = unknown * (len(found) - len(known)) + LETTER_COST * (len(name) - sum(map(len, known)))
+        assert math.isclose(sum(map(costs.get, known)) + others, least)
+
+
+def test_clean_names_with_unwanted_letters_pass(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/pages.parquet")
+    clean = ["downloads", "roads", "heads", "essex", "wessex", "alphabet", "tibet", "betterworld", "gadsden", "sussexroads"]
+    unwanted = ["casino", "onlinepoker", "bestcasinobets", "bet365", "free-slots"]
+    asked = spark.createDataFrame([(at, f"https://www.{name}.example.com/en/1", None, None, None) for at, name in enumerate(clean + unwanted)], SCHEMA)
+    model = fit_url_model(pages, vocabulary=vocabulary_words(tokenizer_path()))
+    judged = judge_urls(asked, model).orderBy("page_id").collect()
+    assert [row["verdict"] for row in judged] == ["allow"] * len(clean) + ["block"] * len(unwanted), [(row["words"], row["odds"]) for row in judged]
+
+
 def test_classifier_blocks_unwanted_hosts(spark):
     """The page texts and host names are made up for the test."""
     words = "sunny garden flower river mountain lucky spin garden river"
@@ -64,4 +98,4 @@ def test_costs_hold_the_words_of_urls(spark):
     pages = spark.createDataFrame([(1, "https://bigriver.example/Garden", "<p>big river river garden mountain</p>", None, None)], SCHEMA)
     costs, unknown = word_costs(word_counts(pages), pages)
     assert set(costs) - set(NEUTRAL_WORDS + UNWANTED_WORDS) == {"big", "river", "garden"}
-    assert costs["river"] < costs["big"] < unknown
+    assert costs["river"] < costs["big"] <= unknown

@@ -16,7 +16,7 @@ from tickflow.llm.secrets import GENERAL_RULES, secret_spans
 from tickflow.llm.shingle_join import similar_texts
 from tickflow.llm.simhash import near_duplicates
 from tickflow.llm.token_alignment import align_tokenizers
-from tickflow.llm.urls import UrlRule, fit_url_model, judge_urls
+from tickflow.llm.urls import UrlRule, fit_url_model, judge_urls, vocabulary_words
 from tickflow.llm.weighted_sampling import fingerprints_with_edits
 from tickflow.llm.whitening import whiten
 from tickflow.session import checkpoint_root
@@ -110,7 +110,7 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to crawl each page's url: by the longest fitting rule, else by the words of its host and path."""
     pages = table(spark, data_dir, "pages")
-    return judge_urls(pages, fit_url_model(pages), URL_RULES)
+    return judge_urls(pages, fit_url_model(pages, vocabulary=vocabulary_words(tokenizer_path())), URL_RULES)
 
 
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
