@@ -1,5 +1,8 @@
 """Language identification: accuracy on documents kept from training, and odd texts."""
 
+import math
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -15,6 +18,50 @@ def test_held_out_accuracy(spark, sf001):
     assert row[0] > 0.98 and 0 <= row[1] <= row[2] <= 1
 
 
+def test_short_texts_fit_their_language(spark, sf001):
+    """The sentences are made up for the test."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    fitting = [
+        "The meeting will start at nine tomorrow morning.", "Please send me the report before Friday.", "I like tea.", "Hello",
+        "Nous avons mangé dans un petit restaurant près de la gare.", "Il fait beau aujourd'hui.", "Guten Morgen, wie geht es dir?", "No tengo tiempo para eso.",
+    ]
+    strange = [
+        "Завтра мы поедем на море с друзьями и вернёмся вечером.", "Yarın arkadaşlarla denize gideceğiz ve akşam döneceğiz.",
+        "Zítra pojedeme k moři s přáteli a vrátíme se večer.", "xkq zvw qqjx vbnm wpoq zxcv kjhq wqzx pqow",
+    ]
+    rows = spark.createDataFrame(list(enumerate(fitting + strange)), "at int, text string")
+    found = rows.select("at", identify_language(rows, fit_language_model(docs)).alias("found")).orderBy("at").collect()
+    assert [row["found"]["fits"] for row in found] == [True] * len(fitting) + [False] * len(strange)
+
+
+def test_rare_languages_are_learned(spark):
+    """One labelled row among many is in the training sample, however small that is."""
+    rows = [(n, "the cat and the dog", "en") for n in range(3000)] + [(9000, "der Hund und die Katze", "de")]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_of_each=100)
+    assert model.languages == ("de", "en") and 0.007 < np.exp(model.priors[0]) < 0.015
+
+
+def test_scores_equal_plain_bayes(spark):
+    labelled = [("ab ba", "x"), ("abc", "x"), ("bcd cab", "y"), ("ddd", "y"), ("b", "z")]
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(labelled)], "doc_id long, text string, lang string")
+
+    def grams(text):
+        line = f" {text}"
+        return [line[at : at + order] for order in (1, 2, 3) for at in range(len(line) - order + 1) if at + order > 1]
+
+    def log_odds(text, lang):
+        counts = Counter(gram for known, name in labelled if name == lang for gram in grams(known))
+        total = sum(counts.values()) + language.SMOOTHING * (1 << language.BUCKET_BITS)
+        prior = sum(name == lang for _, name in labelled) / len(labelled)
+        return math.log(prior) + sum(math.log((counts[gram] + language.SMOOTHING) / total) for gram in grams(text))
+
+    asked = spark.createDataFrame([(text,) for text in ("ab", "bcd", "b", "d a", "cab ddd abc")], "text string")
+    for row in asked.select("text", identify_language(asked, fit_language_model(docs)).alias("found")).collect():
+        odds = {lang: math.exp(log_odds(row["text"], lang)) for lang in "xyz"}
+        best = max(odds, key=odds.get)
+        assert row["found"]["lang"] == best and math.isclose(row["found"]["score"], odds[best] / sum(odds.values()), rel_tol=1e-4)
+
+
 def test_blocks_do_not_change_the_counts(monkeypatch):
     text = "Ab, cde  fgh... Ñandú 12 x" * 7
     whole = np.sort(np.concatenate(list(blocks(text))))

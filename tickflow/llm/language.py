@@ -28,14 +28,25 @@ class LanguageModel:
     weights: np.ndarray
 
     @cached_property
-    def least_fits(self) -> np.ndarray:
-        """For each language the lowest mean log-probability of an n-gram at which a text still fits it.
+    def fit_bounds(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each language the lowest mean log-probability of an n-gram in a long text that fits it, and the spread of one.
 
-        That is midway between the mean over all labelled texts of the
+        The former is midway between the mean over all labelled texts of the
         language and that of n-grams drawn at random.
         """
-        usual = (np.exp(self.weights, dtype=np.float64) * self.weights).sum(axis=0)
-        return (usual - BUCKET_BITS * np.log(2)) / 2
+        shares = np.exp(self.weights, dtype=np.float64)
+        usual = (shares * self.weights).sum(axis=0)
+        spread = np.sqrt((shares * self.weights**2).sum(axis=0) - usual**2)
+        return (usual - BUCKET_BITS * np.log(2)) / 2, spread
+
+    def fits(self, language: int, log_probability: float, grams: int) -> bool:
+        """Whether a text of so many n-grams may be of a language.
+
+        The mean of a short text varies more, so it may lie two standard
+        errors lower. Each letter ends one n-gram of every order, so that many vary together.
+        """
+        least, spread = (bound[language] for bound in self.fit_bounds)
+        return log_probability >= grams * least - 2 * spread * np.sqrt(len(ORDERS) * grams)
 
 
 @cache
@@ -79,19 +90,22 @@ def has_letter(text: str | None) -> bool:
 
 
 def fit_language_model(
-    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", max_documents: int = 20_000
+    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most_of_each: int = 5_000
 ) -> LanguageModel:
     """Learns from the rows that have both a text and a language.
 
-    ``max_documents`` bounds the training sample: beyond it, rows are drawn
-    evenly by a hash of the id. The counts per language and bucket are summed
+    ``most_of_each`` bounds the training sample: of a language with more rows,
+    about so many are drawn by a hash of the id. The counts per language and bucket are summed
     by Spark; only the finished model, languages x 65,536 numbers, comes to
     the driver. Without any labelled row the model knows no language.
     """
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    share = min(1.0, max_documents / max(1, usable.count()))
-    drawn = F.pmod(F.xxhash64(id_col), F.lit(1_000_003)) < F.lit(share * 1_000_003)
-    sample = usable.where(drawn).select(F.col(lang_col).cast("string"), text_col)
+    named = usable.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("draw"))
+    sizes = named.groupBy("lang").count().where(F.col("count") > most_of_each).collect()
+    share = F.lit(1.0)
+    for row in sizes:
+        share = F.when(F.col("lang") == row["lang"], most_of_each / row["count"]).otherwise(share)
+    sample = named.where(F.pmod("draw", F.lit(1_000_003)) < share * 1_000_003).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -134,7 +148,7 @@ def score_text(model: LanguageModel, text: str | None) -> tuple[str, float, bool
         grams += len(found)
     odds = np.exp(total - total.max())
     best = int(odds.argmax())
-    fits = total[best] - model.priors[best] >= grams * model.least_fits[best]
+    fits = model.fits(best, total[best] - model.priors[best], grams)
     return model.languages[best], float(odds[best] / odds.sum()), bool(fits)
 
 
