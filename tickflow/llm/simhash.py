@@ -125,11 +125,13 @@ def keep_one_of_each(
         F.struct(docs[id_col].isNull().alias("unnamed"), docs[id_col].alias("id"), text_hash.alias("text_hash")).alias("row"),
         simhash(text_col, shingle_words).alias("fingerprint"),
     ).checkpoint()
-    rows = printed.groupBy("fingerprint", "row").count().join(fingerprint_classes(printed, max_bits), "fingerprint")
-    first = rows.groupBy("root").agg(F.min("row").alias("first"))
-    marked = rows.join(first, "root").select(
-        F.col("row.id").alias("marked_id"), F.col("row.text_hash").alias("marked_hash"), (F.col("row") == F.col("first")).alias("stays"), "count"
-    )
+    first_copies = printed.groupBy("fingerprint").agg(F.min("row").alias("row"))
+    first = first_copies.join(fingerprint_classes(printed, max_bits), "fingerprint").groupBy("root").agg(F.min("row").alias("row"))
+    # Joined by row, since one class may hold a large part of all rows.
+    staying = first.select("row.id", "row.text_hash", F.lit(True).alias("first"))
+    rows = printed.groupBy(F.col("row.id").alias("marked_id"), F.col("row.text_hash").alias("marked_hash")).count()
+    same_row = rows["marked_id"].eqNullSafe(staying["id"]) & (rows["marked_hash"] == staying["text_hash"])
+    marked = rows.join(staying, same_row, "left").select("marked_id", "marked_hash", "count", F.col("first").isNotNull().alias("stays"))
     # Written, so that Spark knows how few rows these are.
     folder = new_work_dir(spark, "duplicates")
     marked.where("not stays or count > 1").write.parquet(folder)
