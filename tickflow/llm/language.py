@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 BUCKET_BITS = 16
 ORDERS = (1, 2, 3)
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 16
 SMOOTHING = 0.1
 
 
