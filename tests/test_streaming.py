@@ -245,6 +245,21 @@ def test_stream_job_entry_runs_every_query(spark, sf0001):
     assert all(r.input_rows == n for r in report.values())
 
 
+def test_console_brings_only_the_shown_rows_to_the_driver(spark, scratch, capsys):
+    spark.range(4000, numPartitions=2).selectExpr("id", "repeat(uuid(), 30) as text").write.parquet(f"{scratch}/rows")
+    conf = spark.sparkContext._jsc.sc().conf()
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    conf.set("spark.driver.maxResultSize", "1m")
+    try:
+        query = jobs.console_query(spark.readStream.schema("id long, text string").parquet(f"{scratch}/rows"), rows=5, trigger=ONCE)
+        jobs.await_all([query])
+    finally:
+        conf.set("spark.driver.maxResultSize", before)
+    printed = capsys.readouterr().out
+    assert "Batch: 0" in printed and "only showing top 5 rows" in printed
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 4000
+
+
 def test_await_any_waits_after_earlier_streams(spark, sf0001, scratch):
     plans.batch_row_counts(spark, sf0001)
     wire = streams.wire_stream(spark, f"{sf0001}/trade_wire.parquet")
