@@ -77,6 +77,25 @@ def test_late_trades_correct_published_bars(spark, scratch):
     assert sorted(map(tuple, final.collect())) == [(0, 3), (1, 1), (30, 1), (60, 1)]
 
 
+def test_state_grows_with_symbols_and_days_instead_of_bars(spark, scratch):
+    minutes = random.Random(3).sample(range(300), 200)
+    values = [json.dumps({"s": "A", "p": 1.5, "v": 1, "t": NOON_MS + 60_000 * minute}) for minute in minutes]
+    parts = [[record(at, values[at], 60 * minutes[at]) for at in range(first, first + 100)] for first in (0, 100)]
+    queries = []
+
+    def start():
+        trades = jobs.trades_from_topic(streams.wire_stream(spark, f"{scratch}/topic", 1), ["timestamp"])
+        queries.append(corrections.revised_bars_query(trades, f"{scratch}/bars", f"{scratch}/checkpoint", trigger=ONCE))
+        return queries[-1]
+
+    run_batches(spark, f"{scratch}/topic", WIRE_SCHEMA, parts, start)
+    final = corrections.latest_bars(spark.read.parquet(f"{scratch}/bars")).collect()
+    assert sorted((int(row.minute_start.timestamp() * 1000) - NOON_MS) // 60_000 for row in final) == sorted(minutes)
+    assert {(row.trades, row.revision) for row in final} == {(1, 1)}
+    kept = [state["numRowsTotal"] for query in queries for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert 0 < max(kept) < 20
+
+
 def test_corrected_bars_of_the_landed_topic(spark, odd):
     found = plans.late_trade_corrections(spark, odd)
     assert found.columns == ["s", "minute_start", "open", "high", "low", "close", "volume", "trades", "revision"]

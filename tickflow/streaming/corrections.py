@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
-from tickflow.functions.timeutil import MS_PER_MINUTE, floor_ms, ms_to_timestamp
+from tickflow.functions.timeutil import MS_PER_DAY, MS_PER_MINUTE, floor_ms, ms_to_timestamp
 from tickflow.operators.sequence import usable_trades
 from tickflow.sinks.batches import write_batch_partition
 from tickflow.streaming.jobs import start_query
 from tickflow.streaming.totals import added, rocksdb_state
 
-BAR = (
-    "open_at long, open double, high double, low double, close_at long, close double, volume double, trades long,"
-    " revision long"
-)
-Bar = Row(*[part.split()[0] for part in BAR.split(", ")])
 PUBLISHED = ("open", "high", "low", "close", "volume", "trades")
+Published = Row("s", "minute", *PUBLISHED, "revision")
 
 
-def with_trade_added(bar: Row | None, t: int, p: float, v: float | None) -> Row:
+class Bar(NamedTuple):
+    """A bar's values, the times of its first and last trade, and how often it was published."""
+
+    open_at: int
+    open: float
+    high: float
+    low: float
+    close_at: int
+    close: float
+    volume: float | None
+    trades: int
+    revision: int
+
+
+def with_trade_added(bar: Bar | None, t: int, p: float, v: float | None) -> Bar:
     """The bar with one more trade, whatever the order in which trades come."""
     if bar is None:
         return Bar(t, p, p, p, t, p, v, 1, 0)
@@ -33,44 +45,70 @@ def with_trade_added(bar: Row | None, t: int, p: float, v: float | None) -> Row:
     return Bar(open_at, first, high, low, close_at, last, added(bar.volume, v), bar.trades + 1, bar.revision)
 
 
+def minute_end(minute: int | None) -> int:
+    return 0 if minute is None else minute + MS_PER_MINUTE
+
+
 class RevisedBars(StatefulProcessor):
-    """Keeps the bar of each symbol and minute and returns it whenever it changes or its minute is over.
+    """Keeps the bars of each symbol and day and returns each one whenever it changes or its minute is over.
 
     ``revision`` counts how often the bar was published; it is 0 while the
-    minute can still get trades in time.
+    minute can still get trades in time. A day's bars are one state value,
+    read and written once a batch, with one timer for the next minute to end.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.bar = handle.getValueState("bar", BAR)
+        self.bars = handle.getValueState("bars", "bars binary")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        old = Bar(*self.bar.get()) if self.bar.exists() else None
-        bar = old
-        for row in rows:
-            bar = with_trade_added(bar, row.t, row.p, row.v)
-        minute_end = 0 if key[1] is None else key[1] + MS_PER_MINUTE
-        if bar.revision or minute_end <= timerValues.getCurrentWatermarkInMs():
-            bar = self.revised(bar)
-        elif old is None:
-            self.handle.registerTimer(minute_end)
-        self.bar.update(tuple(bar))
-        yield self.output(key, bar)
+        bars = self.stored()
+        timer = self.next_end(bars)
+        changed: dict[int | None, Bar] = {}
+        for _, _, minute, t, p, v in rows:
+            bar = changed.get(minute)
+            if bar is None and minute in bars:
+                bar = Bar(*bars[minute])
+            changed[minute] = with_trade_added(bar, t, p, v)
+        watermark = timerValues.getCurrentWatermarkInMs()
+        for minute, bar in changed.items():
+            over = bar.revision or minute_end(minute) <= watermark
+            bars[minute] = tuple(bar._replace(revision=bar.revision + 1) if over else bar)
+        self.store(bars, timer)
+        for minute in changed:
+            yield self.output(key, minute, bars[minute])
 
     def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
-        bar = Bar(*self.bar.get())
-        if not bar.revision:
-            bar = self.revised(bar)
-            self.bar.update(tuple(bar))
-            yield self.output(key, bar)
+        bars = self.stored()
+        watermark = timerValues.getCurrentWatermarkInMs()
+        over = [minute for minute, bar in bars.items() if not bar[-1] and minute_end(minute) <= watermark]
+        for minute in over:
+            bars[minute] = (*bars[minute][:-1], 1)
+        self.store(bars, expiredTimerInfo.getExpiryTimeInMs())
+        for minute in over:
+            yield self.output(key, minute, bars[minute])
+
+    def stored(self) -> dict[int | None, tuple]:
+        """The day's bars by minute."""
+        found = self.bars.get()
+        return {} if found is None else pickle.loads(found[0])
+
+    def store(self, bars: dict[int | None, tuple], timer: int | None) -> None:
+        """Keep the bars, and set a timer for the next minute to end unless it is ``timer``."""
+        self.bars.update((pickle.dumps(bars),))
+        following = self.next_end(bars)
+        if following is not None and following != timer:
+            self.handle.registerTimer(following)
 
     @staticmethod
-    def revised(bar: Row) -> Row:
-        return Bar(*bar[:-1], bar.revision + 1)
+    def next_end(bars: dict[int | None, tuple]) -> int | None:
+        """When the first minute ends of those not published yet."""
+        return min((minute_end(minute) for minute, bar in bars.items() if not bar[-1]), default=None)
 
     @staticmethod
-    def output(key: tuple, bar: Row) -> Row:
-        return Row(s=key[0], minute=key[1], **{name: bar[name] for name in (*PUBLISHED, "revision")})
+    def output(key: tuple, minute: int | None, bar: tuple) -> Row:
+        _, first, high, low, _, last, volume, trades, revision = bar
+        return Published(key[0], minute, first, high, low, last, volume, trades, revision)
 
     def close(self) -> None:
         pass
@@ -89,11 +127,12 @@ def revised_bars_query(
     start = floor_ms(F.col("t"), MS_PER_MINUTE)
     timed = usable_trades(trades).withColumn("event_time", F.least(ms_to_timestamp(F.col("t")), F.col("timestamp")))
     # Without the event time Spark has nothing by which to drop late trades.
+    minute = F.when(ms_to_timestamp(start).isNotNull(), start)
     rows = timed.withWatermark("event_time", delay).select(
-        "s", F.when(ms_to_timestamp(start).isNotNull(), start).alias("minute"), "t", "p", "v"
+        "s", floor_ms(minute, MS_PER_DAY).alias("day"), minute.alias("minute"), "t", "p", "v"
     )
     schema = "s string, minute long, open double, high double, low double, close double, volume double, trades long, revision long"
-    bars = rows.groupBy("s", "minute").transformWithState(RevisedBars(), schema, "Update", "EventTime")
+    bars = rows.groupBy("s", "day").transformWithState(RevisedBars(), schema, "Update", "EventTime")
 
     def append(found: DataFrame, batch_id: int) -> None:
         named = found.select("s", ms_to_timestamp(F.col("minute")).alias("minute_start"), *PUBLISHED, "revision")
