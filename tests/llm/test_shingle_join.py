@@ -1,8 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tickflow.llm.shingle_join import similar_texts
+from tickflow.llm.shingle_join import differences, placed_changes, shingle_set, similar_texts
 
 SCHEMA = "doc_id long, text string"
 
@@ -65,3 +66,30 @@ def test_empty_table_and_texts_without_words(spark):
     assert similar_texts(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, None), (2, ""), (3, "\t")]
     assert sorted(map(tuple, similar_texts(spark.createDataFrame(rows, SCHEMA)).collect())) == [(1, 0, 1), (2, 0, 2), (3, 0, 3)]
+
+
+def near_copies(rng, count):
+    """Made-up texts that differ from one text in one to eight words each, so that few pairs are similar enough."""
+    words = [f"w{number}" for number in range(2000)]
+    first = rng.choices(words, k=150)
+    texts = []
+    for _ in range(count):
+        text = list(first)
+        for at in rng.sample(range(len(text)), rng.randint(1, 8)):
+            text[at] = rng.choice(words)
+        texts.append(" ".join(text))
+    return texts
+
+
+def test_large_group_of_near_copies(spark):
+    rows = list(enumerate(near_copies(random.Random(3), 250)))
+    got = similar_texts(spark.createDataFrame(rows, SCHEMA), shingle_words=4, percent=85)
+    assert sorted(map(tuple, got.collect())) == plain_classes(rows, 4, 85)
+
+
+def test_few_pairs_of_a_large_group_are_compared(spark):
+    sets = [shingle_set(text.encode(), 4).tolist() for text in near_copies(random.Random(3), 250)]
+    grouped = spark.createDataFrame([(node, 0, len(tokens), tokens) for node, tokens in enumerate(sets)], "node long, group long, size long, tokens array<long>")
+    placed = placed_changes(differences(grouped, 85).withColumn("root", F.col("node")), 85)
+    same = placed.groupBy("group", "change").count().agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0]
+    assert same < 10 * len(sets) < len(sets) * (len(sets) - 1) // 2

@@ -1,9 +1,10 @@
 """Similarity join of texts by the Jaccard similarity of their word shingles.
 
 Two sets that are similar enough share one of the first few shingles of each,
-in whatever order all shingles are put. Several orders are used, each with
-rare shingles first, so that passages which many texts share hardly ever make
-two of them candidates.
+in whatever order all shingles are put. With rare ones first, this gives groups
+of texts that are much alike. Within a group, sets are compared by how they
+differ from what most of it has in common, so a large group of near copies
+needs no comparison of all its pairs.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.components import connected_components
@@ -23,9 +24,6 @@ from tickflow.session import new_work_dir
 COUNTED_SHARE = 0.2
 #: Turns a shingle's hash into another, for the whole sets of short texts.
 WHOLE_SET_FACTOR = np.int64(0x1E3779B97F4A7C15)
-ORDERS = 3
-PARITY_BITS = 1024
-PARTNERS = 8
 PRINTED = "id {id}, n_shingles long, digest binary, spare long, counted array<long>, whole array<long>"
 
 
@@ -39,15 +37,6 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     return np.unique(np.frombuffer(b"".join([xxhash.xxh64_digest(b" ".join(shingle)) for shingle in shingles]), ">i8").astype(np.int64))
 
 
-def parities(tokens: np.ndarray) -> np.ndarray:
-    """For each remainder of the hashes, whether an odd number of shingles has it, as bits of 64-bit numbers.
-
-    Where two sets differ in their bits, at least as many shingles are in one of them alone.
-    """
-    odd = np.bincount(tokens & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-
 def printed_sets(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Each text's set in short: its size, digest, how many shingles a similar set may lack (``spare``), and those counted.
 
@@ -76,111 +65,104 @@ def printed_sets(texts: DataFrame, shingle_words: int, percent: int) -> DataFram
     return texts.mapInArrow(print_sets, PRINTED.format(id=texts.schema["id"].dataType.simpleString()))
 
 
-def rare_first(shared: Column, order: int, count: Column) -> Column:
-    """The first ``count`` of (``texts``, ``token``) pairs, in the ``order``-th order that has rare shingles first."""
-    ranked = F.transform(shared, lambda pair: F.struct(pair["texts"], F.xxhash64(pair["token"], F.lit(order)), pair["token"]))
-    return F.transform(F.slice(F.array_sort(ranked), F.lit(1), count), lambda entry: entry["token"])
+def counted_alone(parts: DataFrame) -> DataFrame:
+    """``part``, ``spare``, ``size`` and ``alone``, how many ``tokens`` no other part has, of all ``parts``.
 
-
-def prefixes(sets: DataFrame) -> DataFrame:
-    """``node`` and, for each order, ``order_0`` to the last: the shingles of which a similar set must have one.
-
-    Shingles of one text alone come first in every order, and a similar set
-    has none of them. A set with more of them than it may lack drops out.
+    No similar set has these, so one with more of them than it may lack has no similar set.
     """
-    # The counted shingles and the whole set of one text are sets of their own, told apart by the last bit.
-    parts = F.array(*[F.struct((2 * F.col("node") + at).alias("part"), F.col(name).alias("tokens")) for at, name in enumerate(("counted", "whole"))])
-    split = sets.select("spare", F.inline(parts))
-    tokens = split.select("part", F.explode("tokens").alias("token"))
-    repeated = tokens.groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1")
-    shared = tokens.join(repeated, "token").groupBy("part").agg(F.collect_list(F.struct("texts", "token")).alias("shared"))
-    sizes = split.select("part", (F.col("spare") + 1 - F.size("tokens")).alias("room"))
-    left = shared.join(sizes, "part").withColumn("room", (F.col("room") + F.size("shared")).cast("int")).where("room > 0")
-    firsts = [rare_first(F.col("shared"), order, F.col("room")).alias(f"order_{order}") for order in range(ORDERS)]
-    return left.select(F.expr("part div 2").alias("node"), *firsts).groupBy("node").agg(
-        *[F.flatten(F.collect_list(f"order_{order}")).alias(f"order_{order}") for order in range(ORDERS)]
-    )
+    tokens = parts.select("part", F.explode("tokens").alias("token"))
+    single = tokens.groupBy("token").agg(F.min("part").alias("part"), F.max("part").alias("last")).where("part = last")
+    counts = single.groupBy("part").agg(F.count("*").alias("alone"))
+    sizes = parts.select("part", "spare", F.size("tokens").alias("size"))
+    return sizes.join(counts, "part", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
 
 
-def some_partners(placed: DataFrame, turn: int) -> DataFrame:
-    """For each node a few of other components that share many of its first shingles: ``one``, ``other``.
+def grouped_sets(sets: DataFrame) -> DataFrame:
+    """``node`` and ``group`` of every set that shares one of its first shingles; similar sets are in the same group.
 
-    ``placed`` has ``token``, ``node`` and the node's component, ``root``. Of
-    all that share a shingle one is drawn, another in every ``turn``, and
-    offered to the others, so a large group of copies gives few pairs for each
-    of its members.
+    With rare shingles first, a similar set has one of the first ``spare`` + 1,
+    and passages that many texts share hardly ever bring two of them together.
     """
-    drawn = F.min(F.struct(F.xxhash64("node", "token", F.lit(turn)), F.col("node").alias("other"), F.col("root").alias("other_root"))).alias("drawn")
-    offers = placed.join(placed.groupBy("token").agg(drawn).select("token", "drawn.*"), "token").where("root != other_root")
-    counted = offers.groupBy(F.col("node").alias("one"), "other").count()
-    best = F.slice(F.sort_array(F.collect_list(F.struct("count", "other")), asc=False), 1, PARTNERS)
-    return counted.groupBy("one").agg(best.alias("best")).select("one", F.explode("best.other").alias("other"))
+    tokens = sets.select("node", F.explode("tokens").alias("token"))
+    repeated = tokens.groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = tokens.join(repeated, "token").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("texts", "token"))).alias("shared"))
+    room = (F.col("spare") + 1 - F.col("size") + F.size("shared")).cast("int")
+    left = shared.join(sets.select("node", "spare", "size"), "node").withColumn("room", room).where("room > 0")
+    firsts = left.select("node", F.explode(F.slice("shared", F.lit(1), F.col("room"))).alias("first")).select("node", "first.token")
+    least = firsts.groupBy("token").agg(F.min("node").alias("low"))
+    return connected_components(firsts.join(least, "token").select(F.col("node").alias("high"), "low")).withColumnRenamed("root", "group")
 
 
-def similar_pairs(pairs: DataFrame, firsts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar, as ``high`` and ``low``.
+def differences(grouped: DataFrame, percent: int) -> DataFrame:
+    """How each set differs from the core of its group, the shingles that over half of the group have.
 
-    Only pairs that share first shingles in every order, and whose sizes and
-    parities allow it, have their whole sets compared.
+    ``changes`` has the shingles in one of set and core alone. Two sets differ
+    in all changes that they don't share, so they are similar if and only if the
+    sum of their ``weight`` is at most 2 * (100 + ``percent``) for each change
+    that they share.
     """
-
-    def with_both(table: DataFrame, *columns: str) -> DataFrame:
-        found = pairs
-        for end in ("one", "other"):
-            found = found.join(table.select(F.col("node").alias(end), *[F.col(name).alias(f"{end}_{name}") for name in columns]), end)
-        return found
-
-    def near(difference: Column) -> Column:
-        return (100 + percent) * difference <= (100 - percent) * (F.col("one_size") + F.col("other_size"))
-
-    bits = F.zip_with("one_parities", "other_parities", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
-    least = F.greatest(F.abs(F.col("one_size") - F.col("other_size")), F.aggregate(bits, F.lit(0), lambda total, more: total + more))
-    pairs = with_both(sets, "size", "parities").where(near(least)).select("one", "other")
-    orders = [f"order_{order}" for order in range(1, ORDERS)]
-    for order in orders:
-        pairs = with_both(firsts, order).where(F.arrays_overlap(f"one_{order}", f"other_{order}")).select("one", "other")
-    # Written, so that Spark knows how few they are and leaves the sets where they lie.
-    folder = new_work_dir(pairs.sparkSession, "near-sets")
-    pairs.write.parquet(folder)
-    near_pairs = pairs.sparkSession.read.parquet(folder)
-    wanted = near_pairs.select("one", "other", F.explode(F.array("one", "other")).alias("node"))
-    both = sets.select("node", "tokens").join(wanted, "node").groupBy("one", "other").agg(F.collect_list("tokens").alias("sets"))
-    sizes = [F.size(F.col("sets")[at]) for at in range(2)]
-    common = F.size(F.array_intersect(F.col("sets")[0], F.col("sets")[1]))
-    similar = both.where(100 * common >= percent * (sizes[0] + sizes[1] - common))
-    return similar.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
-
-
-def linked_sets(firsts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    members = grouped.groupBy("group").agg(F.count("*").alias("members"))
+    counts = grouped.select("group", F.explode("tokens").alias("token")).groupBy("group", "token").agg(F.count("*").alias("texts"))
+    cores = counts.join(members, "group").where("2 * texts > members").groupBy("group").agg(F.collect_list("token").alias("core"))
+    both = grouped.join(cores, "group", "left").withColumn("core", F.coalesce("core", F.array().cast("array<long>")))
+    changed = both.withColumn("changes", F.concat(F.array_except("tokens", "core"), F.array_except("core", "tokens")))
+    weight = (100 + percent) * F.size("changes") - (100 - percent) * F.col("size")
+    return changed.select("group", "node", weight.alias("weight"), "changes")
+
+
+def placed_changes(changed: DataFrame, percent: int) -> DataFrame:
+    """The changes by which sets can be similar to others, each with ``lack``, the weight that shared changes can't make up for.
+
+    Changes that few sets of the group share come first. When two sets are
+    similar, the first change that they share and those after it make up for
+    the weight of both, so the ``lack`` of each and the other's weight add up
+    to zero or less.
+    """
+    changes = changed.select("group", "node", "weight", "root", F.size("changes").alias("size"), F.explode("changes").alias("change"))
+    same = Window.partitionBy("group", "change")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("texts", "change"))
+    placed = changes.withColumn("texts", F.count("*").over(same)).withColumn("rest", F.col("size") + 1 - place).where("texts > 1")
+    placed = placed.withColumn("lack", F.col("weight") - 2 * (100 + percent) * F.col("rest"))
+    least = placed.withColumns({"least_weight": F.min("weight").over(same), "least_lack": F.min("lack").over(same)})
+    return least.where("weight + least_lack <= 0 and lack + least_weight <= 0").select("group", "change", "node", "weight", "lack", "root")
+
+
+def similar_pairs(index: DataFrame, others: DataFrame, changed: DataFrame, percent: int) -> DataFrame:
+    """The similar pairs of different roots, as ``high`` and ``low``, among those of ``index`` and ``others`` that share a change."""
+    there = others.select("group", "change", *[F.col(name).alias(f"other_{name}") for name in ("node", "weight", "lack", "root")])
+    pairs = index.join(there, ["group", "change"]).where("root != other_root and weight + other_lack <= 0 and lack + other_weight <= 0")
+    pairs = pairs.select(F.greatest("node", "other_node").alias("high"), F.least("node", "other_node").alias("low")).distinct()
+    for end in ("high", "low"):
+        pairs = pairs.join(changed.select(F.col("node").alias(end), F.col("weight").alias(f"{end}_weight"), F.col("changes").alias(f"{end}_changes")), end)
+    shared = F.size(F.array_intersect("high_changes", "low_changes"))
+    return pairs.where(F.col("high_weight") + F.col("low_weight") <= 2 * (100 + percent) * shared).select("high", "low")
+
+
+def linked_sets(changed: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``root``, the smallest node that links reach, of every set that has a link.
 
-    As long as many candidates turn out similar, each set is compared with a
-    few of other components. The pairs then left, all between different
-    components, are compared one by one.
+    Two sets whose weights add up to zero or less are similar whatever they
+    share, and then both are similar to the one of least weight in their group.
+    Others must share changes: each is compared with the set of least weight
+    that has the same change, and what is left between different components
+    pair by pair.
     """
-    index = firsts.select("node", F.explode("order_0").alias("token"))
-    links, roots, turn = None, None, 0
-
-    def placed() -> DataFrame:
-        if roots is None:
-            return index.withColumn("root", F.col("node"))
-        return index.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-    while True:
-        pairs = some_partners(placed(), turn).checkpoint()
-        found = similar_pairs(pairs, firsts, sets, percent).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        roots = connected_components(links).checkpoint()
-        if 100 * found.count() <= pairs.count():
-            break
-        turn += 1
-    here, there = placed(), placed().select("token", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    across = here.join(there, "token").where("root < other_root").select(F.col("node").alias("one"), "other").distinct()
-    return connected_components(links.unionByName(similar_pairs(across, firsts, sets, percent)))
+    hubs = changed.groupBy("group").agg(F.min(F.struct("weight", "node")).alias("hub"), F.max("weight").alias("most"))
+    hubs = hubs.select("group", F.col("hub.weight").alias("least"), F.col("hub.node").alias("hub"), "most")
+    near_hub = F.col("weight") + F.col("least") <= 0
+    changed = changed.join(hubs, "group").withColumn("root", F.when(near_hub, F.col("hub")).otherwise(F.col("node")))
+    links = changed.where("root != node").select(F.col("node").alias("high"), F.col("root").alias("low"))
+    index = placed_changes(changed.where("most + least > 0"), percent).checkpoint()
+
+    drawn = index.groupBy("group", "change").agg(F.min(F.struct("weight", "node", "lack", "root")).alias("drawn"))
+    links = links.unionByName(similar_pairs(index, drawn.select("group", "change", "drawn.*"), changed, percent)).checkpoint()
+    roots = connected_components(links).checkpoint()
+    index = index.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return connected_components(links.unionByName(similar_pairs(index, index, changed, percent)))
 
 
 def whole_sets(texts: DataFrame, asked: DataFrame, shingle_words: int) -> DataFrame:
-    """``node``, ``size``, ``parities`` and ``tokens``, the whole set, of those ``asked`` for by ``id`` and ``digest``.
+    """``node``, ``size`` and ``tokens``, the whole set, of those ``asked`` for by ``id`` and ``digest``.
 
     Rows that repeat both come out repeated.
     """
@@ -189,13 +171,12 @@ def whole_sets(texts: DataFrame, asked: DataFrame, shingle_words: int) -> DataFr
         for batch in batches:
             found = [shingle_set(text.as_py() or b"", shingle_words) for text in batch["text"].cast(pa.binary())]
             digests = [xxhash.xxh128_digest(tokens.tobytes()) for tokens in found]
-            columns = [pa.array(column, pa.list_(pa.int64())) for column in (map(parities, found), found)]
-            sizes = pa.array(map(len, found), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), sizes, *columns], ["digest", "size", "parities", "tokens"])
+            columns = [pa.array(digests, pa.binary()), pa.array(map(len, found), pa.int64()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["digest", "size", "tokens"])
 
     ids = asked.select(F.col("id").alias("asked_id")).distinct()
     wanted = texts.join(ids, F.col("id").eqNullSafe(F.col("asked_id")), "left_semi").select("text")
-    found = wanted.mapInArrow(print_sets, "digest binary, size long, parities array<long>, tokens array<long>")
+    found = wanted.mapInArrow(print_sets, "digest binary, size long, tokens array<long>")
     return found.join(asked.select("digest", "node"), "digest").drop("digest")
 
 
@@ -225,15 +206,25 @@ def similar_texts(
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    prefixes(printed.join(classes.select("node"), "node")).write.parquet(f"{folder}/firsts")
-    firsts = spark.read.parquet(f"{folder}/firsts")
-    asked = printed.join(firsts.select("node"), "node").select("node", "id", "digest")
+    # The counted shingles and the whole set of one text are sets of their own, told apart by the last bit.
+    parts = F.array(*[F.struct((2 * F.col("node") + at).alias("part"), F.col(name).alias("tokens")) for at, name in enumerate(("counted", "whole"))])
+    some = counted_alone(printed.join(classes.select("node"), "node").select("spare", F.inline(parts))).where("alone <= spare and alone < size")
+    asked = printed.join(some.select(F.expr("part div 2").alias("node")).distinct(), "node").select("node", "id", "digest")
     asked.write.parquet(f"{folder}/asked")
     asked = spark.read.parquet(f"{folder}/asked")
     whole_sets(texts, asked, shingle_words).withColumn("copy", F.monotonically_increasing_id()).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    sets.groupBy("node").agg(F.min("copy").alias("copy")).select("copy").write.parquet(f"{folder}/copies")
-    roots = linked_sets(firsts, sets.join(spark.read.parquet(f"{folder}/copies"), "copy"), percent)
+    sets = spark.read.parquet(f"{folder}/sets").withColumn("spare", F.expr(f"size - ({percent} * size + 99) div 100"))
+
+    # Half of the shingles, none of them counted before, rule out most of the others. Small tables are written,
+    # so that Spark knows how few rows they have and leaves the sets where they lie.
+    halves = sets.select(F.col("node").alias("part"), "spare", F.filter("tokens", lambda token: token < 0).alias("tokens"))
+    some = counted_alone(halves).where("alone <= spare").select(F.col("part").alias("node")).distinct()
+    sets.groupBy("node").agg(F.min("copy").alias("copy")).join(some, "node").select("copy").write.parquet(f"{folder}/copies")
+    sets.join(spark.read.parquet(f"{folder}/copies"), "copy").write.parquet(f"{folder}/left")
+    left = spark.read.parquet(f"{folder}/left")
+    grouped_sets(left).write.parquet(f"{folder}/groups")
+    differences(left.join(spark.read.parquet(f"{folder}/groups"), "node"), percent).write.parquet(f"{folder}/changes")
+    roots = linked_sets(spark.read.parquet(f"{folder}/changes"), percent)
 
     rooted = classes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     named = printed.select("id", "n_shingles", "digest").join(rooted, "digest", "left")
