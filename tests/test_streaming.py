@@ -245,6 +245,13 @@ def test_stream_job_entry_runs_every_query(spark, sf0001):
     assert all(r.input_rows == n for r in report.values())
 
 
+def test_stream_job_reads_one_file_by_its_url(spark, sf0001):
+    report = {r.query: r for r in plans.stream_job_entry(spark, f"file://{sf0001}").collect()}
+    n = spark.read.parquet(f"{sf0001}/trade_wire.parquet").count()
+    assert {name: r.input_rows for name, r in report.items()} == {"console": n, "warehouse": n, "summary": n}
+    assert all(r.warehouse_rows == n for r in report.values())
+
+
 def test_console_brings_only_the_shown_rows_to_the_driver(spark, scratch, capsys):
     spark.range(4000, numPartitions=2).selectExpr("id", "repeat(uuid(), 30) as text").write.parquet(f"{scratch}/rows")
     conf = spark.sparkContext._jsc.sc().conf()
