@@ -1,9 +1,10 @@
 import random
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from tickflow.llm.shingle_join import differences, placed_changes, shingle_set, similar_texts
+from tickflow.llm.shingle_join import asked_texts, differences, placed_changes, shingle_set, similar_texts
 
 SCHEMA = "doc_id long, text string"
 
@@ -68,6 +69,13 @@ def test_empty_table_and_texts_without_words(spark):
     assert sorted(map(tuple, similar_texts(spark.createDataFrame(rows, SCHEMA)).collect())) == [(1, 0, 1), (2, 0, 2), (3, 0, 3)]
 
 
+def test_asked_texts_come_once_and_as_texts(spark):
+    texts = spark.createDataFrame([(5, "one two"), (5, "one two"), (5, "three"), (None, "four"), (6, "one two")], "id long, text string")
+    asked = [(id, xxhash.xxh128_digest(shingle_set(text, 4).tobytes()), node) for id, text, node in [(5, b"one two", 1), (None, b"four", 2)]]
+    got = asked_texts(texts, spark.createDataFrame(asked, "id long, digest binary, node long"), 4)
+    assert sorted((node, bytes(text)) for node, text in got.collect()) == [(1, b"one two"), (2, b"four")]
+
+
 def near_copies(rng, count):
     """Made-up texts that differ from one text in one to eight words each, so that few pairs are similar enough."""
     words = [f"w{number}" for number in range(2000)]

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from tickflow.llm.components import connected_components
 from tickflow.session import new_work_dir
 
-#: The share of all shingles, by their hash, that texts are compared by at first. It must exceed the share that may differ.
-COUNTED_SHARE = 0.2
+#: Ranges of the shingles' hashes: texts are compared by the first fifth of all, those left by another half.
+#: Each should hold more of a text's shingles than may differ; if not, its whole set is compared, too.
+FIFTH = (0, 2**64 // 5)
+HALF = (-(2**63), 0)
 #: Turns a shingle's hash into another, for the whole sets of short texts.
 WHOLE_SET_FACTOR = np.int64(0x1E3779B97F4A7C15)
 PRINTED = "id {id}, n_shingles long, digest binary, spare long, counted array<long>, whole array<long>"
@@ -37,11 +39,12 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     return np.unique(np.frombuffer(b"".join([xxhash.xxh64_digest(b" ".join(shingle)) for shingle in shingles]), ">i8").astype(np.int64))
 
 
-def printed_sets(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def printed_sets(texts: DataFrame, shingle_words: int, percent: int, hashes: tuple[int, int]) -> DataFrame:
     """Each text's set in short: its size, digest, how many shingles a similar set may lack (``spare``), and those counted.
 
-    A text with no more counted shingles than that could lack them all, so its
-    ``whole`` set goes with it, hashed anew.
+    Counted are the shingles whose hash is in the range ``hashes``. A text with
+    no more of them than a similar set may lack could share none of them with
+    it, so its ``whole`` set goes with it, hashed anew.
     """
 
     def print_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +53,7 @@ def printed_sets(texts: DataFrame, shingle_words: int, percent: int) -> DataFram
             for text in batch["text"].cast(pa.binary()):
                 found = shingle_set(text.as_py() or b"", shingle_words)
                 spare = len(found) - (percent * len(found) + 99) // 100
-                few = found[found.view(np.uint64) < np.uint64(int(COUNTED_SHARE * 2**64))]
+                few = found[slice(*np.searchsorted(found, np.array(hashes)))]
                 sizes.append(len(found))
                 digests.append(xxhash.xxh128_digest(found.tobytes()))
                 spares.append(spare)
@@ -65,6 +68,12 @@ def printed_sets(texts: DataFrame, shingle_words: int, percent: int) -> DataFram
     return texts.mapInArrow(print_sets, PRINTED.format(id=texts.schema["id"].dataType.simpleString()))
 
 
+def set_parts(printed: DataFrame) -> DataFrame:
+    """The counted shingles and the whole set of each ``node`` as sets of their own, told apart by the last bit of ``part``."""
+    parts = F.array(*[F.struct((2 * F.col("node") + at).alias("part"), F.col(name).alias("tokens")) for at, name in enumerate(("counted", "whole"))])
+    return printed.select("spare", F.inline(parts))
+
+
 def counted_alone(parts: DataFrame) -> DataFrame:
     """``part``, ``spare``, ``size`` and ``alone``, how many ``tokens`` no other part has, of all ``parts``.
 
@@ -77,20 +86,21 @@ def counted_alone(parts: DataFrame) -> DataFrame:
     return sizes.join(counts, "part", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
 
 
-def grouped_sets(sets: DataFrame) -> DataFrame:
-    """``node`` and ``group`` of every set that shares one of its first shingles; similar sets are in the same group.
+def grouped_sets(parts: DataFrame) -> DataFrame:
+    """``node`` and ``group`` of every set with a part that shares one of its first shingles; similar sets are in the same group.
 
     With rare shingles first, a similar set has one of the first ``spare`` + 1,
     and passages that many texts share hardly ever bring two of them together.
     """
-    tokens = sets.select("node", F.explode("tokens").alias("token"))
-    repeated = tokens.groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1")
-    shared = tokens.join(repeated, "token").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("texts", "token"))).alias("shared"))
+    tokens = parts.select("part", F.explode("tokens").alias("token"))
+    repeated = tokens.withColumn("texts", F.count("*").over(Window.partitionBy("token"))).where("texts > 1")
+    shared = repeated.groupBy("part").agg(F.sort_array(F.collect_list(F.struct("texts", "token"))).alias("shared"))
     room = (F.col("spare") + 1 - F.col("size") + F.size("shared")).cast("int")
-    left = shared.join(sets.select("node", "spare", "size"), "node").withColumn("room", room).where("room > 0")
-    firsts = left.select("node", F.explode(F.slice("shared", F.lit(1), F.col("room"))).alias("first")).select("node", "first.token")
-    least = firsts.groupBy("token").agg(F.min("node").alias("low"))
-    return connected_components(firsts.join(least, "token").select(F.col("node").alias("high"), "low")).withColumnRenamed("root", "group")
+    left = shared.join(parts.select("part", "spare", F.size("tokens").alias("size")), "part").withColumn("room", room).where("room > 0")
+    firsts = left.select(F.expr("part div 2").alias("node"), F.explode(F.slice("shared", F.lit(1), F.col("room"))).alias("first"))
+    firsts = firsts.select("node", "first.token")
+    low = F.min("node").over(Window.partitionBy("token"))
+    return connected_components(firsts.select(F.col("node").alias("high"), low.alias("low"))).withColumnRenamed("root", "group")
 
 
 def differences(grouped: DataFrame, percent: int) -> DataFrame:
@@ -161,23 +171,34 @@ def linked_sets(changed: DataFrame, percent: int) -> DataFrame:
     return connected_components(links.unionByName(similar_pairs(index, index, changed, percent)))
 
 
-def whole_sets(texts: DataFrame, asked: DataFrame, shingle_words: int) -> DataFrame:
-    """``node``, ``size`` and ``tokens``, the whole set, of those ``asked`` for by ``id`` and ``digest``.
+def asked_texts(texts: DataFrame, asked: DataFrame, shingle_words: int) -> DataFrame:
+    """``node`` and ``text`` of those ``asked`` for by ``id`` and ``digest``, each once.
 
-    Rows that repeat both come out repeated.
+    Texts take less room than their sets, so it is texts that are moved.
     """
 
-    def print_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def print_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text.as_py() or b"", shingle_words) for text in batch["text"].cast(pa.binary())]
-            digests = [xxhash.xxh128_digest(tokens.tobytes()) for tokens in found]
-            columns = [pa.array(digests, pa.binary()), pa.array(map(len, found), pa.int64()), pa.array(found, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["digest", "size", "tokens"])
+            found = batch["text"].cast(pa.binary())
+            digests = [xxhash.xxh128_digest(shingle_set(text.as_py() or b"", shingle_words).tobytes()) for text in found]
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), found], ["digest", "text"])
 
     ids = asked.select(F.col("id").alias("asked_id")).distinct()
     wanted = texts.join(ids, F.col("id").eqNullSafe(F.col("asked_id")), "left_semi").select("text")
-    found = wanted.mapInArrow(print_sets, "digest binary, size long, tokens array<long>")
-    return found.join(asked.select("digest", "node"), "digest").drop("digest")
+    found = wanted.mapInArrow(print_texts, "digest binary, text binary").dropDuplicates(["digest"])
+    return found.join(asked.select("digest", "node"), "digest").select("node", "text")
+
+
+def whole_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """``group``, ``node``, ``size`` and ``tokens``, the whole set, of each text."""
+
+    def find_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_set(text.as_py(), shingle_words) for text in batch["text"]]
+            columns = [batch["group"], batch["node"], pa.array(map(len, found), pa.int64()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["group", "node", "size", "tokens"])
+
+    return texts.mapInArrow(find_sets, "group long, node long, size long, tokens array<long>")
 
 
 def similar_texts(
@@ -199,31 +220,29 @@ def similar_texts(
     spark = docs.sparkSession
     folder = new_work_dir(spark, "shingle-join")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    printing = printed_sets(texts, shingle_words, percent).withColumn("node", F.monotonically_increasing_id())
+    printing = printed_sets(texts, shingle_words, percent, FIFTH).withColumn("node", F.monotonically_increasing_id())
     printing.write.option("compression", "zstd").parquet(f"{folder}/printed")
     printed = spark.read.parquet(f"{folder}/printed")
     classes = printed.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"))
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    # The counted shingles and the whole set of one text are sets of their own, told apart by the last bit.
-    parts = F.array(*[F.struct((2 * F.col("node") + at).alias("part"), F.col(name).alias("tokens")) for at, name in enumerate(("counted", "whole"))])
-    some = counted_alone(printed.join(classes.select("node"), "node").select("spare", F.inline(parts))).where("alone <= spare and alone < size")
+    # Of equal sets, only the first is compared. Leaving out the others, often few, leaves the sets where they lie.
+    firsts = classes.select("digest", F.col("node").alias("first"))
+    printed.select("digest", "node").join(firsts, "digest").where("node > first").select("node").write.parquet(f"{folder}/copies")
+    distinct = printed.join(spark.read.parquet(f"{folder}/copies"), "node", "left_anti")
+    some = counted_alone(set_parts(distinct)).where("alone <= spare and alone < size")
     asked = printed.join(some.select(F.expr("part div 2").alias("node")).distinct(), "node").select("node", "id", "digest")
     asked.write.parquet(f"{folder}/asked")
-    asked = spark.read.parquet(f"{folder}/asked")
-    whole_sets(texts, asked, shingle_words).withColumn("copy", F.monotonically_increasing_id()).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets").withColumn("spare", F.expr(f"size - ({percent} * size + 99) div 100"))
-
-    # Half of the shingles, none of them counted before, rule out most of the others. Small tables are written,
-    # so that Spark knows how few rows they have and leaves the sets where they lie.
-    halves = sets.select(F.col("node").alias("part"), "spare", F.filter("tokens", lambda token: token < 0).alias("tokens"))
-    some = counted_alone(halves).where("alone <= spare").select(F.col("part").alias("node")).distinct()
-    sets.groupBy("node").agg(F.min("copy").alias("copy")).join(some, "node").select("copy").write.parquet(f"{folder}/copies")
-    sets.join(spark.read.parquet(f"{folder}/copies"), "copy").write.parquet(f"{folder}/left")
-    left = spark.read.parquet(f"{folder}/left")
-    grouped_sets(left).write.parquet(f"{folder}/groups")
-    differences(left.join(spark.read.parquet(f"{folder}/groups"), "node"), percent).write.parquet(f"{folder}/changes")
+    asked_texts(texts, spark.read.parquet(f"{folder}/asked"), shingle_words).write.option("compression", "zstd").parquet(f"{folder}/texts")
+    left = spark.read.parquet(f"{folder}/texts")
+
+    # Half of the shingles, none of them counted before, rule out most of the others and group the rest.
+    halves = printed_sets(left.select(F.col("node").alias("id"), "text"), shingle_words, percent, HALF)
+    set_parts(halves.withColumnRenamed("id", "node")).where("size(tokens) > 0").write.parquet(f"{folder}/parts")
+    grouped_sets(spark.read.parquet(f"{folder}/parts")).write.parquet(f"{folder}/groups")
+    whole_sets(left.join(spark.read.parquet(f"{folder}/groups"), "node"), shingle_words).write.parquet(f"{folder}/sets")
+    differences(spark.read.parquet(f"{folder}/sets"), percent).write.parquet(f"{folder}/changes")
     roots = linked_sets(spark.read.parquet(f"{folder}/changes"), percent)
 
     rooted = classes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
