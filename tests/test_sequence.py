@@ -26,6 +26,15 @@ def test_running_max_equals_naive(spark, rows, width, inclusive):
         assert got[(k, o)] == want, (k, o, v)
 
 
+def test_running_max_of_several_values_equals_single_passes(spark):
+    rows = [(key, at, at * 7 % 11 if at % 3 else None) for key in "AB" for at in range(40)]
+    df = seq.dealt_by_bucket(spark.createDataFrame(rows, "k string, o long, v long"), ["k"], F.floor(F.col("o") / 6))
+    both = seq.running_max(df, ["k"], ["o"], [F.col("v"), -F.col("v")], None, ["most", "least"]).collect()
+    falling = [(k, o, None if v is None else -v) for k, o, v in rows]
+    want = {row[:2]: pair for row, *pair in zip(rows, naive_running_max(rows, False), naive_running_max(falling, False))}
+    assert {(r.k, r.o): [r.most, r.least] for r in both} == want
+
+
 def test_returns_independent_of_bucket_width(spark, odd):
     history = spark.read.parquet(f"{odd}/trade_history.parquet")
     fine = seq.trade_returns(history, bucket_ms=1).collect()

@@ -2,12 +2,14 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tickflow.functions.timeutil import ms_to_timestamp
 from tickflow.operators import selection, swings
+from tickflow.operators.bars import ohlcv_bars_1m
 from tickflow.operators.sequence import price_spikes, trade_returns
 from tickflow.operators.watchlist import symbol_near_misses
 from tickflow.schemas import TRADE_SCHEMA
@@ -28,6 +30,20 @@ def plain(rows):
     return sorted(repr(tuple(row)) for row in rows)
 
 
+def shuffled_rows(found):
+    """The rows that each shuffle wrote in the run of ``found``; a shuffle that is read again counts once."""
+    found.collect()
+    plan, rows = found._jdf.queryExecution().executedPlan().executedPlan(), []
+    nodes = [plan]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            rows.append(node.metrics().apply("shuffleRecordsWritten").value())
+        below = [node.plan()] if "QueryStage" in node.nodeName() else [node.children().apply(at) for at in range(node.children().size())]
+        nodes += below
+    return rows
+
+
 def test_trades_near_spikes_equal_a_plain_loop(spark):
     history = spark.createDataFrame(made_up_trades(random.Random(1)), TRADE_SCHEMA)
     spikes = price_spikes(trade_returns(history))
@@ -83,6 +99,29 @@ def test_dips_equal_a_plain_scan(spark, bucket_days):
     assert plain(found.collect()) == plain(want)
 
 
+def test_dips_of_odd_trades_equal_a_plain_scan(spark):
+    # Made-up trades, among them nulls, prices that are no numbers or below 0, times out of range and repeated rows.
+    rows = made_up_trades(random.Random(4), count=900) * 2
+    bars = ohlcv_bars_1m(spark.createDataFrame(rows, TRADE_SCHEMA))
+    closes = sorted((r.s, r.ms, r.close) for r in bars.select("s", F.unix_millis("minute_start").alias("ms"), "close").collect() if r.ms is not None)
+    want = [(s, *dip) for s in {s for s, _, _ in closes} for dip in plain_dips([row[1:] for row in closes if row[0] == s])]
+    assert len(want) > 5
+    millis = [F.unix_millis(name) for name in ("dip_start", "bottom_at", "recovered_at")]
+    found = swings.dip_recoveries(bars).select("s", *millis, "start_close", "bottom_close", "recovered_close")
+    assert plain(found.collect()) == plain(want)
+    assert swings.dip_recoveries(bars.where("false")).count() == 0
+
+
+def test_dips_shuffle_few_of_the_bars_again(spark):
+    rng = random.Random(5)
+    rows = [("A", START + 60_000 * at, 100 + rng.random()) for at in range(5000)] + [("B", START + 60_000 * at, p) for at, p in enumerate([100.0, 90.0, 101.0])]
+    bars = spark.createDataFrame(rows, "s string, ms long, close double").select("s", ms_to_timestamp(F.col("ms")).alias("minute_start"), "close")
+    found = swings.dip_recoveries(bars)
+    moved = shuffled_rows(found)
+    assert found.count() == 1
+    assert max(moved) == len(rows) and sum(moved) < 1.1 * len(rows)
+
+
 @pytest.mark.parametrize("percent, rounds", [(99, 2), (50, 1), (1, 0), (100, 3)])
 def test_values_at_rank_equal_sorting(spark, percent, rounds):
     rng = random.Random(percent)

price_dip_recoveries: shuffle the minute bars once and only far moves after that

Symptom: Finding recovered dips wrote 120 MB of shuffle data and read 265 MB for 30 MB of trades.
Evidence: The bars were shuffled with a copy of their time and close beside them, three passes each read their input twice, and all falling and rising bars were shuffled again to be joined.
Fix: Shuffle the bars once by symbol and day, find where runs start in one pass instead of two, and bring together at the bottom only bars that moved far enough, without a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 466 -> 347 s, shuffle 0.77 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 256 -> 172 MB; at 6 GB of input CPU 1231 -> 914 s, shuffle 2.98 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 1176 -> 773 MB; with hot keys, at 1 GB of input CPU 441 -> 282 s, shuffle 0.68 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 239 -> 168 MB.

@@ -43,9 +43,9 @@ def running_max(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    value: Column,
+    value: Column | Sequence[Column],
     bucket: Column | None,
-    out: str,
+    out: str | Sequence[str],
     inclusive: bool = False,
     keep_bucket: bool = False,
 ) -> DataFrame:
@@ -54,7 +54,8 @@ def running_max(
     Rows are ordered by ``order`` within ``keys``; ``inclusive`` also counts
     the row itself.  ``bucket`` must never decrease along that order (for
     example ``t`` divided by a width).  Keys must not be null.  Nulls in
-    ``value`` are skipped, as in ``max``.
+    ``value`` are skipped, as in ``max``.  With several values, and as many
+    names in ``out``, one pass finds the maximum of each.
 
     ``keep_bucket=True`` leaves the bucket column (``_bucket``) in the
     output, and ``bucket=None`` reuses such a column: a second pass over the
@@ -62,26 +63,38 @@ def running_max(
     without another shuffle.
     """
     keys = list(keys)
+    values = {out: value} if isinstance(out, str) else dict(zip(out, value, strict=True))
     not_null = F.col(_BUCKET).isNotNull()
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
     staged = df if bucket is None else df.withColumn(_BUCKET, bucket)
-    staged = staged.withColumn("_val", value).filter(not_null)
+    staged = staged.withColumns({f"_val_{name}": val for name, val in values.items()}).filter(not_null)
     frame_end = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    with_inner = staged.withColumn("_inner", F.max("_val").over(within))
+    with_inner = staged.withColumns({f"_inner_{name}": F.max(f"_val_{name}").over(within) for name in values})
 
     # The per-bucket maxima come from the window's output, which is already
     # partitioned by (keys, bucket): the input is read and shuffled once.
-    per_bucket = with_inner.groupBy(*keys, _BUCKET).agg(F.max("_val").alias("_bmax"))
+    per_bucket = with_inner.groupBy(*keys, _BUCKET).agg(*[F.max(f"_val_{name}").alias(f"_bmax_{name}") for name in values])
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*keys, _BUCKET, F.max("_bmax").over(before).alias("_carry"))
+    carry = per_bucket.select(*keys, _BUCKET, *[F.max(f"_bmax_{name}").over(before).alias(f"_carry_{name}") for name in values])
 
     joined = with_inner.join(carry, [*keys, _BUCKET], "left")
-    result = joined.withColumn(out, F.greatest(F.col("_inner"), F.col("_carry"))).drop("_inner", "_carry", "_val")
+    result = joined.withColumns({name: F.greatest(f"_inner_{name}", f"_carry_{name}") for name in values})
+    result = result.drop(*[f"_{part}_{name}" for part in ("val", "inner", "carry") for name in values])
     return result if keep_bucket else result.drop(_BUCKET)
 
 
+def dealt_by_bucket(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """``df`` with its bucket column, shuffled by ``keys`` and bucket for :func:`running_max` with ``bucket=None``.
+
+    The values are then made after the shuffle, which moves only the columns
+    of ``df``. If the values and the order need all of these columns, both
+    parts of every pass read this same shuffle.
+    """
+    return df.withColumn(_BUCKET, bucket).repartition(*keys, _BUCKET)
+
+
 def time_bucket(t: Column, width_ms: int = TIME_BUCKET_MS) -> Column:
     """Bucket number of an epoch-millisecond time.
 

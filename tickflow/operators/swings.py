@@ -6,11 +6,11 @@ symbol's time into buckets, so that no task holds a whole symbol.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.timeutil import MS_PER_DAY, MS_PER_MINUTE
-from tickflow.operators.sequence import TIME_BUCKET_MS, running_max, time_bucket, usable_trades
+from tickflow.operators.sequence import TIME_BUCKET_MS, dealt_by_bucket, running_max, time_bucket, usable_trades
 
 
 def trades_near_spikes(history: DataFrame, spikes: DataFrame, near_ms: int = MS_PER_MINUTE) -> DataFrame:
@@ -52,30 +52,38 @@ def steady_runs(bars: DataFrame, bucket: Column) -> DataFrame:
     The first bar of a symbol belongs to no run and is left out.
     """
     place = F.struct("minute_start", "close")
-    steps = running_max(bars, ["s"], ["minute_start"], place, bucket, "before", keep_bucket=True).where("before is not null")
-    steps = steps.withColumn("rise", F.signum(F.when(F.col("close") == F.col("before.close"), 0.0)
-                                              .when(F.col("close") > F.col("before.close"), 1.0).otherwise(-1.0)).cast("int"))
-    turns = running_max(steps, ["s"], ["minute_start"], F.struct("minute_start", "rise"), None, "last", keep_bucket=True)
-    start = F.when(~F.col("rise").eqNullSafe(F.col("last.rise")), F.col("before"))
-    return running_max(turns, ["s"], ["minute_start"], start, None, "run_start", inclusive=True).select(
-        "s", "minute_start", "close", "rise", "run_start"
-    )
+    steps = running_max(dealt_by_bucket(bars, ["s"], bucket), ["s"], ["minute_start"], place, None, "before", keep_bucket=True)
+    rise = F.when(F.col("close") == F.col("before.close"), 0).when(F.col("close") > F.col("before.close"), 1).otherwise(-1)
+    steps = steps.withColumn("rise", F.when(F.col("before").isNotNull(), rise))
+    # The bar before a run is the latest one with another rise; one pass finds it for each of the three.
+    starts = {-1: "_fall_start", 0: "_level_start", 1: "_rise_start"}
+    others = [F.when(~F.col("rise").eqNullSafe(F.lit(way)), place) for way in starts]
+    runs = running_max(steps, ["s"], ["minute_start"], others, None, list(starts.values())).where("rise is not null")
+    run_start = F.coalesce(*[F.when(F.col("rise") == way, F.col(start)) for way, start in starts.items()])
+    return runs.select("s", "minute_start", "close", "rise", run_start.alias("run_start"))
 
 
 def dip_recoveries(bars: DataFrame, least_fall: float = 0.05, bucket_days: int = 1) -> DataFrame:
-    """Steady falls of at least ``least_fall`` whose closes then rise steadily back to where they began.
+    """Steady falls of at least ``least_fall`` (up to 1) whose closes then rise steadily back to where they began.
 
     ``bars`` has one row per symbol ``s`` and ``minute_start`` with its
     ``close``. A dip is a run of falling closes and the run of rising ones that
     starts at its bottom, up to the first close that reaches the dip's start.
+
+    Only bars that are far enough below the start of their fall, or above the
+    bottom of their rise, can end either part of a dip. They meet at the bottom:
+    a fallen bar stands for itself, a risen one for the bottom it rose from.
     """
     day = F.floor(F.unix_millis("minute_start") / (bucket_days * MS_PER_DAY))
     runs = steady_runs(bars.select("s", "minute_start", "close"), day)
-    falls = runs.where("rise = -1").groupBy("s", "run_start").agg(F.max(F.struct("minute_start", "close")).alias("bottom"))
-    deep = F.col("bottom.close") <= (1 - least_fall) * F.col("run_start.close")
-    dips = falls.where(deep).select("s", "bottom", F.col("run_start").alias("start"))
-    rises = runs.where("rise = 1").select("s", F.col("run_start").alias("bottom"), F.struct("minute_start", "close").alias("bar"))
-    back = rises.join(dips, ["s", "bottom"]).where("bar.close >= start.close").groupBy("s", "start", "bottom").agg(F.min("bar").alias("back"))
+    bar, run_start = F.struct("minute_start", "close"), F.col("run_start")
+    fallen = (F.col("rise") == -1) & (F.col("close") <= (1 - least_fall) * F.col("run_start.close"))
+    risen = (F.col("rise") == 1) & (F.col("run_start.close") <= (1 - least_fall) * F.col("close"))
+    sides = runs.where(fallen | risen).select(
+        "s", F.when(fallen, bar).otherwise(run_start).alias("bottom"), F.when(fallen, run_start).alias("start"), F.when(risen, bar).alias("bar")
+    )
+    dips = sides.withColumn("start", F.max("start").over(Window.partitionBy("s", "bottom"))).where("bar.close >= start.close")
+    back = dips.groupBy("s", "start", "bottom").agg(F.min("bar").alias("back"))
     ends = {"dip_start": "start", "bottom_at": "bottom", "recovered_at": "back"}
     closes = {"start_close": "start", "bottom_close": "bottom", "recovered_close": "back"}
     return back.select(
