@@ -70,6 +70,14 @@ def test_drawdown_equals_a_plain_loop(spark, bucket_ms):
         assert math.isclose(max(pair), largest) if largest else (row.peak_t, row.trough_t) == (None, None)
 
 
+def test_drawdown_shuffles_each_trade_once(spark):
+    prices = [(at, 100.0 + at) for at in range(5000)] + [(5000, 9000.0), (5000, 50.0), (5000, 50.0)]
+    found = swings.max_drawdown(spark.createDataFrame([(None, p, "A", START + at, 1.0) for at, p in prices], TRADE_SCHEMA))
+    moved = shuffled_rows(found)
+    assert [tuple(row) for row in found.collect()] == [("A", 1 - 50 / 5099, START + 4999, START + 5000)]
+    assert sum(moved) < 1.1 * len(prices)
+
+
 def plain_dips(bars):
     found = []
     for at in range(len(bars) - 1):

max_drawdown: shuffle each trade once instead of three times

Symptom: Finding each symbol's largest fall wrote and read 172 MB of shuffle data for 30 MB of trades.
Evidence: Trades were first grouped by symbol and time, in two shuffles that differed in one column, and the result was shuffled again by symbol and hour.
Fix: Shuffle the trades once by symbol and hour, and take those at the same time from the lowest price up, which needs no grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 435 -> 278 s, shuffle 1.57 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.25 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 302 -> 239 MB; at 6 GB of input CPU 1548 -> 877 s, shuffle 8.89 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.48 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 604 -> 505 MB; with hot keys, at 1 GB of input CPU 469 -> 299 s, shuffle 1.52 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.25 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 302 -> 239 MB.

@@ -32,15 +32,15 @@ def max_drawdown(history: DataFrame, bucket_ms: int = TIME_BUCKET_MS) -> DataFra
     """Each symbol's largest relative fall from a price to a later one: ``drawdown``, ``peak_t``, ``trough_t``.
 
     Only finite prices above 0 count, and trades at the same time form no
-    pair. For each time the highest price before it is a running maximum; the
-    times are null when no later price is lower.
+    pair. For each trade the highest price before it is a running maximum; the
+    times are null when no later price is lower. Trades at the same time are
+    taken from the lowest price up, so that none falls from another.
     """
     sound = F.col("s").isNotNull() & F.col("t").isNotNull() & (F.col("p") > 0) & (F.col("p") < F.lit(float("inf")))
-    times = history.where(sound).groupBy("s", "t").agg(F.max("p").alias("high"), F.min("p").alias("low"))
-    bucket = time_bucket(F.col("t"), bucket_ms)
-    peaks = running_max(times, ["s"], ["t"], F.struct("high", "t"), bucket, "peak")
-    fall = F.when(F.col("low") < F.col("peak.high"), F.struct(
-        (1 - F.col("low") / F.col("peak.high")).alias("drawdown"), F.col("peak.t").alias("peak_t"), F.col("t").alias("trough_t")
+    trades = dealt_by_bucket(history.where(sound).select("s", "t", "p"), ["s"], time_bucket(F.col("t"), bucket_ms))
+    peaks = running_max(trades, ["s"], ["t", "p"], F.struct("p", "t"), None, "peak")
+    fall = F.when(F.col("p") < F.col("peak.p"), F.struct(
+        (1 - F.col("p") / F.col("peak.p")).alias("drawdown"), F.col("peak.t").alias("peak_t"), F.col("t").alias("trough_t")
     ))
     largest = peaks.groupBy("s").agg(F.max(fall).alias("fall"))
     return largest.select("s", F.coalesce("fall.drawdown", F.lit(0.0)).alias("drawdown"), "fall.peak_t", "fall.trough_t")
