rolling_volume_5m: shuffle minutes instead of the windows they feed

Symptom: Five-minute volume windows wrote and read 158 MB of shuffle data for 30 MB of trades.
Evidence: Each minute was copied into its five windows before the second shuffle, so 1,366,572 rows became 6,431,277 shuffled ones, 130 MB of the total.
Fix: Shuffle the minutes by symbol and hour, and let the first minute of each window add up the later ones there; only minutes whose windows start in two hours are shuffled twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 321 -> 328 s, shuffle 1.27 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 503 -> 134 MB; at 6 GB of input CPU 759 -> 635 s, shuffle 4.77 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 1 GB of input CPU 309 -> 267 s, shuffle 1.11 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 101 MB.

@@ -7,11 +7,11 @@ like the sums do, and a busy symbol never lands in one task as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.timeutil import MS_PER_MINUTE, floor_ms, ms_to_timestamp, utc_day
-from tickflow.operators.sequence import usable_trades
+from tickflow.functions.timeutil import MS_PER_HOUR, MS_PER_MINUTE, floor_ms, ms_to_timestamp, utc_day
+from tickflow.operators.sequence import time_bucket, usable_trades
 
 
 def _ohlcv(rows: DataFrame, bucket_cols: list) -> DataFrame:
@@ -56,19 +56,34 @@ def rolling_volume(history: DataFrame, window_minutes: int = 5) -> DataFrame:
     """Volume and trade count per symbol over windows sliding by one minute.
 
     Windows are [start, start + window) with a start on every whole minute.
-    Trades are first reduced to one row per symbol and minute; each minute
-    then feeds the ``window_minutes`` windows that cover it.
+    Trades are first reduced to one row per symbol and minute. The first
+    minute with trades in a window makes that window and adds up the later
+    ones. For this, minutes go to the hour their windows start in; only one
+    whose windows start in two hours goes to both.
     """
     rows = usable_trades(history).withColumn("_minute", floor_ms(F.col("t"), MS_PER_MINUTE))
     minutes = rows.groupBy("s", "_minute").agg(F.sum("v").alias("_v"), F.count(F.lit(1)).alias("_n"))
-    fanned = minutes.select(
-        "s", "_v", "_n", "_minute", F.explode(F.sequence(F.lit(0), F.lit(window_minutes - 1))).alias("_k")
-    ).withColumn("_start", F.try_subtract(F.col("_minute"), F.col("_k").cast("long") * MS_PER_MINUTE))
-    windows = fanned.groupBy("s", "_start").agg(F.sum("_v").alias("volume"), F.sum("_n").alias("trades"))
-    return windows.select(
+    at, hour = F.expr(f"_minute div {MS_PER_MINUTE}"), MS_PER_HOUR // MS_PER_MINUTE
+    hours = F.sequence(time_bucket(at - (window_minutes - 1), hour), time_bucket(at, hour))
+    dealt = minutes.select("s", at.alias("_at"), "_v", "_n", F.explode_outer(hours).alias("_hour")).repartition("s", "_hour")
+
+    within = Window.partitionBy("s", "_hour").orderBy("_at")
+
+    def window_from(earlier: int) -> Column:
+        covered = within.rangeBetween(0, window_minutes - 1 - earlier)
+        sums = F.sum("_v").over(covered).alias("volume"), F.sum("_n").over(covered).alias("trades")
+        return F.struct((F.col("_at") - earlier).alias("_from"), *sums)
+
+    # Times too low to have a whole minute get one window without a start, which counts them for each they would be in.
+    lowest = F.struct(F.col("_at").alias("_from"), (F.col("_v") * window_minutes).alias("volume"), (F.col("_n") * window_minutes).alias("trades"))
+    made = F.when(F.col("_at").isNull(), F.array(lowest)).otherwise(F.array(*map(window_from, range(window_minutes))))
+    windows = dealt.select("s", "_hour", F.lag("_at").over(within).alias("_before"), made.alias("_made")).select("s", "_hour", "_before", F.inline("_made"))
+    first = F.col("_before").isNull() | (F.col("_before") < F.col("_from"))
+    start = F.try_multiply(F.col("_from"), F.lit(MS_PER_MINUTE))
+    return windows.where(first & F.col("_hour").eqNullSafe(time_bucket(F.col("_from"), hour))).select(
         "s",
-        ms_to_timestamp(F.col("_start")).alias("window_start"),
-        ms_to_timestamp(F.try_add(F.col("_start"), F.lit(window_minutes * MS_PER_MINUTE))).alias("window_end"),
+        ms_to_timestamp(start).alias("window_start"),
+        ms_to_timestamp(F.try_add(start, F.lit(window_minutes * MS_PER_MINUTE))).alias("window_end"),
         "volume",
         "trades",
     )
